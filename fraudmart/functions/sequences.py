@@ -107,11 +107,8 @@ def ordered_scan(
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     summary_cols = [*keys, _B, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")]
     if lags:
-        halo = F.slice(
-            F.array_sort(F.flatten(F.collect_list("tail").over(ws.rowsBetween(-lags, -1)))),
-            -lags,
-            lags,
-        )
+        before_rows = F.array_sort(F.flatten(F.collect_list("tail").over(ws.rowsBetween(-lags, -1))))
+        halo = F.slice(before_rows, F.greatest(F.size(before_rows) - lags + 1, F.lit(1)), F.lit(lags))
         summary_cols.append(F.when(F.size(halo) > 0, halo).alias("halo"))
     if mark is not None:
         summary_cols.append(F.last("last_mark", ignorenulls=True).over(before).alias("carry_prev"))

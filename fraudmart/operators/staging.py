@@ -80,21 +80,26 @@ def staged_transactions(lines: DataFrame, file_col: str = "feed_file", keep_file
     A valid line counts when its file is dated on or before its own day; lines
     arriving later are ignored everywhere. Of a transaction's counted lines the
     one from the latest file wins; among equal files the greater amount (nulls
-    last), then the greater result. Runs as one aggregation keyed by trans_id, so
-    its partial step also folds exact repeats before the shuffle.
+    last), then the greater result.
     """
-    v = valid_lines(lines, file_col).where(
-        F.col("business_date") <= F.to_date("trans_date")
-    )
-    pick = F.max(
-        F.struct(
-            F.col("business_date"), F.col("amt"), F.col("oper_result"), F.col("trans_date"),
-            F.col("card_num"), F.col("oper_type"), F.col("terminal"), F.col(file_col),
-        )
-    ).alias("w")
+    return pick_counted(valid_lines(lines, file_col), file_col, keep_file)
+
+
+def pick_counted(typed: DataFrame, file_col: str | None = None, keep_file: bool = False) -> DataFrame:
+    """Counted transactions from typed lines that carry their file's `business_date`.
+
+    Runs as one aggregation keyed by trans_id, so its partial step also folds
+    exact repeats before the shuffle.
+    """
+    v = typed.where(F.col("business_date") <= F.to_date("trans_date"))
+    fields = [F.col("business_date"), F.col("amt"), F.col("oper_result"), F.col("trans_date"),
+              F.col("card_num"), F.col("oper_type"), F.col("terminal")]
+    if file_col is not None:
+        fields.append(F.col(file_col))
+    pick = F.max(F.struct(*fields)).alias("w")
     out = ["trans_id", "w.trans_date", "w.amt", "w.card_num", "w.oper_type", "w.oper_result",
            "w.terminal", "w.business_date"]
-    if keep_file:
+    if keep_file and file_col is not None:
         out.append(f"w.{file_col}")
     return v.groupBy("trans_id").agg(pick).select(*out)
 

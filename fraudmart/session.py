@@ -26,7 +26,8 @@ def build_session(master: str = "local[*]", app_name: str = "fraudmart", shuffle
     """A session with the settings above; for local runs and tests."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
-            "spark.ui.enabled": "false", "spark.driver.memory": "8g"}
+            "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "8g"}
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)

@@ -17,9 +17,17 @@ TABLE_NAMES = (
 )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the folder, stored as `<folder>/<name>.parquet`."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, min_splits: int | None = None) -> DataFrame:
+    """One table of the folder, stored as `<folder>/<name>.parquet`.
+
+    With `min_splits`, a table stored in fewer splits (one big row group, say)
+    is spread round-robin over that many tasks, so row-level parsing does not
+    run in one task; a table with enough splits is read as is.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if min_splits and df.rdd.getNumPartitions() < min_splits:
+        df = df.repartition(min_splits)
+    return df
 
 
 @dataclass
@@ -51,9 +59,10 @@ class FeedTables:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> FeedTables:
+        floor = spark.sparkContext.defaultParallelism
         return cls(
-            transactions=read_table(spark, folder, "card_transactions"),
-            terminals=read_table(spark, folder, "terminal_snapshots"),
+            transactions=read_table(spark, folder, "card_transactions", floor),
+            terminals=read_table(spark, folder, "terminal_snapshots", floor),
             blacklist=read_table(spark, folder, "passport_blacklist"),
             bank=BankTables.read(spark, folder),
             files=read_table(spark, folder, "feed_files"),
