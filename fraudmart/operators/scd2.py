@@ -104,6 +104,51 @@ def _close_by_next(events: DataFrame, key: str, business_cols: Sequence[str]) ->
     return h.select(*_history_select(business_cols))
 
 
+def extend_history(
+    history: DataFrame,
+    snapshot: DataFrame,
+    dates: DataFrame,
+    key: str,
+    business_cols: Sequence[str],
+    last_load_date: dt.date | None,
+    date_col: str = DATE,
+) -> DataFrame:
+    """Apply several later snapshots to an existing history in one pass.
+
+    Equal to merging each snapshot date of `dates` in turn. The history's open
+    versions act as a snapshot at its last load; the one-pass build runs from
+    there, and its first rows (the carried-over versions) hand their new end
+    back to the stored open rows. A key whose open row is a tombstone and that
+    comes back closes the tombstone the second before it returns.
+    """
+    if last_load_date is None:
+        return history_from_snapshots(snapshot, dates, key, business_cols, date_col)
+    value_cols = [c for c in business_cols if c != key]
+    l0 = F.lit(last_load_date)
+    carried = current_rows(history).select(key, *value_cols, l0.alias(date_col))
+    new_snap = snapshot.select(key, *value_cols, date_col).where(F.col(date_col) > l0)
+    new_dates = dates.select(date_col).where(F.col(date_col) > l0)
+    all_dates = new_dates.unionByName(dates.sparkSession.range(1).select(l0.alias(date_col)))
+    built = history_from_snapshots(carried.unionByName(new_snap), all_dates, key, business_cols, date_col)
+    start = ts_literal(dt.datetime(last_load_date.year, last_load_date.month, last_load_date.day))
+    later = built.where(F.col("effective_from") > start)
+    handed = built.where(F.col("effective_from") == start).select(
+        key, F.col("effective_to").alias("__to"), F.col("deleted_flg").alias("__flg"))
+    returns = later.groupBy(key).agg(F.min("effective_from").alias("__back"))
+
+    closed = history.where(F.col("effective_to") != open_end())
+    live = current_rows(history).join(handed, key, "left").select(
+        *business_cols, F.coalesce("__flg", "deleted_flg").alias("deleted_flg"), "effective_from",
+        F.coalesce("__to", "effective_to").alias("effective_to"), "is_tombstone",
+    )
+    tombs = open_rows(history).where(F.col("is_tombstone")).join(returns, key, "left").select(
+        *business_cols, "deleted_flg", "effective_from",
+        F.coalesce(minus_one_second("__back"), F.col("effective_to")).alias("effective_to"), "is_tombstone",
+    )
+    return (closed.select(*_history_select(business_cols)).unionByName(live).unionByName(tombs)
+            .unionByName(later.select(*_history_select(business_cols))))
+
+
 def open_rows(history: DataFrame) -> DataFrame:
     return history.where(F.col("effective_to") == open_end())
 
@@ -271,5 +316,5 @@ def change_log(history: DataFrame, key: str, tracked: str) -> DataFrame:
 __all__ = [
     "OPEN_END", "history_from_snapshots", "merge_snapshot", "as_of", "new_rows", "changed_rows",
     "deleted_keys", "insert_new", "apply_changes", "apply_deletes", "change_log", "current_rows",
-    "open_rows", "last_load",
+    "open_rows", "last_load", "extend_history",
 ]

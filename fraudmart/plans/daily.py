@@ -29,9 +29,10 @@ from pyspark.sql import types as T
 from fraudmart.functions.columns import day_start, file_date, open_end, ts_literal
 from fraudmart.operators import enrich, rules, scd2, staging
 from fraudmart.operators.report import to_report
-from fraudmart.plans.warehouse import Warehouse, report_with_day
+from fraudmart.plans.warehouse import REPORT_DAY_SCHEMA, Warehouse, report_with_day
 from fraudmart.schemas import (
     AMOUNT_TYPE,
+    REPORT_SCHEMA,
     BLACKLIST_FIELDS,
     TERMINAL_FIELDS,
     TRANSACTION_FIELDS,
@@ -43,6 +44,7 @@ from fraudmart.sources.tables import BankTables, FeedTables
 FACTS = "facts/transactions"
 QUARANTINE = "quarantine/transactions"
 REPORT = "report"
+HITS = "hits"
 WATERMARKS = "watermarks"
 HISTORY = {"terminals": "history/terminals", "passport_blacklist": "history/passport_blacklist"}
 TARGETS = ("transactions", "terminals", "passport_blacklist")
@@ -62,6 +64,14 @@ WATERMARK_SCHEMA = T.StructType([
     T.StructField("schema_name", T.StringType()), T.StructField("table_name", T.StringType()),
     T.StructField("max_update_dt", T.TimestampNTZType()),
 ])
+QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField(c, T.TimestampNTZType() if c == "trans_date" else T.StringType())
+     for c in [*TRANSACTION_FIELDS, "feed_file", "reason"]] + [T.StructField("batch_date", T.DateType())]
+)
+HIT_SCHEMA = T.StructType(
+    [T.StructField("trans_id", T.StringType()), T.StructField("card_num", T.StringType())]
+    + REPORT_SCHEMA.fields + [T.StructField("report_day", T.DateType())]
+)
 FACT_SCHEMA = T.StructType([
     T.StructField("trans_id", T.StringType()), T.StructField("trans_date", T.TimestampNTZType()),
     T.StructField("amt", AMOUNT_TYPE), T.StructField("card_num", T.StringType()),
@@ -116,13 +126,27 @@ def fact_rows(lines: DataFrame, file_col: str = "feed_file") -> DataFrame:
     )
 
 
-def stage_transactions(wh: Warehouse, feeds: FeedTables, batch: DayBatch) -> None:
-    if batch.transactions_file is None:
+def _clear_days(wh: Warehouse, table: str, part_col: str, days: list[dt.date], schema: T.StructType) -> None:
+    """Empty the stored days about to be rewritten, so a day whose new result is empty loses its old rows."""
+    for day in days:
+        if wh.day_exists(table, part_col, day):
+            wh.write_day(_empty(wh.spark, schema), table, part_col, day)
+
+
+def stage_transactions(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch] | DayBatch) -> None:
+    """Quarantine and facts of the batches' transaction files, one partition per business date."""
+    batches = [batches] if isinstance(batches, DayBatch) else batches
+    with_file = [b for b in batches if b.transactions_file is not None]
+    if not with_file:
         return
-    lines = feeds.transactions.where(F.col("feed_file") == batch.transactions_file)
-    wh.write_day(staging.transaction_quarantine(lines).withColumn("batch_date", F.lit(batch.business_date)),
-                 QUARANTINE, "batch_date", batch.business_date)
-    wh.write_day(fact_rows(lines), FACTS, "batch_date", batch.business_date)
+    names = [b.transactions_file for b in with_file]
+    days = [b.business_date for b in with_file]
+    lines = feeds.transactions.where(F.col("feed_file").isin(names))
+    _clear_days(wh, FACTS, "batch_date", days, FACT_SCHEMA)
+    _clear_days(wh, QUARANTINE, "batch_date", days, QUARANTINE_SCHEMA)
+    wh.write_days(staging.transaction_quarantine(lines).withColumn("batch_date", file_date("feed_file")),
+                  QUARANTINE, "batch_date")
+    wh.write_days(fact_rows(lines), FACTS, "batch_date")
 
 
 # Step 2: histories.
@@ -132,43 +156,69 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+HISTORY_SPECS = {
+    "terminals": ("terminal_id", TERMINAL_FIELDS, TERMINAL_HISTORY_SCHEMA),
+    "passport_blacklist": ("passport_num", BLACKLIST_FIELDS, BLACKLIST_HISTORY_SCHEMA),
+}
+
+
+def _check_not_older(wh: Warehouse, table: str, day: dt.date) -> None:
+    latest = wh.versions(HISTORY[table])
+    if latest and latest[-1] > day:
+        raise ValueError(f"{table} snapshot of {day} is older than the history's last load {latest[-1]}")
+
+
 def merge_into_history(wh: Warehouse, table: str, snapshot: DataFrame, day: dt.date) -> DataFrame:
     """Merge one snapshot into the latest history version before `day`; write version `day`.
 
     A snapshot dated before the history's latest version is refused.
     """
-    spark = wh.spark
-    latest = wh.versions(HISTORY[table])
-    if latest and latest[-1] > day:
-        raise ValueError(f"{table} snapshot of {day} is older than the history's last load {latest[-1]}")
+    _check_not_older(wh, table, day)
+    key, cols, schema = HISTORY_SPECS[table]
     prior, _ = wh.read_version(HISTORY[table], before=day)
-    if table == "terminals":
-        key, cols, schema = "terminal_id", TERMINAL_FIELDS, TERMINAL_HISTORY_SCHEMA
-    else:
-        key, cols, schema = "passport_num", BLACKLIST_FIELDS, BLACKLIST_HISTORY_SCHEMA
     if prior is None:
-        prior = _empty(spark, schema)
+        prior = _empty(wh.spark, schema)
     merged = scd2.merge_snapshot(prior, snapshot.select(*cols), key, cols, midnight(day), check_order=False)
     wh.write_version(merged, HISTORY[table], day)
     return merged
 
 
-def terminal_snapshot_of(feeds: FeedTables, file_name: str) -> DataFrame:
-    return staging.terminal_snapshot(feeds.terminals.where(F.col("snapshot_file") == file_name)).select(
-        *TERMINAL_FIELDS)
+def extend_stored_history(wh: Warehouse, table: str, snapshots: DataFrame, days: list[dt.date]) -> None:
+    """Load the snapshots of several days (in date order) in one pass; write the version of the last day.
+
+    `snapshots` has the business columns and `snapshot_date`; `days` lists the
+    load dates, including those whose snapshot is empty.
+    """
+    days = sorted(days)
+    _check_not_older(wh, table, days[-1])
+    key, cols, schema = HISTORY_SPECS[table]
+    prior, last = wh.read_version(HISTORY[table], before=days[0])
+    if prior is None:
+        prior = _empty(wh.spark, schema)
+    dates = wh.spark.createDataFrame([(d,) for d in days], "snapshot_date date")
+    h = scd2.extend_history(prior, snapshots, dates, key, cols, last)
+    wh.write_version(h, HISTORY[table], days[-1])
+
 
+def terminal_snapshot_of(feeds: FeedTables, file_names: list[str]) -> DataFrame:
+    return staging.terminal_snapshot(feeds.terminals.where(F.col("snapshot_file").isin(file_names)))
 
-def blacklist_snapshot_of(feeds: FeedTables, file_name: str) -> DataFrame:
-    return staging.blacklist_snapshot(feeds.blacklist.where(F.col("list_file") == file_name)).select(
-        *BLACKLIST_FIELDS)
 
+def blacklist_snapshot_of(feeds: FeedTables, file_names: list[str]) -> DataFrame:
+    return staging.blacklist_snapshot(feeds.blacklist.where(F.col("list_file").isin(file_names)))
 
-def merge_histories(wh: Warehouse, feeds: FeedTables, batch: DayBatch) -> None:
-    if batch.terminals_file is not None:
-        merge_into_history(wh, "terminals", terminal_snapshot_of(feeds, batch.terminals_file), batch.business_date)
-    if batch.blacklist_file is not None:
-        merge_into_history(wh, "passport_blacklist", blacklist_snapshot_of(feeds, batch.blacklist_file),
-                           batch.business_date)
+
+def merge_histories(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch] | DayBatch) -> None:
+    """Load the terminal and blacklist snapshots of the batches into their histories."""
+    batches = [batches] if isinstance(batches, DayBatch) else batches
+    term = [b for b in batches if b.terminals_file is not None]
+    if term:
+        extend_stored_history(wh, "terminals", terminal_snapshot_of(feeds, [b.terminals_file for b in term]),
+                              [b.business_date for b in term])
+    bl = [b for b in batches if b.blacklist_file is not None]
+    if bl:
+        extend_stored_history(wh, "passport_blacklist", blacklist_snapshot_of(feeds, [b.blacklist_file for b in bl]),
+                              [b.business_date for b in bl])
 
 
 # Step 3: watermarks.
@@ -193,20 +243,23 @@ def advance_watermarks(watermarks: DataFrame, staged_max: DataFrame) -> DataFram
                     F.greatest("max_update_dt", F.coalesce("__new", "max_update_dt")).alias("max_update_dt"))
 
 
-def staged_update_times(feeds: FeedTables, batch: DayBatch) -> DataFrame:
-    """(table_name, max update_dt) over the rows each feed of the batch staged."""
+def staged_update_times(feeds: FeedTables, batches: list[DayBatch]) -> DataFrame:
+    """(table_name, max update_dt) over the rows each feed of the batches staged."""
     spark = feeds.transactions.sparkSession
-    ts = F.lit(midnight(batch.business_date)).cast("timestamp_ntz")
     parts = []
-    if batch.transactions_file is not None:
-        parts.append(staging.valid_lines(feeds.transactions.where(F.col("feed_file") == batch.transactions_file))
-                     .select(F.lit("transactions").alias("table_name"), ts.alias("update_dt")))
-    if batch.terminals_file is not None:
-        parts.append(staging.terminal_rows(feeds.terminals.where(F.col("snapshot_file") == batch.terminals_file))
-                     .select(F.lit("terminals").alias("table_name"), ts.alias("update_dt")))
-    if batch.blacklist_file is not None:
-        parts.append(feeds.blacklist.where(F.col("list_file") == batch.blacklist_file)
-                     .select(F.lit("passport_blacklist").alias("table_name"), ts.alias("update_dt")))
+    tx = [b.transactions_file for b in batches if b.transactions_file]
+    if tx:
+        parts.append(staging.valid_lines(feeds.transactions.where(F.col("feed_file").isin(tx)))
+                     .select(F.lit("transactions").alias("table_name"), day_start("business_date").alias("update_dt")))
+    term = [b.terminals_file for b in batches if b.terminals_file]
+    if term:
+        parts.append(staging.terminal_rows(feeds.terminals.where(F.col("snapshot_file").isin(term)))
+                     .select(F.lit("terminals").alias("table_name"), day_start("snapshot_date").alias("update_dt")))
+    bl = [b.blacklist_file for b in batches if b.blacklist_file]
+    if bl:
+        parts.append(feeds.blacklist.where(F.col("list_file").isin(bl))
+                     .select(F.lit("passport_blacklist").alias("table_name"),
+                             day_start(file_date("list_file")).alias("update_dt")))
     if not parts:
         return spark.createDataFrame([], "table_name string, max_update_dt timestamp_ntz")
     u = parts[0]
@@ -215,36 +268,45 @@ def staged_update_times(feeds: FeedTables, batch: DayBatch) -> DataFrame:
     return u.groupBy("table_name").agg(F.max("update_dt").alias("max_update_dt"))
 
 
-def update_watermarks(wh: Warehouse, feeds: FeedTables, batch: DayBatch, schema_name: str) -> None:
-    prior, _ = wh.read_version(WATERMARKS, before=batch.business_date)
+def update_watermarks(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch] | DayBatch,
+                      schema_name: str) -> None:
+    batches = [batches] if isinstance(batches, DayBatch) else batches
+    last = max(b.business_date for b in batches)
+    prior, _ = wh.read_version(WATERMARKS, before=min(b.business_date for b in batches))
     if prior is None:
         prior = _empty(wh.spark, WATERMARK_SCHEMA)
-    wm = advance_watermarks(register_targets(prior, schema_name), staged_update_times(feeds, batch))
-    wh.write_version(wm, WATERMARKS, batch.business_date)
+    wm = advance_watermarks(register_targets(prior, schema_name), staged_update_times(feeds, batches))
+    wh.write_version(wm, WATERMARKS, last)
 
 
 # Step 4: report.
 
 
-def report_hits_for_day(wh: Warehouse, bank: BankTables, day: dt.date) -> DataFrame:
-    """Rule hits dated `day`, from the stored facts and the histories as loaded up to `day`."""
+def report_hits_for_days(wh: Warehouse, bank: BankTables, days: list[dt.date]) -> DataFrame:
+    """Rule hits dated on `days`, from the stored facts and the histories as loaded up to the last day.
+
+    History versions loaded after a day cannot change its hits: a terminal is
+    looked up as of the transaction's day, and a later listing blocks only from
+    its own file date. So one pass serves every day of a group.
+    """
     spark = wh.spark
+    first, last = min(days), max(days)
     facts = wh.read_days(FACTS, FACT_SCHEMA)
     if facts is None:
         facts = _empty(spark, FACT_SCHEMA)
-    start = ts_literal(midnight(day) - LOOKBACK)
-    end = ts_literal(midnight(day) + dt.timedelta(days=1))
+    start = ts_literal(midnight(first) - LOOKBACK)
+    end = ts_literal(midnight(last) + dt.timedelta(days=1))
     window = facts.where(
-        (F.col("batch_date") <= F.lit(day)) & (F.col("trans_date") >= start) & (F.col("trans_date") < end)
+        (F.col("batch_date") <= F.lit(last)) & (F.col("trans_date") >= start) & (F.col("trans_date") < end)
     ).withColumnRenamed("batch_date", "business_date")
     counted = staging.pick_counted(window)
-    term, _ = wh.read_version(HISTORY["terminals"], at_or_before=day)
+    term, _ = wh.read_version(HISTORY["terminals"], at_or_before=last)
     term = term if term is not None else _empty(spark, TERMINAL_HISTORY_SCHEMA)
-    bl, _ = wh.read_version(HISTORY["passport_blacklist"], at_or_before=day)
+    bl, _ = wh.read_version(HISTORY["passport_blacklist"], at_or_before=last)
     bl = bl if bl is not None else _empty(spark, BLACKLIST_HISTORY_SCHEMA)
     holders = enrich.bank_card_holders(bank)
-    today = enrich.business_day(counted, day)
-    enriched = enrich.enrich_transactions(today, holders)
+    on_days = counted.where(F.to_date("trans_date").isin(days))
+    enriched = enrich.enrich_transactions(on_days, holders)
     blocked = enrich.with_blocked_from(enriched, enrich.blacklist_blocks_from_history(bl))
     with_prev = rules.previous_city(enrich.terminal_lookup(counted, term))
     hits = (
@@ -253,26 +315,49 @@ def report_hits_for_day(wh: Warehouse, bank: BankTables, day: dt.date) -> DataFr
         .unionByName(rules.city_hop(with_prev, holders))
         .unionByName(rules.amount_probing(counted, holders))
     )
-    return rules.on_day(hits, day)
+    return hits.where(F.to_date("event_dt").isin(days))
 
 
-def write_report(wh: Warehouse, bank: BankTables, day: dt.date) -> None:
-    report = report_with_day(to_report(report_hits_for_day(wh, bank, day)))
-    wh.write_day(report, REPORT, "report_day", day)
+def report_hits_for_day(wh: Warehouse, bank: BankTables, day: dt.date) -> DataFrame:
+    return report_hits_for_days(wh, bank, [day])
+
+
+def write_report(wh: Warehouse, bank: BankTables, days: list[dt.date] | dt.date) -> None:
+    """Replace the report days (and their hits with ids) with a fresh computation."""
+    days = [days] if isinstance(days, dt.date) else list(days)
+    hits = report_hits_for_days(wh, bank, days).withColumn("report_day", F.to_date("report_dt"))
+    _clear_days(wh, HITS, "report_day", days, HIT_SCHEMA)
+    _clear_days(wh, REPORT, "report_day", days, REPORT_DAY_SCHEMA)
+    wh.write_days(hits, HITS, "report_day")
+    stored = wh.read_days(HITS, HIT_SCHEMA).where(F.col("report_day").isin(days))
+    wh.write_days(report_with_day(to_report(stored)), REPORT, "report_day")
+
+
+def run_days(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch],
+             schema_name: str = DEFAULT_SCHEMA_NAME) -> None:
+    """Load and report several consecutive business days as one group.
+
+    The result equals running the days one by one: facts per day, history
+    loads in date order, watermarks at the group's last day and each day's
+    report from the same rules.
+    """
+    batches = sorted(batches, key=lambda b: b.business_date)
+    if not batches:
+        return
+    stage_transactions(wh, feeds, batches)
+    merge_histories(wh, feeds, batches)
+    update_watermarks(wh, feeds, batches, schema_name)
+    write_report(wh, feeds.bank, [b.business_date for b in batches])
 
 
 def run_day(wh: Warehouse, feeds: FeedTables, batch: DayBatch, schema_name: str = DEFAULT_SCHEMA_NAME) -> None:
     """One business day end to end: stage, history, facts, watermarks, report."""
-    stage_transactions(wh, feeds, batch)
-    merge_histories(wh, feeds, batch)
-    update_watermarks(wh, feeds, batch, schema_name)
-    write_report(wh, feeds.bank, batch.business_date)
+    run_days(wh, feeds, [batch], schema_name)
 
 
 def read_report(wh: Warehouse, days: list[dt.date] | None = None) -> DataFrame:
     r = wh.read_days(REPORT)
     if r is None:
-        from fraudmart.schemas import REPORT_SCHEMA
         return _empty(wh.spark, REPORT_SCHEMA)
     if days is not None:
         r = r.where(F.col("report_day").isin(days))
@@ -317,4 +402,5 @@ def backfill(wh: Warehouse, feeds: FeedTables, until: dt.date, schema_name: str
     prior = _empty(spark, WATERMARK_SCHEMA)
     wh.write_version(advance_watermarks(register_targets(prior, schema_name), last), WATERMARKS, until)
     if with_report:
-        wh.write_days(report_with_day(inputs.report()), REPORT, "report_day")
+        wh.write_days(inputs.rule_hits().withColumn("report_day", F.to_date("report_dt")), HITS, "report_day")
+        wh.write_days(report_with_day(to_report(wh.read_days(HITS, HIT_SCHEMA))), REPORT, "report_day")

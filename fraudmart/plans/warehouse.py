@@ -69,6 +69,9 @@ class Warehouse:
         out = self.path(table, f"{part_col}={day.isoformat()}")
         df.drop(part_col).write.mode("overwrite").parquet(out)
 
+    def day_exists(self, table: str, part_col: str, day: dt.date) -> bool:
+        return self._exists(self.path(table, f"{part_col}={day.isoformat()}"))
+
     def write_days(self, df: DataFrame, table: str, part_col: str) -> None:
         """Write many days in one job; only the days present in `df` are replaced."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -98,3 +98,20 @@ def test_changed_rows_compare_null_safely(spark):
     today = snap.where(F.col("snapshot_date") == F.lit(DAYS[2])).select(*TERMINAL_FIELDS)
     assert [r["terminal_city"] for r in scd2.changed_rows(h, today, "terminal_id", TERMINAL_FIELDS).collect()] == ["x"]
     assert scd2.new_rows(h, today, "terminal_id", TERMINAL_FIELDS).count() == 0
+
+
+def test_extend_history_equals_one_pass_build(spark):
+    from conftest import data_dir
+    from fraudmart.sources.tables import FeedTables
+
+    t = FeedTables.read(spark, data_dir("sf0.001")).terminals
+    snap = staging.terminal_snapshot(t)
+    dates = staging.load_dates(t, "snapshot_file")
+    full = scd2.history_from_snapshots(snap, dates, "terminal_id", TERMINAL_FIELDS)
+    for cut in (dt.date(2024, 2, 10), dt.date(2024, 3, 14), dt.date(2024, 4, 29)):
+        before = scd2.history_from_snapshots(snap.where(F.col("snapshot_date") <= F.lit(cut)),
+                                             dates.where(F.col("snapshot_date") <= F.lit(cut)),
+                                             "terminal_id", TERMINAL_FIELDS)
+        last = dates.where(F.col("snapshot_date") <= F.lit(cut)).agg(F.max("snapshot_date")).collect()[0][0]
+        ext = scd2.extend_history(before, snap, dates, "terminal_id", TERMINAL_FIELDS, last)
+        assert rows_of_spark(ext) == rows_of_spark(full)
