@@ -48,6 +48,10 @@ class Warehouse:
         fs, p = self._fs(path)
         return fs.exists(p)
 
+    def exists(self, *parts: str) -> bool:
+        """Whether a table folder (path parts under the root) exists."""
+        return self._exists(self.path(*parts))
+
     def _committed_partitions(self, path: str, name: str) -> list[str]:
         """Values of `name=value` subfolders that hold a completed write (a _SUCCESS marker)."""
         if not self._exists(path):

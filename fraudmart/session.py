@@ -42,6 +42,18 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+def ship_by_value(*modules) -> None:
+    """Send these modules' functions to Python workers by value.
+
+    Workers then need not import them, so code run inside tasks works wherever
+    the package is installed only on the driver.
+    """
+    from pyspark import cloudpickle
+
+    for m in modules:
+        cloudpickle.register_pickle_by_value(m)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 

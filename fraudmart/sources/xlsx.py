@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
@@ -23,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fraudmart.session import ship_by_value
+
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -141,6 +144,7 @@ def read_xlsx_feed(spark: SparkSession, paths: str | Sequence[str], columns: Seq
         .select("path", "content")
     )
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "file_name"]])
+    ship_by_value(sys.modules[__name__])
     return files.mapInArrow(_decoder(list(columns)), schema)
 
 
