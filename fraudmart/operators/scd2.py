@@ -287,13 +287,14 @@ def apply_deletes(history: DataFrame, snapshot: DataFrame, key: str, business_co
     return former.unionByName(tomb)
 
 
-def change_log(history: DataFrame, key: str, tracked: str) -> DataFrame:
+def change_log(history: DataFrame, key: str, tracked: str, old_name: str, new_name: str) -> DataFrame:
     """One row per load and key the load touched: 'new', 'changed' or 'deleted'.
 
     Read from the history: a non-tombstone row starts a 'new' key when the key's
     previous row is missing or a tombstone, else a 'changed' one; a tombstone
-    marks 'deleted'. `tracked` is reported before (old_) and after (new_) the load,
-    null where no live row exists.
+    marks 'deleted'. `tracked` is reported from the key's row in force before
+    the load (`old_name`) and the row opened by it (`new_name`); a tombstone is
+    a row and carries the last values. Null where there is no such row.
     """
     wk = Window.partitionBy(key).orderBy("effective_from")
     h = history.select(
@@ -305,11 +306,9 @@ def change_log(history: DataFrame, key: str, tracked: str) -> DataFrame:
         .when(F.col("prev_tomb").isNull() | F.col("prev_tomb"), F.lit("new"))
         .otherwise(F.lit("changed"))
     )
-    old = F.when(F.col("prev_tomb") == F.lit(False), F.col("prev_val"))
-    new = F.when(~F.col("is_tombstone"), F.col(tracked))
     return h.select(
         F.to_date("effective_from").alias("load_date"), key, change.alias("change_type"),
-        old.alias(f"old_{tracked.split('_')[-1]}"), new.alias(f"new_{tracked.split('_')[-1]}"),
+        F.col("prev_val").alias(old_name), F.col(tracked).alias(new_name),
     )
 
 

@@ -271,7 +271,7 @@ def scd2_apply_deletes(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_
 
 
 def terminal_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    return scd2.change_log(_inputs(spark, folder).terminal_history, TERMINAL_KEY, "terminal_city")
+    return scd2.change_log(_inputs(spark, folder).terminal_history, TERMINAL_KEY, "terminal_city", "old_city", "new_city")
 
 
 def terminal_relocations(spark: SparkSession, folder: str) -> DataFrame:

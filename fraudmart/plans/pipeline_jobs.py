@@ -97,7 +97,7 @@ def load_summary(history: DataFrame, load_dates: DataFrame) -> DataFrame:
     """Per load date: keys opened (new or returning), changed, retired, and live rows after the load."""
     from pyspark.sql import Window
 
-    log = scd2.change_log(history, "terminal_id", "terminal_city")
+    log = scd2.change_log(history, "terminal_id", "terminal_city", "old_city", "new_city")
     counts = log.groupBy("load_date").agg(
         F.count(F.when(F.col("change_type") == "new", 1)).alias("new_keys"),
         F.count(F.when(F.col("change_type") == "changed", 1)).alias("changed_keys"),
