@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 _B = "__scan_bucket"
 _RN = "__scan_rn"
 _SUM = "__scan_summary"
+_SPLIT = "__scan_split"
 
 
 def hour_bucket(ts: str | Column) -> Column:
@@ -37,12 +38,34 @@ def hour_bucket(ts: str | Column) -> Column:
     return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(3_600_000_000)).cast("long")
 
 
+HOT_ROWS = 20_000  # a key with more rows than this is split into time buckets
+MAX_HOT_KEYS = 10_000  # the hot-key set is broadcast only up to this many keys
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int = HOT_ROWS,
+             max_keys: int = MAX_HOT_KEYS) -> DataFrame | None:
+    """Keys holding more than `threshold` rows, as a small DataFrame, or None when there are too many.
+
+    A partial (map-side) count per key, then at most `max_keys` keys are
+    collected, so the set is safe to broadcast. With more hot keys than that,
+    None tells ``ordered_scan`` to bucket every key.
+    """
+    keys = list(keys)
+    counts = rows.groupBy(*keys).count().where(F.col("count") > threshold).select(*keys)
+    found = counts.limit(max_keys + 1).collect()
+    if len(found) > max_keys:
+        return None
+    schema = rows.select(*keys).schema
+    return rows.sparkSession.createDataFrame([tuple(r) for r in found], schema)
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     bucket: Column,
     *,
+    hot: DataFrame | None = None,
     lag_cols: Sequence[str] = (),
     lags: int = 0,
     mark: Column | None = None,
@@ -50,11 +73,15 @@ def ordered_scan(
     position: str | None = None,
     dense_rank_of: str | None = None,
     dense_rank: str | None = None,
+    _single: bool = False,
 ) -> DataFrame:
     """Add ordered-scan columns to `df`, per `keys` in `order`.
 
     `bucket` must be non-decreasing along `order` within a key (a time bucket of
     the leading order column). `order` must be a total order within a key.
+    With `hot` (a small set of hot keys, columns a subset of `keys`), only the
+    hot keys are split into buckets and every other key is windowed whole;
+    without it, every key is split.
 
     * ``lags`` > 0: struct columns ``prev_1`` .. ``prev_<lags>`` holding `lag_cols`
       of the rows 1 .. lags before, null when there are none.
@@ -63,10 +90,26 @@ def ordered_scan(
     * ``position``: name of a 1-based row number within the key.
     * ``dense_rank_of``/``dense_rank``: dense rank of that column within the key; it
       must be constant within a bucket's equal values (true for the time column).
+
+    Rows of keys windowed whole need one shuffle; only rows of split keys also
+    meet the per-bucket summary.
     """
     keys, order = list(keys), list(order)
     out_cols = list(df.columns)
-    b = df.withColumn(_B, bucket)
+    if hot is None:
+        b = df.withColumn(_SPLIT, F.lit(True))
+    else:
+        flags = F.broadcast(hot.withColumn(_SPLIT, F.lit(True)))
+        b = df.join(flags, list(hot.columns), "left").select(
+            *out_cols, F.coalesce(F.col(_SPLIT), F.lit(False)).alias(_SPLIT))
+    if hot is not None:
+        opts = dict(lag_cols=lag_cols, lags=lags, mark=mark, carry_cols=carry_cols, position=position,
+                    dense_rank_of=dense_rank_of, dense_rank=dense_rank)
+        whole = ordered_scan(b.where(~F.col(_SPLIT)).drop(_SPLIT), keys, order, F.lit(0).cast("long"), **opts,
+                             _single=True)
+        split = ordered_scan(b.where(F.col(_SPLIT)).drop(_SPLIT), keys, order, bucket, **opts)
+        return whole.unionByName(split)
+    b = b.withColumn(_B, F.when(F.col(_SPLIT), bucket).otherwise(F.lit(0).cast("long")))
     w = Window.partitionBy(*keys, _B).orderBy(*[F.col(c) for c in order])
     w_all = Window.partitionBy(*keys, _B)
     b = b.withColumn(_RN, F.row_number().over(w))
@@ -102,7 +145,19 @@ def ordered_scan(
             Window.partitionBy(*keys, _B).orderBy(F.col(dense_rank_of))))
         summary_aggs.append(F.countDistinct(F.col(dense_rank_of)).alias("distinct_n"))
 
-    summary = b.groupBy(*keys, _B).agg(*summary_aggs)
+    if _single:
+        # A key windowed whole needs nothing from other buckets.
+        local_cols = [F.col(f"__scan_lag{jdx}").alias(f"prev_{jdx}") for jdx in range(1, lags + 1)]
+        if mark is not None:
+            local_cols.append(F.col("__scan_local_carry").alias("carried"))
+        if position:
+            local_cols.append(F.col(_RN).cast("int").alias(position))
+        if dense_rank_of is not None:
+            local_cols.append(F.col("__scan_local_dense").cast("int").alias(dense_rank))
+        return b.select(*[F.col(c) for c in out_cols], *local_cols)
+
+    split = b
+    summary = split.groupBy(*keys, _B).agg(*summary_aggs)
     ws = Window.partitionBy(*keys).orderBy(_B)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     summary_cols = [*keys, _B, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")]
@@ -117,7 +172,7 @@ def ordered_scan(
     summary = summary.select(*summary_cols)
     summary = summary.select(*keys, _B, F.struct(*[c for c in summary.columns if c not in keys and c != _B]).alias(_SUM))
 
-    j = b.join(summary, on=[*keys, _B], how="inner")
+    j = split.join(summary, on=[*keys, _B], how="inner")
     s = F.col(_SUM)
     new_cols = []
     if lags:

@@ -95,7 +95,7 @@ def invalid_contract(enriched: DataFrame) -> DataFrame:
 
 # Rule 3: city hops.
 
-def previous_city(located: DataFrame) -> DataFrame:
+def previous_city(located: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Each located operation with the card's previous located operation.
 
     `located` is the output of ``terminal_lookup``. Adds prev_trans_id,
@@ -103,7 +103,7 @@ def previous_city(located: DataFrame) -> DataFrame:
     Equal times are ordered by trans_id.
     """
     scanned = ordered_scan(
-        located, ["card_num"], CARD_ORDER, _card_bucket(),
+        located, ["card_num"], CARD_ORDER, _card_bucket(), hot=hot,
         lag_cols=["trans_id", "terminal_city", "trans_date", "terminal"], lags=1,
     )
     return scanned.select(
@@ -127,13 +127,13 @@ def city_changes(with_previous: DataFrame, max_gap_seconds: int | None = 3600) -
     return with_previous.where(cond)
 
 
-def hop_sequence(with_previous: DataFrame) -> DataFrame:
+def hop_sequence(with_previous: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """City changes numbered per card by dense rank of their time (equal times share a number)."""
     hops = city_changes(with_previous, None).select(
         "trans_id", "card_num", "trans_date", "terminal_city", "prev_city", "prev_trans_date",
     )
     return ordered_scan(
-        hops, ["card_num"], CARD_ORDER, _card_bucket(), dense_rank_of="trans_date", dense_rank="hop_no",
+        hops, ["card_num"], CARD_ORDER, _card_bucket(), hot=hot, dense_rank_of="trans_date", dense_rank="hop_no",
     )
 
 
@@ -191,7 +191,8 @@ def _continues(prev: str = "prev_1") -> Column:
     )
 
 
-def probing_successes(transactions: DataFrame, min_rejects: int = 3, window_minutes: int = 20) -> DataFrame:
+def probing_successes(transactions: DataFrame, min_rejects: int = 3, window_minutes: int = 20,
+                      hot: DataFrame | None = None) -> DataFrame:
     """Successes that end at least `min_rejects` falling rejects within the window before them.
 
     The rejects in the window are the rows right before the success, so only
@@ -202,7 +203,7 @@ def probing_successes(transactions: DataFrame, min_rejects: int = 3, window_minu
     k = min_rejects
     rows = transactions.select("trans_id", "trans_date", "amt", "card_num", "oper_result")
     scanned = ordered_scan(
-        rows, ["card_num"], CARD_ORDER, _card_bucket(),
+        rows, ["card_num"], CARD_ORDER, _card_bucket(), hot=hot,
         lag_cols=["oper_result", "amt", "trans_date"], lags=k,
     )
     cond = F.col("oper_result") == F.lit(RESULT_SUCCESS)
@@ -217,13 +218,13 @@ def probing_successes(transactions: DataFrame, min_rejects: int = 3, window_minu
 
 
 def amount_probing(transactions: DataFrame, holders: DataFrame, min_rejects: int = 3,
-                   window_minutes: int = 20) -> DataFrame:
+                   window_minutes: int = 20, hot: DataFrame | None = None) -> DataFrame:
     """Rule 4: report rows for the successes found by ``probing_successes``."""
-    hits = probing_successes(transactions, min_rejects, window_minutes)
+    hits = probing_successes(transactions, min_rejects, window_minutes, hot)
     return report_rows(_with_holder(hits.select("trans_id", "card_num", "trans_date"), holders), LABEL_PROBING)
 
 
-def label_runs(rows: DataFrame, keys: list[str]) -> DataFrame:
+def label_runs(rows: DataFrame, keys: list[str], hot: DataFrame | None = None) -> DataFrame:
     """Mark runs of falling rejects per key, in time order.
 
     A row continues a run when the previous row is a reject with a strictly
@@ -231,12 +232,12 @@ def label_runs(rows: DataFrame, keys: list[str]) -> DataFrame:
     `run_first_dt`, `run_pos` (1-based), and `prev_dt` (time of the row before).
     """
     first = ordered_scan(
-        rows, keys, CARD_ORDER, _card_bucket(), lag_cols=["oper_result", "amt", "trans_date"], lags=1,
+        rows, keys, CARD_ORDER, _card_bucket(), hot=hot, lag_cols=["oper_result", "amt", "trans_date"], lags=1,
         position="__pos",
     )
     first = first.withColumn("__cont", _continues()).withColumn("prev_dt", F.col("prev_1.trans_date")).drop("prev_1")
     second = ordered_scan(
-        first, keys, CARD_ORDER, _card_bucket(), mark=~F.col("__cont"), carry_cols=["trans_id", "trans_date", "__pos"],
+        first, keys, CARD_ORDER, _card_bucket(), hot=hot, mark=~F.col("__cont"), carry_cols=["trans_id", "trans_date", "__pos"],
     )
     return second.select(
         *[c for c in first.columns if c not in ("__cont", "__pos")],
@@ -246,10 +247,10 @@ def label_runs(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def declining_reject_runs(enriched: DataFrame) -> DataFrame:
+def declining_reject_runs(enriched: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Rows of each card's runs of two or more rows, with the run's first id, position and length."""
     rows = enriched.select("trans_id", "card_num", "trans_date", "amt", "oper_result")
-    runs = label_runs(rows, ["card_num"])
+    runs = label_runs(rows, ["card_num"], hot)
     w = Window.partitionBy("card_num", "run_first_id")
     runs = runs.withColumn("run_len", F.max("run_pos").over(w).cast("int"))
     return runs.where(F.col("run_len") >= 2).select(
@@ -257,7 +258,8 @@ def declining_reject_runs(enriched: DataFrame) -> DataFrame:
     )
 
 
-def long_span_successes(transactions: DataFrame, min_rejects: int = 2, min_span_minutes: int = 20) -> DataFrame:
+def long_span_successes(transactions: DataFrame, min_rejects: int = 2, min_span_minutes: int = 20,
+                        hot: DataFrame | None = None) -> DataFrame:
     """Successes ending a same-day run of at least `min_rejects` falling rejects spanning at least the span.
 
     Only rows of the success's own day are ordered, so runs never cross
@@ -266,7 +268,7 @@ def long_span_successes(transactions: DataFrame, min_rejects: int = 2, min_span_
     rows = transactions.select(
         "trans_id", "trans_date", "amt", "card_num", "oper_result", F.to_date("trans_date").alias("__day")
     )
-    runs = label_runs(rows, ["card_num", "__day"])
+    runs = label_runs(rows, ["card_num", "__day"], hot)
     rejects_before = F.col("run_pos") - 1
     span_ok = F.col("prev_dt") >= F.col("run_first_dt") + F.make_dt_interval(mins=F.lit(min_span_minutes))
     cond = (F.col("oper_result") == F.lit(RESULT_SUCCESS)) & (rejects_before >= min_rejects) & span_ok
@@ -274,23 +276,24 @@ def long_span_successes(transactions: DataFrame, min_rejects: int = 2, min_span_
 
 
 def amount_probing_long_span(transactions: DataFrame, holders: DataFrame, min_rejects: int = 2,
-                             min_span_minutes: int = 20) -> DataFrame:
-    hits = long_span_successes(transactions, min_rejects, min_span_minutes)
+                             min_span_minutes: int = 20, hot: DataFrame | None = None) -> DataFrame:
+    """Rule 4 as coded: report rows for the successes found by ``long_span_successes``."""
+    hits = long_span_successes(transactions, min_rejects, min_span_minutes, hot)
     return report_rows(_with_holder(hits.select("trans_id", "card_num", "trans_date"), holders), LABEL_PROBING)
 
 
 def probing_chains(transactions: DataFrame, holders: DataFrame, min_rejects: int = 3,
-                   window_minutes: int = 20) -> DataFrame:
+                   window_minutes: int = 20, hot: DataFrame | None = None) -> DataFrame:
     """Describe each reported probing chain: its run, the rejects in the window, and the span.
 
     Only the runs that end in a reported success are aggregated, after a
     semi-join, so the aggregation touches a small share of rows.
     """
     rows = transactions.select("trans_id", "trans_date", "amt", "card_num", "oper_result")
-    hits = probing_successes(transactions, min_rejects, window_minutes).join(
+    hits = probing_successes(transactions, min_rejects, window_minutes, hot).join(
         holders.select("card_num"), "card_num", "left_semi"
     )
-    runs = label_runs(rows, ["card_num"])
+    runs = label_runs(rows, ["card_num"], hot)
     hit_runs = runs.join(
         runs.join(hits.select("trans_id"), "trans_id", "left_semi").select(
             "card_num", "run_first_id", F.col("trans_id").alias("success_id"),
@@ -316,10 +319,10 @@ def probing_chains(transactions: DataFrame, holders: DataFrame, min_rejects: int
     )
 
 
-def card_timeline(enriched: DataFrame, day: dt.date | str) -> DataFrame:
+def card_timeline(enriched: DataFrame, day: dt.date | str, hot: DataFrame | None = None) -> DataFrame:
     """One day's enriched operations numbered per card by time, then trans_id."""
     rows = business_day(enriched, day).select("trans_id", "card_num", "trans_date", "amt", "oper_result")
-    return ordered_scan(rows, ["card_num"], CARD_ORDER, _card_bucket(), position="row_no")
+    return ordered_scan(rows, ["card_num"], CARD_ORDER, _card_bucket(), hot=hot, position="row_no")
 
 
 def on_day(hits: DataFrame, day: dt.date | str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudmart.functions.columns import day_start, file_date, open_end, ts_literal
+from fraudmart.functions.sequences import hot_keys
 from fraudmart.operators import enrich, rules, scd2, staging
 from fraudmart.operators.report import to_report
 from fraudmart.plans.warehouse import REPORT_DAY_SCHEMA, Warehouse, report_with_day
@@ -308,12 +309,13 @@ def report_hits_for_days(wh: Warehouse, bank: BankTables, days: list[dt.date]) -
     on_days = counted.where(F.to_date("trans_date").isin(days))
     enriched = enrich.enrich_transactions(on_days, holders)
     blocked = enrich.with_blocked_from(enriched, enrich.blacklist_blocks_from_history(bl))
-    with_prev = rules.previous_city(enrich.terminal_lookup(counted, term))
+    hot = hot_keys(window.select("card_num"), ["card_num"])
+    with_prev = rules.previous_city(enrich.terminal_lookup(counted, term), hot)
     hits = (
         rules.passport_fraud(blocked)
         .unionByName(rules.invalid_contract(enriched))
         .unionByName(rules.city_hop(with_prev, holders))
-        .unionByName(rules.amount_probing(counted, holders))
+        .unionByName(rules.amount_probing(counted, holders, hot=hot))
     )
     return hits.where(F.to_date("event_dt").isin(days))
 

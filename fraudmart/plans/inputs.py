@@ -5,7 +5,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fraudmart.functions.sequences import hot_keys
 from fraudmart.operators import enrich, rules, scd2, staging
 from fraudmart.operators.report import to_report
 from fraudmart.schemas import BLACKLIST_FIELDS, TERMINAL_FIELDS
@@ -29,6 +31,12 @@ class FraudInputs:
     def read(cls, spark: SparkSession, folder: str) -> FraudInputs:
         return cls(FeedTables.read(spark, folder))
 
+    @cached_property
+    def hot_cards(self) -> DataFrame | None:
+        """Cards busy enough to split by hour in the ordered scans (counted on the raw lines)."""
+        return hot_keys(self.feeds.transactions.select("card_num").where(F.col("card_num").isNotNull()),
+                        ["card_num"])
+
     @cached_property
     def staged(self) -> DataFrame:
         return staging.staged_transactions(self.feeds.transactions)
@@ -83,7 +91,7 @@ class FraudInputs:
 
     @cached_property
     def with_previous(self) -> DataFrame:
-        return rules.previous_city(self.located)
+        return rules.previous_city(self.located, self.hot_cards)
 
     # The four report rules, with trans_id and card_num kept.
 
@@ -97,7 +105,7 @@ class FraudInputs:
         return rules.city_hop(self.with_previous, self.holders)
 
     def amount_probing(self) -> DataFrame:
-        return rules.amount_probing(self.staged, self.holders)
+        return rules.amount_probing(self.staged, self.holders, hot=self.hot_cards)
 
     def rule_hits(self) -> DataFrame:
         """Union of the four report rules; a transaction appears once per rule it breaks."""

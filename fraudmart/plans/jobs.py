@@ -128,12 +128,13 @@ def previous_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hop_sequence(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.hop_sequence(_inputs(spark, folder).with_previous)
+    inp = _inputs(spark, folder)
+    return rules.hop_sequence(inp.with_previous, inp.hot_cards)
 
 
 def hop_join_back(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    return rules.hop_join_back(rules.hop_sequence(inp.with_previous), inp.enriched)
+    return rules.hop_join_back(rules.hop_sequence(inp.with_previous, inp.hot_cards), inp.enriched)
 
 
 def city_hop(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,20 +157,22 @@ def amount_probing(spark: SparkSession, folder: str) -> DataFrame:
 
 def amount_probing_long_span(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    return rules.amount_probing_long_span(inp.staged, inp.holders)
+    return rules.amount_probing_long_span(inp.staged, inp.holders, hot=inp.hot_cards)
 
 
 def declining_reject_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return rules.declining_reject_runs(_inputs(spark, folder).enriched)
+    inp = _inputs(spark, folder)
+    return rules.declining_reject_runs(inp.enriched, inp.hot_cards)
 
 
 def card_timeline(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
-    return rules.card_timeline(_inputs(spark, folder).enriched, day)
+    inp = _inputs(spark, folder)
+    return rules.card_timeline(inp.enriched, day, inp.hot_cards)
 
 
 def probing_chains(spark: SparkSession, folder: str) -> DataFrame:
     inp = _inputs(spark, folder)
-    return rules.probing_chains(inp.staged, inp.holders)
+    return rules.probing_chains(inp.staged, inp.holders, hot=inp.hot_cards)
 
 
 # Report
