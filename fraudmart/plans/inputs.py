@@ -118,3 +118,29 @@ class FraudInputs:
 
     def report(self) -> DataFrame:
         return to_report(self.rule_hits())
+
+    def rule_hits_on(self, days: list) -> DataFrame:
+        """The four rules' hits dated on `days`, scanning only the rules' look-back before them.
+
+        Counted transactions are kept from one hour before the first day (the
+        longest look-back, of rule 3) to the end of the last day, so the ordered
+        scans of rules 3 and 4 touch those days only.
+        """
+        import datetime as dt
+
+        first, last = min(days), max(days)
+        start = dt.datetime(first.year, first.month, first.day) - dt.timedelta(hours=1)
+        end = dt.datetime(last.year, last.month, last.day) + dt.timedelta(days=1)
+        window = self.staged.where((F.col("trans_date") >= F.lit(start).cast("timestamp_ntz"))
+                                   & (F.col("trans_date") < F.lit(end).cast("timestamp_ntz")))
+        on_days = window.where(F.to_date("trans_date").isin(days))
+        enriched = enrich.enrich_transactions(on_days, self.holders)
+        blocked = enrich.with_blocked_from(enriched, self.blocks)
+        with_prev = rules.previous_city(enrich.terminal_lookup(window, self.terminal_history), self.hot_cards)
+        hits = (
+            rules.passport_fraud(blocked)
+            .unionByName(rules.invalid_contract(enriched))
+            .unionByName(rules.city_hop(with_prev, self.holders))
+            .unionByName(rules.amount_probing(window, self.holders, hot=self.hot_cards))
+        )
+        return hits.where(F.to_date("event_dt").isin(days))

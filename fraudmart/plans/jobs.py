@@ -98,79 +98,96 @@ def report_projection(spark: SparkSession, folder: str, label: str = LABEL_CONTR
 
 
 def expired_passport(spark: SparkSession, folder: str) -> DataFrame:
+    """Operations after the client's passport expired (compared with 00:00:00 of the expiry day)."""
     return rules.expired_passport(_inputs(spark, folder).enriched)
 
 
 def expired_passport_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Operations after the client's passport expired, the expiry day itself still valid."""
     return rules.expired_passport(_inputs(spark, folder).enriched, valid_through_day=True)
 
 
 def blacklisted_passport(spark: SparkSession, folder: str) -> DataFrame:
+    """Operations on or after the day the client's passport became blacklisted."""
     return rules.blacklisted_passport(_inputs(spark, folder).enriched_blocked)
 
 
 def passport_fraud(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule 1: operations on an expired or blacklisted passport, one row each."""
     return _inputs(spark, folder).passport_fraud()
 
 
 def passport_fraud_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule 1's hits with their cause: expired, blacklisted or both."""
     return rules.passport_fraud_reasons(_inputs(spark, folder).enriched_blocked)
 
 
 def invalid_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule 2: operations after the account's contract lapsed."""
     return _inputs(spark, folder).invalid_contract()
 
 
 def previous_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Each located operation with the city, time and id of the card's previous one."""
     return _inputs(spark, folder).with_previous.select(
         "trans_id", "card_num", "trans_date", "terminal_city", "prev_trans_id", "prev_city", "prev_trans_date"
     )
 
 
 def hop_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of city per card, numbered by dense rank of their time."""
     inp = _inputs(spark, folder)
     return rules.hop_sequence(inp.with_previous, inp.hot_cards)
 
 
 def hop_join_back(spark: SparkSession, folder: str) -> DataFrame:
+    """City changes with their card holder, matched on the transaction itself."""
     inp = _inputs(spark, folder)
     return rules.hop_join_back(rules.hop_sequence(inp.with_previous, inp.hot_cards), inp.enriched)
 
 
 def city_hop(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule 3: an operation in another city at most one hour after the card's previous one."""
     return _inputs(spark, folder).city_hop()
 
 
 def city_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule 3 without the time limit: any change of city from the previous operation."""
     inp = _inputs(spark, folder)
     return rules.city_change(inp.with_previous, inp.holders)
 
 
 def city_hop_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Both operations of each one-hour city hop, with terminals, cities and the gap."""
     inp = _inputs(spark, folder)
     return rules.city_hop_pairs(inp.with_previous, inp.holders)
 
 
 def amount_probing(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule 4: a success ending three or more falling rejects within twenty minutes."""
     return _inputs(spark, folder).amount_probing()
 
 
 def amount_probing_long_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule 4 variant: a success after two or more falling rejects spanning twenty minutes or more, within one day."""
     inp = _inputs(spark, folder)
     return rules.amount_probing_long_span(inp.staged, inp.holders, hot=inp.hot_cards)
 
 
 def declining_reject_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's runs of falling rejects (two rows or more), with first id, position and length."""
     inp = _inputs(spark, folder)
     return rules.declining_reject_runs(inp.enriched, inp.hot_cards)
 
 
 def card_timeline(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
+    """One day's enriched operations numbered per card in time order."""
     inp = _inputs(spark, folder)
     return rules.card_timeline(inp.enriched, day, inp.hot_cards)
 
 
 def probing_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Each amount-probing hit with its run, the rejects in its window and their span."""
     inp = _inputs(spark, folder)
     return rules.probing_chains(inp.staged, inp.holders, hot=inp.hot_cards)
 
@@ -184,23 +201,27 @@ def backfill_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fraud_report_day(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
-    """One business day's report rows."""
-    return to_report(rules.on_day(_inputs(spark, folder).rule_hits(), day))
+    """One business day's report rows, from the day and the rules' look-back before it."""
+    return to_report(_inputs(spark, folder).rule_hits_on([day]))
 
 
 def fraud_hits_by_rule_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per report day and rule: hits, distinct cards and distinct passports."""
     return audits.fraud_hits_by_rule_day(_inputs(spark, folder).rule_hits())
 
 
 def client_fraud_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per passport: report rows, rules broken, first and last flagged operation."""
     return audits.client_fraud_summary(_inputs(spark, folder).rule_hits())
 
 
 def multi_rule_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions reported under two or more rules, with the labels."""
     return audits.multi_rule_transactions(_inputs(spark, folder).rule_hits())
 
 
 def orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted transactions whose card, account, client or terminal is unknown, with the reason."""
     inp = _inputs(spark, folder)
     return audits.orphan_transactions(inp.staged, inp.feeds.bank, inp.located)
 
@@ -239,57 +260,68 @@ def blacklist_as_of(spark: SparkSession, folder: str, ts: dt.datetime = dt.datet
 
 
 def scd2_new_rows(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
+    """Snapshot rows of a day whose terminal has no current version (new or returning)."""
     inp = _inputs(spark, folder)
     return scd2.new_rows(_terminal_history_before(inp, day), _terminal_snapshot_on(inp, day), TERMINAL_KEY,
                          TERMINAL_FIELDS)
 
 
 def scd2_changed_rows(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
+    """Snapshot rows of a day that differ, null-safely, from the terminal's current version."""
     inp = _inputs(spark, folder)
     return scd2.changed_rows(_terminal_history_before(inp, day), _terminal_snapshot_on(inp, day), TERMINAL_KEY,
                              TERMINAL_FIELDS)
 
 
 def scd2_deleted_keys(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
+    """Terminals with a current version missing from a day's snapshot."""
     inp = _inputs(spark, folder)
     return scd2.deleted_keys(_terminal_history_before(inp, day), _terminal_snapshot_on(inp, day), TERMINAL_KEY)
 
 
 def scd2_insert_new(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
+    """First versions opened at a day's load for new or returning terminals."""
     inp = _inputs(spark, folder)
     return scd2.insert_new(_terminal_history_before(inp, day), _terminal_snapshot_on(inp, day), TERMINAL_KEY,
                            TERMINAL_FIELDS, dt.datetime(day.year, day.month, day.day))
 
 
 def scd2_apply_changes(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
+    """Closed former versions and new open versions of the terminals a day's load changes."""
     inp = _inputs(spark, folder)
     return scd2.apply_changes(_terminal_history_before(inp, day), _terminal_snapshot_on(inp, day), TERMINAL_KEY,
                               TERMINAL_FIELDS, dt.datetime(day.year, day.month, day.day))
 
 
 def scd2_apply_deletes(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
+    """Closed former versions and open tombstones of the terminals a day's load retires."""
     inp = _inputs(spark, folder)
     return scd2.apply_deletes(_terminal_history_before(inp, day), _terminal_snapshot_on(inp, day), TERMINAL_KEY,
                               TERMINAL_FIELDS, dt.datetime(day.year, day.month, day.day))
 
 
 def terminal_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load and terminal: new, changed or deleted, with the city before and after."""
     return scd2.change_log(_inputs(spark, folder).terminal_history, TERMINAL_KEY, "terminal_city", "old_city", "new_city")
 
 
 def terminal_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of a terminal in another city than its previous version."""
     return audits.terminal_relocations(_inputs(spark, folder).terminal_history)
 
 
 def retired_terminals(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminals whose open row is a tombstone: last city, address and retirement time."""
     return audits.retired_terminals(_inputs(spark, folder).terminal_history)
 
 
 def blacklist_month_reset_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Passports on a month's last list that the next month's first list drops, and whether relisted."""
     return audits.blacklist_month_reset_audit(_inputs(spark, folder).feeds.blacklist)
 
 
 def history_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations in the built histories: overlaps, open-row counts, as-of mismatches."""
     inp = _inputs(spark, folder)
     return audits.history_integrity_check(
         [
@@ -305,20 +337,24 @@ def history_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_transaction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids on two or more feed lines: copies, files, variants, file dates."""
     return audits.duplicate_transaction_audit(_inputs(spark, folder).feeds.transactions)
 
 
 def late_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid lines from a file dated after their own day, and whether an earlier copy counts."""
     inp = _inputs(spark, folder)
     return audits.late_transactions(inp.feeds.transactions, inp.staged)
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction file: lines, invalid, repeats, late and counted lines."""
     inp = _inputs(spark, folder)
     return audits.load_reconciliation(inp.feeds.transactions)
 
 
 def watermark_advance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each target's watermark after every load of its feed."""
     inp = _inputs(spark, folder)
     return audits.watermark_history(inp.feeds)
 
@@ -327,8 +363,10 @@ def watermark_advance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_cards_per_city_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct cards per city and day (HyperLogLog++)."""
     return audits.approx_distinct_cards_per_city_day(_inputs(spark, folder).located)
 
 
 def approx_amount_percentiles_by_oper_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 of amounts per operation type and result."""
     return audits.approx_amount_percentiles(_inputs(spark, folder).staged)
