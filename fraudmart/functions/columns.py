@@ -40,7 +40,8 @@ def ts_literal(value: dt.datetime | dt.date | str) -> Column:
         value = dt.datetime.fromisoformat(value)
     elif not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    # Through text, so neither the Python nor the session time zone shifts it.
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def date_literal(value: dt.date | str) -> Column:
@@ -55,6 +56,11 @@ def open_end() -> Column:
     return ts_literal(OPEN_END)
 
 
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds from `start` to `end` (timestamps without time zone)."""
+    return F.timestamp_diff("SECOND", col_(start), col_(end))
+
+
 def minus_one_second(ts: str | Column) -> Column:
     return col_(ts) - F.expr("INTERVAL 1 SECOND")
 

@@ -33,9 +33,10 @@ _SPLIT = "__scan_split"
 
 
 def hour_bucket(ts: str | Column) -> Column:
-    """Default bucket: the hour of a timestamp, as whole hours since the epoch."""
+    """Default bucket: the hour of a timestamp, as whole hours since 1970-01-01 (no time zone applied)."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(c.cast("timestamp")) / F.lit(3_600_000_000)).cast("long")
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * F.lit(24) + F.hour(c).cast("long")
 
 
 HOT_ROWS = 20_000  # a key with more rows than this is split into time buckets

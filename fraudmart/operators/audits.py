@@ -19,6 +19,7 @@ from fraudmart.functions.columns import (
     open_end,
     text_too_long,
     trim_spaces,
+    ts_literal,
 )
 from fraudmart.operators.staging import TRANSACTION_TEXT_COLUMNS, quarantine_reason, staged_transactions
 from fraudmart.schemas import TERMINAL_FIELDS, TERMINAL_TEXT_LIMIT, TRANSACTION_FIELDS, WATERMARK_START
@@ -177,7 +178,7 @@ def watermark_history(feeds: FeedTables) -> DataFrame:
     )
     w = Window.partitionBy("table_name").orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
     mark = F.when(F.col("any_staged") == 1, day_start("load_date"))
-    start = F.lit(WATERMARK_START).cast("timestamp_ntz")
+    start = ts_literal(WATERMARK_START)
     return loads.select(
         "table_name", "load_date", F.coalesce(F.max(mark).over(w), start).alias("max_update_dt")
     )

@@ -19,10 +19,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.functions.columns import date_literal
+from fraudmart.functions.columns import date_literal, seconds_between
 from fraudmart.functions.sequences import hour_bucket, ordered_scan
 from fraudmart.operators.enrich import HOLDER_COLUMNS, business_day
 from fraudmart.operators.report import report_rows
@@ -163,9 +163,7 @@ def city_hop_pairs(with_previous: DataFrame, holders: DataFrame, max_gap_seconds
     hops = city_changes(with_previous, max_gap_seconds).join(
         holders.select("card_num"), "card_num", "left_semi"
     )
-    gap = F.unix_timestamp(F.col("trans_date").cast("timestamp")) - F.unix_timestamp(
-        F.col("prev_trans_date").cast("timestamp")
-    )
+    gap = seconds_between("prev_trans_date", "trans_date")
     return hops.select(
         "trans_id", "prev_trans_id", "card_num", F.col("prev_city").alias("from_city"),
         F.col("terminal_city").alias("to_city"), F.col("prev_terminal").alias("from_terminal"),
@@ -251,9 +249,11 @@ def declining_reject_runs(enriched: DataFrame, hot: DataFrame | None = None) ->
     """Rows of each card's runs of two or more rows, with the run's first id, position and length."""
     rows = enriched.select("trans_id", "card_num", "trans_date", "amt", "oper_result")
     runs = label_runs(rows, ["card_num"], hot)
-    w = Window.partitionBy("card_num", "run_first_id")
-    runs = runs.withColumn("run_len", F.max("run_pos").over(w).cast("int"))
-    return runs.where(F.col("run_len") >= 2).select(
+    # Run lengths by aggregation (partial counts before the shuffle), joined back to the rows of longer runs.
+    lengths = runs.groupBy("card_num", "run_first_id").agg(F.max("run_pos").cast("int").alias("run_len")).where(
+        F.col("run_len") >= 2)
+    runs = runs.join(lengths, ["card_num", "run_first_id"], "inner")
+    return runs.select(
         "trans_id", "card_num", "trans_date", "amt", "oper_result", "run_first_id", "run_pos", "run_len",
     )
 
@@ -309,9 +309,7 @@ def probing_chains(transactions: DataFrame, holders: DataFrame, min_rejects: int
         F.count(F.when(in_window, F.lit(1))).cast("int").alias("window_rejects"),
         F.min_by(F.struct("trans_date", "amt"), F.when(in_window, F.struct("trans_date", "trans_id"))).alias("first"),
     )
-    span = F.unix_timestamp(F.col("success_dt").cast("timestamp")) - F.unix_timestamp(
-        F.col("first.trans_date").cast("timestamp")
-    )
+    span = seconds_between(F.col("first.trans_date"), F.col("success_dt"))
     return agg.select(
         "success_id", "card_num", "run_rejects", "window_rejects",
         F.col("first.trans_date").alias("first_reject_dt"), "success_dt",

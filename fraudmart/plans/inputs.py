@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudmart.functions.columns import ts_literal
 from fraudmart.functions.sequences import hot_keys
 from fraudmart.operators import enrich, rules, scd2, staging
 from fraudmart.operators.report import to_report
@@ -131,8 +132,7 @@ class FraudInputs:
         first, last = min(days), max(days)
         start = dt.datetime(first.year, first.month, first.day) - dt.timedelta(hours=1)
         end = dt.datetime(last.year, last.month, last.day) + dt.timedelta(days=1)
-        window = self.staged.where((F.col("trans_date") >= F.lit(start).cast("timestamp_ntz"))
-                                   & (F.col("trans_date") < F.lit(end).cast("timestamp_ntz")))
+        window = self.staged.where((F.col("trans_date") >= ts_literal(start)) & (F.col("trans_date") < ts_literal(end)))
         on_days = window.where(F.to_date("trans_date").isin(days))
         enriched = enrich.enrich_transactions(on_days, self.holders)
         blocked = enrich.with_blocked_from(enriched, self.blocks)
