@@ -57,8 +57,18 @@ def open_end() -> Column:
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from `start` to `end` (timestamps without time zone)."""
-    return F.timestamp_diff("SECOND", col_(start), col_(end))
+    """Whole seconds from `start` to `end` (timestamps without time zone).
+
+    Built from calendar days and the time of day, so no session time zone (and
+    no daylight-saving jump) enters the difference.
+    """
+    a, b = col_(start), col_(end)
+
+    def of_day(c: Column) -> Column:
+        return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("long")
+    return days * F.lit(86400) + (of_day(b) - of_day(a)).cast("long")
 
 
 def minus_one_second(ts: str | Column) -> Column:
