@@ -404,3 +404,141 @@ HOP_SEQUENCE_SQL = _with(LINES_CTE, TERMINALS_CTE) + """
 SELECT trans_id, card_num, trans_date, terminal_city, prev_city, prev_trans_date,
        dense_rank() OVER (PARTITION BY card_num ORDER BY trans_date)::INT AS hop_no
 FROM prev WHERE terminal_city <> prev_city"""
+
+TERM_BASE = TERMINALS_CTE.split("located AS")[0].rstrip().rstrip(",")
+
+RETIRED_TERMINALS_SQL = _with(TERM_BASE, TERMINAL_HISTORY_CTE) + """
+SELECT terminal_id, terminal_city AS last_city, terminal_address AS last_address, effective_from AS retired_at
+FROM hist WHERE is_tombstone AND effective_to = TIMESTAMP '2999-12-31 23:59:59'"""
+
+TERMINAL_RELOCATIONS_SQL = _with(TERM_BASE, TERMINAL_HISTORY_CTE) + """
+SELECT terminal_id, effective_from AS moved_at, from_city, terminal_city AS to_city FROM (
+  SELECT *, lag(terminal_city) OVER (PARTITION BY terminal_id ORDER BY effective_from) AS from_city
+  FROM hist WHERE NOT is_tombstone)
+WHERE terminal_city <> from_city"""
+
+TERMINAL_CHANGE_LOG_SQL = _with(TERM_BASE, TERMINAL_HISTORY_CTE) + """
+SELECT effective_from::DATE AS load_date, terminal_id,
+       CASE WHEN is_tombstone THEN 'deleted' WHEN p_tomb IS NULL OR p_tomb THEN 'new' ELSE 'changed' END AS change_type,
+       p_city AS old_city, terminal_city AS new_city
+FROM (SELECT *, lag(is_tombstone) OVER w AS p_tomb, lag(terminal_city) OVER w AS p_city
+      FROM hist WINDOW w AS (PARTITION BY terminal_id ORDER BY effective_from))"""
+
+# The history as of the loads before 2024-03-15, and that day's snapshot.
+_TERM_BEFORE = TERMINAL_HISTORY_CTE.replace("loads AS (", "all_loads AS (", 1).replace(
+    "FROM terminal_snapshots),",
+    "FROM terminal_snapshots),\nloads AS (SELECT d FROM all_loads WHERE d < DATE '2024-03-15'),", 1
+).replace("keys AS (SELECT DISTINCT terminal_id FROM term_snap)",
+          "keys AS (SELECT DISTINCT terminal_id FROM term_snap WHERE d < DATE '2024-03-15')")
+_TERM_DAY = r""",
+cur AS (SELECT * FROM hist WHERE effective_to = TIMESTAMP '2999-12-31 23:59:59' AND NOT is_tombstone),
+today AS (SELECT terminal_id, terminal_type, terminal_city, terminal_address FROM term_snap WHERE d = DATE '2024-03-15')
+"""
+
+SCD2_NEW_ROWS_SQL = _with(TERM_BASE, _TERM_BEFORE) + _TERM_DAY + """
+SELECT * FROM today WHERE terminal_id NOT IN (SELECT terminal_id FROM cur)"""
+
+SCD2_CHANGED_ROWS_SQL = _with(TERM_BASE, _TERM_BEFORE) + _TERM_DAY + """
+SELECT t.* FROM today t JOIN cur c USING (terminal_id)
+WHERE t.terminal_type IS DISTINCT FROM c.terminal_type OR t.terminal_city IS DISTINCT FROM c.terminal_city
+   OR t.terminal_address IS DISTINCT FROM c.terminal_address"""
+
+SCD2_DELETED_KEYS_SQL = _with(TERM_BASE, _TERM_BEFORE) + _TERM_DAY + """
+SELECT terminal_id FROM cur WHERE terminal_id NOT IN (SELECT terminal_id FROM today)"""
+
+SCD2_INSERT_NEW_SQL = _with(TERM_BASE, _TERM_BEFORE) + _TERM_DAY + """
+SELECT *, 'N' AS deleted_flg, TIMESTAMP '2024-03-15 00:00:00' AS effective_from,
+       TIMESTAMP '2999-12-31 23:59:59' AS effective_to, false AS is_tombstone
+FROM today WHERE terminal_id NOT IN (SELECT terminal_id FROM cur)"""
+
+SCD2_APPLY_CHANGES_SQL = _with(TERM_BASE, _TERM_BEFORE) + _TERM_DAY + """,
+changed AS (
+  SELECT t.* FROM today t JOIN cur c USING (terminal_id)
+  WHERE t.terminal_type IS DISTINCT FROM c.terminal_type OR t.terminal_city IS DISTINCT FROM c.terminal_city
+     OR t.terminal_address IS DISTINCT FROM c.terminal_address)
+SELECT terminal_id, terminal_type, terminal_city, terminal_address, 'Y' AS deleted_flg, effective_from,
+       TIMESTAMP '2024-03-14 23:59:59' AS effective_to, false AS is_tombstone
+FROM cur WHERE terminal_id IN (SELECT terminal_id FROM changed)
+UNION ALL
+SELECT *, 'N', TIMESTAMP '2024-03-15 00:00:00', TIMESTAMP '2999-12-31 23:59:59', false FROM changed"""
+
+SCD2_APPLY_DELETES_SQL = _with(TERM_BASE, _TERM_BEFORE) + _TERM_DAY + """
+SELECT terminal_id, terminal_type, terminal_city, terminal_address, 'Y' AS deleted_flg, effective_from,
+       TIMESTAMP '2024-03-14 23:59:59' AS effective_to, false AS is_tombstone
+FROM cur WHERE terminal_id NOT IN (SELECT terminal_id FROM today)
+UNION ALL
+SELECT terminal_id, terminal_type, terminal_city, terminal_address, 'Y', TIMESTAMP '2024-03-15 00:00:00',
+       TIMESTAMP '2999-12-31 23:59:59', true
+FROM cur WHERE terminal_id NOT IN (SELECT terminal_id FROM today)"""
+
+ORPHAN_TRANSACTIONS_SQL = _with(LINES_CTE, TERMINALS_CTE) + """
+SELECT s.trans_id, s.card_num, s.terminal,
+       CASE WHEN c.account IS NULL THEN 'unknown_card' WHEN a.account IS NULL THEN 'unknown_account'
+            ELSE 'unknown_client' END AS reason
+FROM staged s LEFT JOIN cards c ON trim(c.card_num, ' ') = s.card_num
+LEFT JOIN accounts a ON a.account = c.account LEFT JOIN bank_clients b ON b.client_id = a.client
+WHERE c.account IS NULL OR a.account IS NULL OR b.client_id IS NULL
+UNION ALL
+SELECT trans_id, card_num, terminal, 'unknown_terminal' FROM staged
+WHERE trans_id NOT IN (SELECT trans_id FROM located)"""
+
+CITY_HOP_PAIRS_SQL = _with(LINES_CTE, HOLDERS_CTE, TERMINALS_CTE) + """
+SELECT trans_id, prev_trans_id, card_num, prev_city AS from_city, terminal_city AS to_city,
+       lag_terminal AS from_terminal, terminal AS to_terminal,
+       date_diff('second', prev_trans_date, trans_date) AS gap_seconds
+FROM (SELECT *, lag(terminal) OVER (PARTITION BY card_num ORDER BY trans_date, trans_id) AS lag_terminal FROM prev)
+WHERE terminal_city <> prev_city AND trans_date <= prev_trans_date + INTERVAL 1 HOUR
+  AND card_num IN (SELECT card_num FROM holders)"""
+
+PASSPORT_FRAUD_REASONS_SQL = _with(LINES_CTE, HOLDERS_CTE) + """
+SELECT trans_id, trans_date, passport_num AS passport,
+       CASE WHEN e AND b THEN 'both' WHEN e THEN 'expired' ELSE 'blacklisted' END AS reason,
+       passport_valid_to, blocked_from
+FROM (SELECT *, coalesce(trans_date > passport_valid_to::TIMESTAMP, false) AS e,
+             coalesce(trans_date::DATE >= blocked_from, false) AS b FROM eb)
+WHERE e OR b"""
+
+CLIENT_FRAUD_SUMMARY_SQL = _with(LINES_CTE, HOLDERS_CTE, TERMINALS_CTE, PROBING_CTE, HITS_CTE) + """
+SELECT passport, max(fio) AS fio, count(*) AS hits, count(DISTINCT event_type)::INT AS rules,
+       min(event_dt) AS first_event, max(event_dt) AS last_event
+FROM hits GROUP BY passport"""
+
+REPORT_PROJECTION_SQL = _with(LINES_CTE, HOLDERS_CTE) + """
+SELECT trans_id, trans_date AS event_dt, passport_num AS passport,
+       last_name || ' ' || first_name || ' ' || patronymic AS fio, phone, """ + LABEL_CONTRACT_SQL + """ AS event_type,
+       date_trunc('day', trans_date)::TIMESTAMP AS report_dt
+FROM enriched"""
+
+WATERMARK_ADVANCE_SQL = _with(LINES_CTE) + r""",
+loads AS (
+  SELECT 'transactions' AS table_name, file_day AS load_date, max(CASE WHEN reason IS NULL THEN 1 ELSE 0 END) AS ok
+  FROM checked GROUP BY 2
+  UNION ALL
+  SELECT 'terminals', try_strptime(regexp_extract(snapshot_file, '_([0-9]{8})\.[^_]*$', 1), '%d%m%Y')::DATE,
+         max(CASE WHEN coalesce(length(terminal_id) <= 100, true) AND coalesce(length(terminal_type) <= 100, true)
+                   AND coalesce(length(terminal_city) <= 100, true) AND coalesce(length(terminal_address) <= 100, true)
+                  THEN 1 ELSE 0 END)
+  FROM terminal_snapshots GROUP BY 2
+  UNION ALL
+  SELECT 'passport_blacklist', try_strptime(regexp_extract(list_file, '_([0-9]{8})\.[^_]*$', 1), '%d%m%Y')::DATE, 1
+  FROM passport_blacklist GROUP BY 2
+)
+SELECT table_name, load_date,
+       coalesce(max(CASE WHEN ok = 1 THEN load_date::TIMESTAMP END) OVER (PARTITION BY table_name ORDER BY load_date
+                ROWS UNBOUNDED PRECEDING), TIMESTAMP '1900-01-01 00:00:00') AS max_update_dt
+FROM loads"""
+
+BLACKLIST_MONTH_RESET_AUDIT_SQL = r"""
+WITH rows AS (
+  SELECT trim(passport_num, ' ') AS passport,
+         try_strptime(regexp_extract(list_file, '_([0-9]{8})\.[^_]*$', 1), '%d%m%Y')::DATE AS d
+  FROM passport_blacklist
+), months AS (
+  SELECT date_trunc('month', d)::DATE AS m, max(d) AS last_d, min(d) AS first_d FROM rows GROUP BY 1
+), pairs AS (
+  SELECT a.m, a.last_d, b.first_d AS next_first FROM months a JOIN months b ON b.m = a.m + INTERVAL 1 MONTH
+)
+SELECT DISTINCT p.m AS month_start, r.passport,
+       EXISTS (SELECT 1 FROM rows x WHERE x.passport = r.passport AND x.d > p.next_first) AS relisted
+FROM pairs p JOIN rows r ON r.d = p.last_d
+WHERE r.passport NOT IN (SELECT passport FROM rows y WHERE y.d = p.next_first)"""
