@@ -81,11 +81,18 @@ def replay_history_day_by_day(spark: SparkSession, folder: str, root: str | None
 
     wh = _warehouse(spark, root, "terminal-replay")
     feeds = FeedTables.read(spark, folder)
-    snapshots = staging.terminal_snapshot(feeds.terminals)
-    dates = [r[0] for r in staging.load_dates(feeds.terminals, "snapshot_file").orderBy("snapshot_date").collect()]
-    for d in dates:
-        day_rows = snapshots.where(F.col("snapshot_date") == F.lit(d))
-        daily.merge_into_history(wh, "terminals", day_rows, d)
+    # The loads run one after another, each reading the version the last wrote; the
+    # deduplicated snapshots are computed once and kept for the loop.
+    snapshots = staging.terminal_snapshot(feeds.terminals).persist()
+    try:
+        all_dates = [r[0] for r in staging.load_dates(feeds.terminals, "snapshot_file").orderBy(
+            "snapshot_date").collect()]
+        for d in all_dates:
+            day_rows = snapshots.where(F.col("snapshot_date") == F.lit(d))
+            daily.merge_into_history(wh, "terminals", day_rows, d)
+    finally:
+        snapshots.unpersist()
+    dates = all_dates
     final, _ = wh.read_version(daily.HISTORY["terminals"], at_or_before=dates[-1]) if dates else (None, None)
     if final is None:
         return spark.createDataFrame([], "load_date date, new_keys bigint, changed_keys bigint, "
@@ -152,10 +159,13 @@ def append_report(spark: SparkSession, folder: str, root: str | None = None) ->
     from fraudmart.operators.report import to_report
     from fraudmart.plans.warehouse import report_with_day
 
-    hits = inputs.rule_hits()
     days = [dt.date(2024, 2, 1), dt.date(2024, 2, 2), dt.date(2024, 2, 3), dt.date(2024, 2, 2)]
-    for d in days:
-        wh.write_day(report_with_day(to_report(rules.on_day(hits, d))), daily.REPORT, "report_day", d)
+    hits = inputs.rule_hits_on(sorted(set(days))).persist()
+    try:
+        for d in days:
+            wh.write_day(report_with_day(to_report(rules.on_day(hits, d))), daily.REPORT, "report_day", d)
+    finally:
+        hits.unpersist()
     return daily.read_report(wh)
 
 

@@ -46,6 +46,35 @@ class BankTables:
             clients=read_table(spark, folder, "bank_clients"),
         )
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> BankTables:
+        """The three tables registered in the session catalog under `database`."""
+        return cls(
+            cards=spark.table(f"{database}.cards"),
+            accounts=spark.table(f"{database}.accounts"),
+            clients=spark.table(f"{database}.bank_clients"),
+        )
+
+    @classmethod
+    def from_jdbc(cls, spark: SparkSession, url: str, schema: str, properties: dict[str, str],
+                  num_partitions: int = 64) -> BankTables:
+        """The three tables read from the core banking database (PostgreSQL) over JDBC, in parallel slices.
+
+        Each table is split on a numeric expression of its key, so the read
+        spreads over `num_partitions` connections instead of one.
+        """
+
+        def table(name: str, key: str) -> DataFrame:
+            query = f"(SELECT t.*, abs(hashtext({key})) % {num_partitions} AS slice FROM {schema}.{name} t) s"
+            return spark.read.jdbc(url, query, column="slice", lowerBound=0, upperBound=num_partitions,
+                                   numPartitions=num_partitions, properties=properties).drop("slice")
+
+        return cls(
+            cards=table("cards", "card_num"),
+            accounts=table("accounts", "account"),
+            clients=table("clients", "client_id"),
+        )
+
 
 @dataclass
 class FeedTables:
