@@ -21,7 +21,7 @@ from fraudmart.functions.columns import (
     trim_spaces,
     ts_literal,
 )
-from fraudmart.operators.staging import TRANSACTION_TEXT_COLUMNS, quarantine_reason, staged_transactions
+from fraudmart.operators.staging import quarantine_reason, staged_transactions
 from fraudmart.schemas import TERMINAL_FIELDS, TERMINAL_TEXT_LIMIT, TRANSACTION_FIELDS, WATERMARK_START
 from fraudmart.sources.tables import BankTables, FeedTables
 

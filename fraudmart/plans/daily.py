@@ -176,7 +176,7 @@ def merge_into_history(wh: Warehouse, table: str, snapshot: DataFrame, day: dt.d
     """
     _check_not_older(wh, table, day)
     key, cols, schema = HISTORY_SPECS[table]
-    prior, _ = wh.read_version(HISTORY[table], before=day)
+    prior, _ = wh.read_version(HISTORY[table], before=day, schema=schema)
     if prior is None:
         prior = _empty(wh.spark, schema)
     merged = scd2.merge_snapshot(prior, snapshot.select(*cols), key, cols, midnight(day), check_order=False)
@@ -193,7 +193,7 @@ def extend_stored_history(wh: Warehouse, table: str, snapshots: DataFrame, days:
     days = sorted(days)
     _check_not_older(wh, table, days[-1])
     key, cols, schema = HISTORY_SPECS[table]
-    prior, last = wh.read_version(HISTORY[table], before=days[0])
+    prior, last = wh.read_version(HISTORY[table], before=days[0], schema=schema)
     if prior is None:
         prior = _empty(wh.spark, schema)
     dates = wh.spark.createDataFrame([(d,) for d in days], "snapshot_date date")
@@ -273,7 +273,7 @@ def update_watermarks(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch]
                       schema_name: str) -> None:
     batches = [batches] if isinstance(batches, DayBatch) else batches
     last = max(b.business_date for b in batches)
-    prior, _ = wh.read_version(WATERMARKS, before=min(b.business_date for b in batches))
+    prior, _ = wh.read_version(WATERMARKS, before=min(b.business_date for b in batches), schema=WATERMARK_SCHEMA)
     if prior is None:
         prior = _empty(wh.spark, WATERMARK_SCHEMA)
     wm = advance_watermarks(register_targets(prior, schema_name), staged_update_times(feeds, batches))
@@ -301,9 +301,9 @@ def report_hits_for_days(wh: Warehouse, bank: BankTables, days: list[dt.date]) -
         (F.col("batch_date") <= F.lit(last)) & (F.col("trans_date") >= start) & (F.col("trans_date") < end)
     ).withColumnRenamed("batch_date", "business_date")
     counted = staging.pick_counted(window)
-    term, _ = wh.read_version(HISTORY["terminals"], at_or_before=last)
+    term, _ = wh.read_version(HISTORY["terminals"], at_or_before=last, schema=TERMINAL_HISTORY_SCHEMA)
     term = term if term is not None else _empty(spark, TERMINAL_HISTORY_SCHEMA)
-    bl, _ = wh.read_version(HISTORY["passport_blacklist"], at_or_before=last)
+    bl, _ = wh.read_version(HISTORY["passport_blacklist"], at_or_before=last, schema=BLACKLIST_HISTORY_SCHEMA)
     bl = bl if bl is not None else _empty(spark, BLACKLIST_HISTORY_SCHEMA)
     holders = enrich.bank_card_holders(bank)
     on_days = counted.where(F.to_date("trans_date").isin(days))

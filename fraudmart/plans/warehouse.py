@@ -97,8 +97,12 @@ class Warehouse:
         return [dt.date.fromisoformat(v) for v in self._committed_partitions(self.path(table), "load_date")]
 
     def read_version(self, table: str, before: dt.date | None = None,
-                     at_or_before: dt.date | None = None) -> tuple[DataFrame | None, dt.date | None]:
-        """The latest complete version dated before (or at or before) a day."""
+                     at_or_before: dt.date | None = None,
+                     schema: T.StructType | None = None) -> tuple[DataFrame | None, dt.date | None]:
+        """The latest complete version dated before (or at or before) a day.
+
+        With `schema`, the files' footers are not read to infer it.
+        """
         candidates = self.versions(table)
         if before is not None:
             candidates = [v for v in candidates if v < before]
@@ -107,7 +111,8 @@ class Warehouse:
         if not candidates:
             return None, None
         v = candidates[-1]
-        return self.spark.read.parquet(self.path(table, f"load_date={v.isoformat()}")), v
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(table, f"load_date={v.isoformat()}")), v
 
     def write_version(self, df: DataFrame, table: str, load_date: dt.date) -> None:
         df.write.mode("overwrite").parquet(self.path(table, f"load_date={load_date.isoformat()}"))
