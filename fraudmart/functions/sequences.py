@@ -43,8 +43,8 @@ HOT_ROWS = 20_000  # a key with more rows than this is split into time buckets
 MAX_HOT_KEYS = 10_000  # the hot-key set is broadcast only up to this many keys
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int = HOT_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None,
+             max_keys: int | None = None) -> DataFrame | None:
     """Keys holding more than `threshold` rows, as a small DataFrame, or None when there are too many.
 
     A partial (map-side) count per key, then at most `max_keys` keys are
@@ -52,6 +52,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int = HOT_ROWS,
     None tells ``ordered_scan`` to bucket every key.
     """
     keys = list(keys)
+    threshold = HOT_ROWS if threshold is None else threshold
+    max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
     counts = rows.groupBy(*keys).count().where(F.col("count") > threshold).select(*keys)
     found = counts.limit(max_keys + 1).collect()
     if len(found) > max_keys:

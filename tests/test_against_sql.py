@@ -27,3 +27,16 @@ def test_odd_tables(spark, name):
     want = rows_of_sql(duck(folder), getattr(jobs_sql, name.upper() + "_SQL"))
     assert not diff(got, want), diff(got, want)
     assert sum(got.values()) > 0
+
+
+@pytest.mark.parametrize("name", ["previous_city", "city_hop", "amount_probing", "amount_probing_long_span",
+                                  "declining_reject_runs", "hop_sequence", "card_timeline"])
+def test_busy_cards_split_by_hour(spark, monkeypatch, name):
+    """With a low threshold the busiest cards take the bucketed path; results must not change."""
+    from fraudmart.functions import sequences
+
+    monkeypatch.setattr(sequences, "HOT_ROWS", 300)
+    folder = data_dir("odd")
+    got = rows_of_spark(getattr(jobs, name)(spark, folder))
+    want = rows_of_sql(duck(folder), getattr(jobs_sql, name.upper() + "_SQL"))
+    assert not diff(got, want), diff(got, want)
