@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import date_literal, seconds_between
@@ -228,17 +228,46 @@ def label_runs(rows: DataFrame, keys: list[str], hot: DataFrame | None = None) -
     A row continues a run when the previous row is a reject with a strictly
     greater amount; otherwise it starts one. Adds `run_first_id`,
     `run_first_dt`, `run_pos` (1-based), and `prev_dt` (time of the row before).
+    Keys outside `hot` are labelled with chained windows over one shuffle; hot
+    keys go through two bucketed scans (one for the previous row, one to carry
+    the run's start across buckets).
     """
+    if hot is not None:
+        flags = F.broadcast(hot.withColumn("__hot", F.lit(True)))
+        marked = rows.join(flags, list(hot.columns), "left")
+        cold = marked.where(F.col("__hot").isNull()).drop("__hot")
+        warm = marked.where(F.col("__hot").isNotNull()).drop("__hot")
+        return _label_runs_whole(cold, keys).unionByName(_label_runs_bucketed(warm, keys))
+    return _label_runs_bucketed(rows, keys)
+
+
+def _label_runs_whole(rows: DataFrame, keys: list[str]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*CARD_ORDER)
+    prev = F.lag(F.struct("oper_result", "amt", "trans_date"), 1).over(w)
+    r = rows.withColumn("prev_1", prev).withColumn("__pos", F.row_number().over(w))
+    r = r.withColumn("__cont", _continues()).withColumn("prev_dt", F.col("prev_1.trans_date")).drop("prev_1")
+    start = F.when(~F.col("__cont"), F.struct("trans_id", "trans_date", "__pos"))
+    r = r.withColumn("carried", F.last(start, ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return r.select(
+        *rows.columns, "prev_dt",
+        F.col("carried.trans_id").alias("run_first_id"),
+        F.col("carried.trans_date").alias("run_first_dt"),
+        (F.col("__pos") - F.col("carried.__pos") + 1).cast("int").alias("run_pos"),
+    )
+
+
+def _label_runs_bucketed(rows: DataFrame, keys: list[str]) -> DataFrame:
     first = ordered_scan(
-        rows, keys, CARD_ORDER, _card_bucket(), hot=hot, lag_cols=["oper_result", "amt", "trans_date"], lags=1,
+        rows, keys, CARD_ORDER, _card_bucket(), lag_cols=["oper_result", "amt", "trans_date"], lags=1,
         position="__pos",
     )
     first = first.withColumn("__cont", _continues()).withColumn("prev_dt", F.col("prev_1.trans_date")).drop("prev_1")
     second = ordered_scan(
-        first, keys, CARD_ORDER, _card_bucket(), hot=hot, mark=~F.col("__cont"), carry_cols=["trans_id", "trans_date", "__pos"],
+        first, keys, CARD_ORDER, _card_bucket(), mark=~F.col("__cont"), carry_cols=["trans_id", "trans_date", "__pos"],
     )
     return second.select(
-        *[c for c in first.columns if c not in ("__cont", "__pos")],
+        *rows.columns, "prev_dt",
         F.col("carried.trans_id").alias("run_first_id"),
         F.col("carried.trans_date").alias("run_first_dt"),
         (F.col("__pos") - F.col("carried.__pos") + 1).cast("int").alias("run_pos"),
