@@ -542,3 +542,21 @@ SELECT DISTINCT p.m AS month_start, r.passport,
        EXISTS (SELECT 1 FROM rows x WHERE x.passport = r.passport AND x.d > p.next_first) AS relisted
 FROM pairs p JOIN rows r ON r.d = p.last_d
 WHERE r.passport NOT IN (SELECT passport FROM rows y WHERE y.d = p.next_first)"""
+
+PROBING_CHAINS_SQL = _with(LINES_CTE, HOLDERS_CTE, PROBING_CTE) + """,
+hit AS (SELECT * FROM probes WHERE card_num IN (SELECT card_num FROM holders)),
+members AS (
+  SELECT h.trans_id AS success_id, h.card_num, h.trans_date AS success_dt, h.amt AS success_amt,
+         r.trans_id, r.trans_date, r.amt
+  FROM hit h JOIN runs r ON r.card_num = h.card_num AND r.run_id = h.run_id
+  WHERE (r.trans_date, r.trans_id) < (h.trans_date, h.trans_id)
+)
+SELECT success_id, card_num, count(*)::INT AS run_rejects,
+       count(*) FILTER (WHERE trans_date >= success_dt - INTERVAL 20 MINUTE)::INT AS window_rejects,
+       min(trans_date) FILTER (WHERE trans_date >= success_dt - INTERVAL 20 MINUTE) AS first_reject_dt,
+       success_dt,
+       arg_min(amt, (trans_date, trans_id)) FILTER (WHERE trans_date >= success_dt - INTERVAL 20 MINUTE) AS first_amt,
+       success_amt,
+       date_diff('second', min(trans_date) FILTER (WHERE trans_date >= success_dt - INTERVAL 20 MINUTE), success_dt)
+         AS span_seconds
+FROM members GROUP BY success_id, card_num, success_dt, success_amt"""
