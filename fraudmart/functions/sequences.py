@@ -76,7 +76,6 @@ def ordered_scan(
     position: str | None = None,
     dense_rank_of: str | None = None,
     dense_rank: str | None = None,
-    _single: bool = False,
 ) -> DataFrame:
     """Add ordered-scan columns to `df`, per `keys` in `order`.
 
@@ -97,22 +96,24 @@ def ordered_scan(
     Rows of keys windowed whole need one shuffle; only rows of split keys also
     meet the per-bucket summary.
     """
-    keys, order = list(keys), list(order)
-    out_cols = list(df.columns)
+    opts = dict(lag_cols=lag_cols, lags=lags, mark=mark, carry_cols=carry_cols, position=position,
+                dense_rank_of=dense_rank_of, dense_rank=dense_rank)
     if hot is None:
-        b = df.withColumn(_SPLIT, F.lit(True))
-    else:
-        flags = F.broadcast(hot.withColumn(_SPLIT, F.lit(True)))
-        b = df.join(flags, list(hot.columns), "left").select(
-            *out_cols, F.coalesce(F.col(_SPLIT), F.lit(False)).alias(_SPLIT))
-    if hot is not None:
-        opts = dict(lag_cols=lag_cols, lags=lags, mark=mark, carry_cols=carry_cols, position=position,
-                    dense_rank_of=dense_rank_of, dense_rank=dense_rank)
-        whole = ordered_scan(b.where(~F.col(_SPLIT)).drop(_SPLIT), keys, order, F.lit(0).cast("long"), **opts,
-                             _single=True)
-        split = ordered_scan(b.where(F.col(_SPLIT)).drop(_SPLIT), keys, order, bucket, **opts)
-        return whole.unionByName(split)
-    b = b.withColumn(_B, F.when(F.col(_SPLIT), bucket).otherwise(F.lit(0).cast("long")))
+        return _scan(df, list(keys), list(order), bucket, whole_keys=False, **opts)
+    flags = F.broadcast(hot.withColumn(_SPLIT, F.lit(True)))
+    marked = df.join(flags, list(hot.columns), "left").select(*df.columns, _SPLIT)
+    whole = marked.where(F.col(_SPLIT).isNull()).drop(_SPLIT)
+    split = marked.where(F.col(_SPLIT).isNotNull()).drop(_SPLIT)
+    return _scan(whole, list(keys), list(order), bucket, whole_keys=True, **opts).unionByName(
+        _scan(split, list(keys), list(order), bucket, whole_keys=False, **opts))
+
+
+def _scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column, *, whole_keys: bool,
+          lag_cols: Sequence[str], lags: int, mark: Column | None, carry_cols: Sequence[str],
+          position: str | None, dense_rank_of: str | None, dense_rank: str | None) -> DataFrame:
+    """The scan itself; with `whole_keys` every key is one bucket and no summary is built."""
+    out_cols = list(df.columns)
+    b = df.withColumn(_B, F.lit(0).cast("long") if whole_keys else bucket)
     w = Window.partitionBy(*keys, _B).orderBy(*[F.col(c) for c in order])
     w_all = Window.partitionBy(*keys, _B)
     b = b.withColumn(_RN, F.row_number().over(w))
@@ -148,7 +149,7 @@ def ordered_scan(
             Window.partitionBy(*keys, _B).orderBy(F.col(dense_rank_of))))
         summary_aggs.append(F.countDistinct(F.col(dense_rank_of)).alias("distinct_n"))
 
-    if _single:
+    if whole_keys:
         # A key windowed whole needs nothing from other buckets.
         local_cols = [F.col(f"__scan_lag{jdx}").alias(f"prev_{jdx}") for jdx in range(1, lags + 1)]
         if mark is not None:
