@@ -122,7 +122,8 @@ def _scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column, *, w
     summary_aggs = [F.count(F.lit(1)).alias("n")]
     if lags:
         lag_struct = F.struct(*[F.col(c) for c in lag_cols])
-        b = b.withColumn("__scan_n", F.count(F.lit(1)).over(w_all))
+        if not whole_keys:
+            b = b.withColumn("__scan_n", F.count(F.lit(1)).over(w_all))
         for j in range(1, lags + 1):
             b = b.withColumn(f"__scan_lag{j}", F.lag(lag_struct, j).over(w))
         tail_item = F.struct(order_struct.alias("o"), lag_struct.alias("p"))
@@ -160,8 +161,7 @@ def _scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column, *, w
             local_cols.append(F.col("__scan_local_dense").cast("int").alias(dense_rank))
         return b.select(*[F.col(c) for c in out_cols], *local_cols)
 
-    split = b
-    summary = split.groupBy(*keys, _B).agg(*summary_aggs)
+    summary = b.groupBy(*keys, _B).agg(*summary_aggs)
     ws = Window.partitionBy(*keys).orderBy(_B)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     summary_cols = [*keys, _B, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")]
@@ -176,7 +176,7 @@ def _scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column, *, w
     summary = summary.select(*summary_cols)
     summary = summary.select(*keys, _B, F.struct(*[c for c in summary.columns if c not in keys and c != _B]).alias(_SUM))
 
-    j = split.join(summary, on=[*keys, _B], how="inner")
+    j = b.join(summary, on=[*keys, _B], how="inner")
     s = F.col(_SUM)
     new_cols = []
     if lags:
