@@ -23,8 +23,8 @@ from fraudmart.session import ship_by_value
 CONTENT_FEATURES = 384
 SHAPE_FEATURES = 8
 PAGE_FEATURES = 72
-LABELLED_ROWS = 12_000
-UNLABELLED_ROWS = 8_000
+LABELLED_ROWS = 8_000
+UNLABELLED_ROWS = 4_000
 
 
 def content_features(text: bytes | None) -> np.ndarray:

@@ -29,7 +29,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near-duplicates it belongs to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return simhash_dedup.near_groups(docs).select("doc_id", "fingerprint", "component_id")
+    return simhash_dedup.near_groups(docs)
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the 100-byte strings that occur earlier in the corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return repeated_bytes.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    return repeated_bytes.remove_repeats(docs).withColumn("kept_sha256", F.sha2("kept_bytes", 256)).drop("kept_bytes")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

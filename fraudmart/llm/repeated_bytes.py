@@ -16,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from fraudmart.llm.tables import stored, with_columns
+from fraudmart.llm.tables import in_corpus_order
 from fraudmart.llm.text import mixed, rolling_hashes
 from fraudmart.session import ship_by_value
 
 WIDTH = 100
-TRIGGER_BYTES = 32
+TRIGGER_BYTES = 20
 BLOCK = 1 << 18
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -62,26 +62,16 @@ def phrase_keys(part: np.ndarray, first: np.ndarray, end: np.ndarray, width: int
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WIDTH,
                    trigger: int = TRIGGER_BYTES) -> DataFrame:
-    """Every document with kept_bytes and n_bytes, n_removed, n_spans: what is left once repeats are gone.
+    """For every document its id, kept_bytes and n_bytes, n_removed, n_spans: what is left once repeats are gone.
 
     A byte is removed if a string of `width` bytes that also starts earlier covers it; earlier means in a
     document with a smaller id, or further ahead in the same one. Strings are judged on the input and never
     cross documents. Null text counts as empty. Null ids come first; rows that repeat an id follow each other.
+    Other columns play no part.
     """
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[f"`{id_column}`"].alias("id"),
-                       F.coalesce(docs[f"`{text_column}`"].cast("string"), F.lit("")).cast("binary").alias("text"))
-    base = stored(rows.repartitionByRange("id").sortWithinPartitions("id").withColumn("number", F.monotonically_increasing_id()), "corpus")
-    # Places in the corpus are one number, document first: counted from 0 without gaps, so that it stays small.
-    sizes = {r[0]: (r[1], r[2]) for r in base.groupBy(F.shiftright("number", 33)).agg(F.count("*"), F.max(F.octet_length("text"))).collect()}
-    before, total = [], 0
-    for part in range(max(sizes, default=-1) + 1):
-        before.append(total)
-        total += sizes.get(part, (0, 0))[0]
-    bits = max((s[1] for s in sizes.values()), default=1).bit_length()
-    if total.bit_length() + bits > 63:
-        raise ValueError("documents are too many and too long for one corpus order")
-    order = F.get(F.array(*map(F.lit, before or [0])), F.shiftright("number", 33).cast("int")) + F.col("number").bitwiseAND((1 << 33) - 1)
-    base = base.withColumn("doc", order.cast("long")).drop("number")
+    base, bits = in_corpus_order(docs.select(docs[f"`{id_column}`"].cast("long").alias("id"),
+                                             F.coalesce(docs[f"`{text_column}`"].cast("string"), F.lit("")).cast("binary").alias("text")))
+    texts = base.select("doc", "text")
 
     def emit(rows: DataFrame, make: Callable[..., list[np.ndarray]], names: list[str]) -> DataFrame:
         """Rows that `make` finds in each text, with their places in the corpus."""
@@ -106,9 +96,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return places.groupBy(F.shiftright("place", bits).alias("doc")).agg(
             F.collect_list(F.col("place").bitwiseAND((1 << bits) - 1).cast("int")).alias(name))
 
-    grams = emit(base.select("doc", "text"), lambda base_place, at, part, key, place, first, end: [key, place + base_place], ["key", "place"])
+    grams = emit(texts, lambda base_place, at, part, key, place, first, end: [key, place + base_place], ["key", "place"])
     single = once(grams.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("place")).where("n = 1"), "single")
-    marked = stored(base.select("doc", "text").join(single, "doc", "left"), "marked")
+    marked = texts.join(single, "doc", "left")
 
     def phrases(base_place, at, part, key, place, first, end, single):
         open_ = ~np.isin(place + at, single)
@@ -118,7 +108,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     dictionary = once(emit(marked.select("doc", "text", "single"), phrases, ["key", "key2", "place"])
                       .groupBy("key", "key2").agg(F.min("place").alias("place")), "dictionary")
-    marked = stored(marked.join(dictionary, "doc", "left"), "marked")
+    marked = marked.join(dictionary, "doc", "left")
 
     def suffixes(base_place, at, part, key, place, first, end, dictionary):
         mine = np.isin(first + at, dictionary)
@@ -152,9 +142,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     left = (marked.join(new, "doc", "left").select("doc", "text", "single", "dictionary", "new")
             .mapInArrow(cut, "doc long, kept binary, n_bytes long, n_removed long, n_spans long"))
-    out = base.select("doc", "row").join(left.select("doc", F.struct("kept", "n_bytes", "n_removed", "n_spans").alias("__cut")), "doc")
-    return with_columns(out.select("row.*", "__cut"), kept_bytes=F.col("__cut.kept"), n_bytes=F.col("__cut.n_bytes"),
-                        n_removed=F.col("__cut.n_removed"), n_spans=F.col("__cut.n_spans")).drop("__cut")
+    return base.select("doc", "id").join(left, "doc").select(F.col("id").alias(id_column), F.col("kept").alias("kept_bytes"), "n_bytes", "n_removed", "n_spans")
 
 
 def places(value: pa.Scalar) -> np.ndarray:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from fraudmart.llm.graph import connected_components
-from fraudmart.llm.tables import stored, with_columns
+from fraudmart.llm.tables import stored
 from fraudmart.llm.text import word_slices
 from fraudmart.session import ship_by_value
 
@@ -45,19 +45,18 @@ def fingerprint(text: bytes | None, shingle_words: int = 4) -> int:
 
 def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 4,
                 max_bits: int = 4, tile_rows: int = 16384) -> DataFrame:
-    """Every document with its fingerprint and the component of documents that links of at most `max_bits` reach.
+    """For every document its id, fingerprint and component_id: the smallest id that links of at most `max_bits` reach.
 
-    component_id is the smallest id in the component. Words are split at ASCII white space after lower-casing
-    A-Z. Null, empty and blank texts have fingerprint zero and are linked like any other. Null ids get the
-    component of their text's group. Input columns named fingerprint or component_id are replaced.
+    Words are split at ASCII white space after lower-casing A-Z. Null, empty and blank texts have fingerprint
+    zero and are linked like any other. Rows without an id get the component of their text's group. Other
+    columns play no part.
     """
     @F.pandas_udf("long")
     def fingerprints(text: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(None if t is None else bytes(t), shingle_words) for t in text],
                          dtype=np.uint64).astype(np.int64)
 
-    base = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
-                       docs[f"`{id_column}`"].cast("long").alias("id"),
+    base = docs.select(docs[f"`{id_column}`"].cast("long").alias("id"),
                        fingerprints(docs[f"`{text_column}`"].cast("string").cast("binary")).alias("print"))
     base = stored(base, "fingerprints")
     classes = stored(base.groupBy("print").agg(F.min("id").alias("first_id")), "classes")
@@ -67,9 +66,7 @@ def near_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         "print", "first_id", F.coalesce("component", "print").alias("component"))
     named = found.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_print = stored(found.join(named, "component").select("print", "component_id"), "components")
-    out = base.join(by_print, "print").select("row.*", F.col("print").alias("__print"), F.col("component_id").alias("__id"))
-    return with_columns(out, fingerprint=F.lpad(F.lower(F.hex("__print")), 16, "0"),
-                        component_id=F.col("__id")).drop("__print", "__id")
+    return base.join(by_print, "print").select(F.col("id").alias(id_column), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def _links(prints: DataFrame, max_bits: int, tile_rows: int) -> DataFrame:

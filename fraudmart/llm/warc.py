@@ -12,11 +12,12 @@ import hashlib
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fraudmart.llm.tables import lookup, stored
 from fraudmart.session import ship_by_value
 
 LEAST_SHARED_BYTES = 100
@@ -102,11 +103,12 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
                     out, size = [], 0
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
-    told = base.join(first, "digest", "left").select(
+    told = base.join(lookup(stored(first, "shared-payloads")), "digest", "left").select(
         "page", "url", "payload", "digest", F.when(F.col("page") > F.col("first"), F.col("first")).alias("refers_to"))
     # The text writer passes bytes on as they are, and ends each record with the two line breaks it needs.
     (told.mapInArrow(encode, "record binary").select(F.col("record").cast("string"))
-     .write.mode("overwrite").option("lineSep", BREAK.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+     .write.mode("overwrite").option("lineSep", BREAK.decode()).option("compression", "gzip")
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -135,17 +137,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     `complete` is false, and the payload null, where a segment is missing, the total length differs, the
     chunked framing is broken or the payload does not have its digest. A revisit has no payload of its own.
     """
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = lambda text: None if text is None else int(text)
-        for batch in batches:
-            for archive in batch.column(0):
-                rows = []
-                for f, block in parse_records(archive.as_py()):
-                    if f.get("warc-type") in ("response", "revisit", "continuation"):
-                        rows.append({"origin": f.get("warc-segment-origin-id", f.get("warc-record-id")), "segment": int(f.get("warc-segment-number", 0)),
-                                     "total": number(f.get("warc-segment-total-length")), "type": f["warc-type"], "page": number(f.get("page-id")),
-                                     "refers_to": number(f.get("refers-to-page-id")), "digest": f.get("warc-payload-digest", "").removeprefix("sha256:"), "block": block})
-                yield pa.RecordBatch.from_pylist(rows, SCHEMA)
+    def parse(segmented: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for archive in batch.column(0):
+                    rows = [segment(f, block) for f, block in parse_records(archive.as_py())
+                            if f.get("warc-type") in ("response", "revisit", "continuation") and ("warc-segment-number" in f) == segmented]
+                    yield pa.RecordBatch.from_pylist(rows, SCHEMA)
+        return run
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,10 +166,20 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").load(folder).where("length > 0").select("content")
     lead = F.when(F.col("type") != "continuation", F.struct("type", "page", "refers_to", "digest"))
-    whole = (files.mapInArrow(parse, PARTS).groupBy("origin")
-             .agg(F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"), F.max("total").alias("total"), F.max(lead).alias("lead"))
-             .select("parts", "total", "lead.*"))
-    return whole.mapInArrow(assemble, PAGES)
+    # Only what is segmented has to be shuffled.
+    whole = files.mapInArrow(parse(False), PARTS).select(F.array(F.struct("segment", "block")).alias("parts"), "total", "type", "page", "refers_to", "digest")
+    joined = (files.mapInArrow(parse(True), PARTS).groupBy("origin")
+              .agg(F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"), F.max("total").alias("total"), F.max(lead).alias("lead"))
+              .select("parts", "total", "lead.*"))
+    return whole.unionByName(joined).mapInArrow(assemble, PAGES)
+
+
+def segment(f: dict[str, str], block: bytes) -> dict:
+    """A record as a row of PARTS."""
+    number = lambda name: int(f[name]) if name in f else None
+    return {"origin": f.get("warc-segment-origin-id", f.get("warc-record-id")), "segment": number("warc-segment-number") or 0,
+            "total": number("warc-segment-total-length"), "type": f["warc-type"], "page": number("page-id"),
+            "refers_to": number("refers-to-page-id"), "digest": f.get("warc-payload-digest", "").removeprefix("sha256:"), "block": block}
 
 
 SCHEMA = pa.schema([("origin", pa.string()), ("segment", pa.int32()), ("total", pa.int64()), ("type", pa.string()), ("page", pa.int64()),
