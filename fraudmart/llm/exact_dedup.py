@@ -16,8 +16,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 from fraudmart.llm.tables import lookup, stored, with_columns
 from fraudmart.session import scratch_dir, ship_by_value
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State lies on disk; all of an executor's stores share a bounded cache.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "4",
+}
 ENTRY = "digest string, group_size long, keep_id long, keep_file string"
 
 
@@ -84,17 +89,16 @@ def _hits(landed: DataFrame, files_per_batch: int) -> DataFrame:
     def save(batch: DataFrame, number: int) -> None:
         batch.where("group_size > 1").write.mode("overwrite").parquet(f"{folder}/hits/batch={number}")
 
-    earlier = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    earlier = {name: spark.conf.get(name, None) for name in STATE_CONF}
+    for name, value in STATE_CONF.items():
+        spark.conf.set(name, value)
     try:
         query = (entries.writeStream.outputMode("update").foreachBatch(save).trigger(availableNow=True)
                  .option("checkpointLocation", f"{folder}/state").start())
         query.awaitTermination()
     finally:
-        if earlier is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, earlier)
+        for name, value in earlier.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     if not query.lastProgress:  # nothing landed
         return spark.createDataFrame([], ENTRY)
     # A digest that was hit in several batches has its latest entry where the group is largest.

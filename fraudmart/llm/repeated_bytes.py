@@ -3,8 +3,8 @@
 Rolling hashes choose triggers in every text: each stretch of `width` bytes has one, and equal stretches have
 it at the same place. The starts that share a trigger, and the bytes they reach, form a phrase. A trigger whose
 surroundings occur once rules out repeats. Of the other phrases, the dictionary keeps each distinct one at its
-first place in corpus order, and a later one repeats it whole. Only within dictionary phrases are the suffixes
-themselves compared, by their first `width` bytes, again keeping the first place in corpus order of each.
+first place in corpus order, and a later one repeats it whole. Suffixes themselves are only compared within
+dictionary phrases that share a trigger: by their first `width` bytes, keeping the first place of each.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from fraudmart.llm.text import mixed, rolling_hashes
 from fraudmart.session import ship_by_value
 
 WIDTH = 100
-TRIGGER_BYTES = 20
-BLOCK = 1 << 18
+TRIGGER_BYTES = 32
+BLOCK = 1 << 15
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -51,13 +51,10 @@ def blocks(text: bytes, width: int, trigger: int) -> Iterator[tuple]:
         yield at, part, *triggers(part, width, trigger)
 
 
-def phrase_keys(part: np.ndarray, first: np.ndarray, end: np.ndarray, width: int) -> list[np.ndarray]:
-    """Two hashes of each phrase: its first and last stretch together hold all of its bytes."""
-    out = []
-    for m in MULTIPLIERS:
-        h = rolling_hashes(part, width, m + 2)
-        out.append(mixed(h[first] * np.uint64(m) + h[end - 1] + (end - first).astype(np.uint64)))
-    return out
+def phrase_keys(part: np.ndarray, first: np.ndarray, end: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each phrase: its first and last stretch together hold all of its bytes."""
+    h = rolling_hashes(part, width, MULTIPLIERS[0] + 2)
+    return mixed(h[first] * np.uint64(MULTIPLIERS[0]) + h[end - 1] + (end - first).astype(np.uint64))
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = WIDTH,
@@ -104,31 +101,32 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         open_ = ~np.isin(place + at, single)
         if not open_.any():
             return [np.zeros(0, np.uint64)] * 3
-        return [*phrase_keys(part, first[open_], end[open_], width), first[open_] + base_place]
+        return [key[open_], phrase_keys(part, first[open_], end[open_], width), first[open_] + base_place]
 
-    dictionary = once(emit(marked.select("doc", "text", "single"), phrases, ["key", "key2", "place"])
-                      .groupBy("key", "key2").agg(F.min("place").alias("place")), "dictionary")
-    marked = marked.join(dictionary, "doc", "left")
+    distinct = emit(marked, phrases, ["key", "phrase", "place"]).groupBy("key", "phrase").agg(F.min("place").alias("place"))
+    dictionary = once(distinct, "dictionary")
+    # The only phrase of its trigger has no suffix in common with another phrase.
+    lone = once(distinct.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("place")).where("n = 1"), "lone")
+    marked = marked.join(dictionary, "doc", "left").join(lone, "doc", "left")
 
-    def suffixes(base_place, at, part, key, place, first, end, dictionary):
-        mine = np.isin(first + at, dictionary)
+    def suffixes(base_place, at, part, key, place, first, end, single, dictionary, lone):
+        mine = np.isin(first + at, dictionary) & ~np.isin(first + at, lone)
         if not mine.any():
             return [np.zeros(0, np.uint64)] * 3
         start = ranges(first[mine], end[mine])
         return [*(rolling_hashes(part, width, m + 4)[start] for m in MULTIPLIERS), start + base_place]
 
-    new = once(emit(marked.where("dictionary is not null").select("doc", "text", "dictionary"), suffixes, ["key", "key2", "place"])
-               .groupBy("key", "key2").agg(F.min("place").alias("place")), "new")
+    new = once(emit(marked, suffixes, ["key", "key2", "place"]).groupBy("key", "key2").agg(F.min("place").alias("place")), "new")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, kept, counts = [], [], []
             for i in range(batch.num_rows):
                 doc, text = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
-                single, dictionary, new = (places(batch.column(k)[i]) for k in (2, 3, 4))
+                single, lone, new = (places(batch.column(k)[i]) for k in (2, 3, 4))
                 edge = np.zeros(len(text) + 1, np.int32)
                 for at, part, key, place, first, end in blocks(text, width, trigger):
-                    open_ = ~np.isin(place + at, single)
+                    open_ = ~np.isin(place + at, single) & ~np.isin(first + at, lone)
                     start = ranges(first[open_], end[open_]) + at
                     again = start[~np.isin(start, new)]
                     np.add.at(edge, again, 1)
@@ -140,7 +138,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*counts))],
                                              ["doc", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    left = (marked.join(new, "doc", "left").select("doc", "text", "single", "dictionary", "new")
+    left = (marked.join(new, "doc", "left").select("doc", "text", "single", "lone", "new")
             .mapInArrow(cut, "doc long, kept binary, n_bytes long, n_removed long, n_spans long"))
     return base.select("doc", "id").join(left, "doc").select(F.col("id").alias(id_column), F.col("kept").alias("kept_bytes"), "n_bytes", "n_removed", "n_spans")
 
