@@ -13,6 +13,7 @@ import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -21,7 +22,7 @@ from fraudmart.llm.text import mixed, rolling_hashes
 from fraudmart.session import ship_by_value
 
 WIDTH = 100
-TRIGGER_BYTES = 32
+TRIGGER_BYTES = 52
 BLOCK = 1 << 15
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -68,7 +69,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     base, bits = in_corpus_order(docs.select(docs[f"`{id_column}`"].cast("long").alias("id"),
                                              F.coalesce(docs[f"`{text_column}`"].cast("string"), F.lit("")).cast("binary").alias("text")))
-    texts = base.select("doc", "text")
+    @F.pandas_udf("binary")
+    def squeezed(text: pd.Series) -> pd.Series:
+        return text.map(lambda t: pa.compress(bytes(t), "zstd", asbytes=True))
+
+    # Texts are shuffled once, compressed, and serve every later step.
+    texts = base.select("doc", F.octet_length("text").alias("size"), squeezed("text").alias("text"))
 
     def emit(rows: DataFrame, make: Callable[..., list[np.ndarray]], names: list[str]) -> DataFrame:
         """Rows that `make` finds in each text, with their places in the corpus."""
@@ -76,9 +82,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             for batch in batches:
                 out, size = [], 0
                 for i in range(batch.num_rows):
-                    doc, text, *marks = (c[i] for c in batch.columns)
+                    doc, size_, text, *marks = (c[i] for c in batch.columns)
                     marks = [places(m) for m in marks]
-                    for at, part, *found in blocks(text.as_py(), width, trigger):
+                    for at, part, *found in blocks(plain(text.as_py(), size_.as_py()), width, trigger):
                         out.append(make((doc.as_py() << bits) + at, at, part, *found, *marks))
                         size += len(out[-1][0])
                     if size > 200_000:
@@ -93,7 +99,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return places.groupBy(F.shiftright("place", bits).alias("doc")).agg(
             F.collect_list(F.col("place").bitwiseAND((1 << bits) - 1).cast("int")).alias(name))
 
-    grams = emit(texts, lambda base_place, at, part, key, place, first, end: [key, place + base_place], ["key", "place"])
+    grams = emit(base.select("doc", F.lit(None).cast("long"), "text"), lambda base_place, at, part, key, place, first, end: [key, place + base_place], ["key", "place"])
     single = once(grams.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("place")).where("n = 1"), "single")
     marked = texts.join(single, "doc", "left")
 
@@ -114,7 +120,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         if not mine.any():
             return [np.zeros(0, np.uint64)] * 3
         start = ranges(first[mine], end[mine])
-        return [*(rolling_hashes(part, width, m + 4)[start] for m in MULTIPLIERS), start + base_place]
+        # 96 bits tell suffixes apart.
+        one, other = (rolling_hashes(part, width, m + 4)[start] for m in MULTIPLIERS)
+        return [one, other >> np.uint64(32), start + base_place]
 
     new = once(emit(marked, suffixes, ["key", "key2", "place"]).groupBy("key", "key2").agg(F.min("place").alias("place")), "new")
 
@@ -122,8 +130,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for batch in batches:
             docs, kept, counts = [], [], []
             for i in range(batch.num_rows):
-                doc, text = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
-                single, lone, new = (places(batch.column(k)[i]) for k in (2, 3, 4))
+                doc, text = batch.column(0)[i].as_py(), plain(batch.column(2)[i].as_py(), batch.column(1)[i].as_py())
+                single, lone, new = (places(batch.column(k)[i]) for k in (3, 4, 5))
                 edge = np.zeros(len(text) + 1, np.int32)
                 for at, part, key, place, first, end in blocks(text, width, trigger):
                     open_ = ~np.isin(place + at, single) & ~np.isin(first + at, lone)
@@ -138,11 +146,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*counts))],
                                              ["doc", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    left = (marked.join(new, "doc", "left").select("doc", "text", "single", "lone", "new")
+    left = (marked.join(new, "doc", "left").select("doc", "size", "text", "single", "lone", "new")
             .mapInArrow(cut, "doc long, kept binary, n_bytes long, n_removed long, n_spans long"))
     return base.select("doc", "id").join(left, "doc").select(F.col("id").alias(id_column), F.col("kept").alias("kept_bytes"), "n_bytes", "n_removed", "n_spans")
 
 
+def plain(text: bytes, size: int | None) -> bytes:
+    """A text that may be compressed; its size is given if it is."""
+    return text if size is None else pa.decompress(text, size, "zstd", asbytes=True)
+
+
 def places(value: pa.Scalar) -> np.ndarray:
     return np.asarray(value.values) if value.is_valid else np.zeros(0, np.int64)
 
