@@ -32,7 +32,7 @@ REMEMBERED_WORDS = 500_000
 def token_ids(texts: Iterator[bytes | None], tokenizer_file: str, end_token: int = END_TOKEN) -> Iterator[np.ndarray]:
     """The ids of each text, and the end token, for a tokenizer that drops white space.
 
-    Such a tokenizer treats every word on its own, so words met before need no second look.
+    Such a tokenizer treats every word on its own and in lower case, so words met before need no second look.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -41,14 +41,16 @@ def token_ids(texts: Iterator[bytes | None], tokenizer_file: str, end_token: int
     known: dict[bytes, list[int]] = {}
     for text in texts:
         parts = []
-        for words in word_slices(text or b""):
+        text = text or b""
+        # The names of special tokens count as written only.
+        for words in word_slices(text if b"<|" in text else text.lower()):
             new = list({w for w in words if w not in known})
             if len(known) + len(new) > REMEMBERED_WORDS:
                 known.clear()
                 new = list(set(words))
             for at in range(0, len(new), 4096):
                 some = new[at:at + 4096]
-                for word, found in zip(some, tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)):
+                for word, found in zip(some, tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
                     known[word] = found.ids
             parts.append(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), "<u4"))
         parts.append(np.array([end_token], "<u4"))
