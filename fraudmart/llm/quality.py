@@ -91,7 +91,7 @@ def newton(x: np.ndarray, y: np.ndarray, penalty: float, start: np.ndarray | Non
     now = loss(w)
     for _ in range(15):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
+        step = np.linalg.solve((x * (p * (1 - p) + 1e-6).astype(x.dtype)[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
         while (new := loss(w + step)) > now and np.abs(step).max() > 1e-6:
             step /= 2
         w += step
@@ -124,7 +124,7 @@ def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: i
     taught = [np.where(np.isin(np.arange(len(labels)), learn), labels, np.nan) for _ in views]
     free = np.isnan(labels)
     models = [Linear(v.mean(0), v.std(0) + 1e-3, np.zeros(v.shape[1] + 1)) for v in views]
-    scaled = [np.column_stack([np.ones(len(v)), (v - m.mean) / m.scale]) for v, m in zip(views, models)]
+    scaled = [np.column_stack([np.ones(len(v)), (v - m.mean) / m.scale]).astype(np.float32) for v, m in zip(views, models)]
     for turn in range(rounds + 1):
         for model, x, t in zip(models, scaled, taught):
             model.weights = newton(x[~np.isnan(t)], t[~np.isnan(t)], 3.0, model.weights)
@@ -165,11 +165,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                           for t, a, b in zip(text, lang, source)])
 
     sample = (all_docs.join(F.broadcast(picked[0].unionByName(picked[1])), "id")  # bounded by the two row counts
-              .select("label", "order", "id", features("text", "lang", "source").alias("x")).toPandas()
-              .sort_values(["order", "id"]).drop_duplicates("id"))
-    x = np.stack(sample["x"].to_numpy()).astype(np.float64) if len(sample) else np.zeros((0, CONTENT_FEATURES + SHAPE_FEATURES + PAGE_FEATURES))
+              .select("label", "order", "id", features("text", "lang", "source").alias("x")).toArrow())
+    ids, order = (sample.column(c).to_numpy() for c in ("id", "order"))
+    first = np.unique(np.column_stack([order, ids]), axis=0, return_index=True)[1]
+    width = CONTENT_FEATURES + SHAPE_FEATURES + PAGE_FEATURES
+    x = np.asarray(sample.column("x").combine_chunks().flatten()).reshape(-1, width)[first]
+    known_labels = sample.column("label").to_numpy()[first].astype(np.float64)
     cut = CONTENT_FEATURES + SHAPE_FEATURES
-    content, page, prior = co_train((x[:, :cut], x[:, cut:]), sample["label"].to_numpy(np.float64))
+    content, page, prior = co_train((x[:, :cut], x[:, cut:]), known_labels)
+    del sample, x
 
     @F.pandas_udf("double")
     def score(text: pd.Series, lang: pd.Series, source: pd.Series) -> pd.Series:
