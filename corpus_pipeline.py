@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fraudmart.llm import exact_dedup, quality, sequence_packing, simhash_dedup, source_mix
 from fraudmart.llm.queries import tokenizer_file
-from fraudmart.llm.tables import read_table, stored
+from fraudmart.llm.tables import lookup, read_table, stored
 
 LEAST_QUALITY = 0.5
 MIX_BLOCK_WORDS = 1024
@@ -28,7 +28,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    return simhash_dedup.near_groups(docs).where("doc_id <=> component_id").select(docs.columns)
+    others = simhash_dedup.near_groups(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(lookup(stored(others, "near-copies")), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
