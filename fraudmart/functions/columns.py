@@ -16,7 +16,7 @@ from fraudmart.schemas import AMOUNT_LIMIT, AMOUNT_TYPE, OPEN_END
 # Feed file names end in _DDMMYYYY.<extension>.
 FILE_DATE_PATTERN = r"_([0-9]{8})\.[^_]*$"
 # An amount is digits, optionally followed by a decimal comma and more digits.
-AMOUNT_PATTERN = r"^[0-9]+(,[0-9]+)?$"
+AMOUNT_PATTERN = r"^[0-9]+(,[0-9]+)?\z"
 
 
 def col_(c: str | Column) -> Column:

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 _B = "__scan_bucket"
 _RN = "__scan_rn"
 _SUM = "__scan_summary"
-_SPLIT = "__scan_split"
 
 
 def hour_bucket(ts: str | Column) -> Column:
@@ -39,36 +38,12 @@ def hour_bucket(ts: str | Column) -> Column:
     return days * F.lit(24) + F.hour(c).cast("long")
 
 
-HOT_ROWS = 20_000  # a key with more rows than this is split into time buckets
-MAX_HOT_KEYS = 10_000  # the hot-key set is broadcast only up to this many keys
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None,
-             max_keys: int | None = None) -> DataFrame | None:
-    """Keys holding more than `threshold` rows, as a small DataFrame, or None when there are too many.
-
-    A partial (map-side) count per key, then at most `max_keys` keys are
-    collected, so the set is safe to broadcast. With more hot keys than that,
-    None tells ``ordered_scan`` to bucket every key.
-    """
-    keys = list(keys)
-    threshold = HOT_ROWS if threshold is None else threshold
-    max_keys = MAX_HOT_KEYS if max_keys is None else max_keys
-    counts = rows.groupBy(*keys).count().where(F.col("count") > threshold).select(*keys)
-    found = counts.limit(max_keys + 1).collect()
-    if len(found) > max_keys:
-        return None
-    schema = rows.select(*keys).schema
-    return rows.sparkSession.createDataFrame([tuple(r) for r in found], schema)
-
-
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     bucket: Column,
     *,
-    hot: DataFrame | None = None,
     lag_cols: Sequence[str] = (),
     lags: int = 0,
     mark: Column | None = None,
@@ -81,9 +56,7 @@ def ordered_scan(
 
     `bucket` must be non-decreasing along `order` within a key (a time bucket of
     the leading order column). `order` must be a total order within a key.
-    With `hot` (a small set of hot keys, columns a subset of `keys`), only the
-    hot keys are split into buckets and every other key is windowed whole;
-    without it, every key is split.
+    Every key is split into buckets, however many rows it has.
 
     * ``lags`` > 0: struct columns ``prev_1`` .. ``prev_<lags>`` holding `lag_cols`
       of the rows 1 .. lags before, null when there are none.
@@ -92,28 +65,9 @@ def ordered_scan(
     * ``position``: name of a 1-based row number within the key.
     * ``dense_rank_of``/``dense_rank``: dense rank of that column within the key; it
       must be constant within a bucket's equal values (true for the time column).
-
-    Rows of keys windowed whole need one shuffle; only rows of split keys also
-    meet the per-bucket summary.
     """
-    opts = dict(lag_cols=lag_cols, lags=lags, mark=mark, carry_cols=carry_cols, position=position,
-                dense_rank_of=dense_rank_of, dense_rank=dense_rank)
-    if hot is None:
-        return _scan(df, list(keys), list(order), bucket, whole_keys=False, **opts)
-    flags = F.broadcast(hot.withColumn(_SPLIT, F.lit(True)))
-    marked = df.join(flags, list(hot.columns), "left").select(*df.columns, _SPLIT)
-    whole = marked.where(F.col(_SPLIT).isNull()).drop(_SPLIT)
-    split = marked.where(F.col(_SPLIT).isNotNull()).drop(_SPLIT)
-    return _scan(whole, list(keys), list(order), bucket, whole_keys=True, **opts).unionByName(
-        _scan(split, list(keys), list(order), bucket, whole_keys=False, **opts))
-
-
-def _scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column, *, whole_keys: bool,
-          lag_cols: Sequence[str], lags: int, mark: Column | None, carry_cols: Sequence[str],
-          position: str | None, dense_rank_of: str | None, dense_rank: str | None) -> DataFrame:
-    """The scan itself; with `whole_keys` every key is one bucket and no summary is built."""
     out_cols = list(df.columns)
-    b = df.withColumn(_B, F.lit(0).cast("long") if whole_keys else bucket)
+    b = df.withColumn(_B, bucket)
     w = Window.partitionBy(*keys, _B).orderBy(*[F.col(c) for c in order])
     w_all = Window.partitionBy(*keys, _B)
     b = b.withColumn(_RN, F.row_number().over(w))
@@ -122,8 +76,7 @@ def _scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column, *, w
     summary_aggs = [F.count(F.lit(1)).alias("n")]
     if lags:
         lag_struct = F.struct(*[F.col(c) for c in lag_cols])
-        if not whole_keys:
-            b = b.withColumn("__scan_n", F.count(F.lit(1)).over(w_all))
+        b = b.withColumn("__scan_n", F.count(F.lit(1)).over(w_all))
         for j in range(1, lags + 1):
             b = b.withColumn(f"__scan_lag{j}", F.lag(lag_struct, j).over(w))
         tail_item = F.struct(order_struct.alias("o"), lag_struct.alias("p"))
@@ -150,17 +103,6 @@ def _scan(df: DataFrame, keys: list[str], order: list[str], bucket: Column, *, w
             Window.partitionBy(*keys, _B).orderBy(F.col(dense_rank_of))))
         summary_aggs.append(F.countDistinct(F.col(dense_rank_of)).alias("distinct_n"))
 
-    if whole_keys:
-        # A key windowed whole needs nothing from other buckets.
-        local_cols = [F.col(f"__scan_lag{jdx}").alias(f"prev_{jdx}") for jdx in range(1, lags + 1)]
-        if mark is not None:
-            local_cols.append(F.col("__scan_local_carry").alias("carried"))
-        if position:
-            local_cols.append(F.col(_RN).cast("int").alias(position))
-        if dense_rank_of is not None:
-            local_cols.append(F.col("__scan_local_dense").cast("int").alias(dense_rank))
-        return b.select(*[F.col(c) for c in out_cols], *local_cols)
-
     summary = b.groupBy(*keys, _B).agg(*summary_aggs)
     ws = Window.partitionBy(*keys).orderBy(_B)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)

@@ -285,11 +285,11 @@ def history_integrity_check(tables: Sequence[tuple]) -> DataFrame:
 # Monitoring
 
 
-def approx_distinct_cards_per_city_day(located: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct cards per day and city (HyperLogLog++, mergeable partial sketches)."""
+def approx_distinct_cards_per_city_day(located: DataFrame, lg_buckets: int = 14) -> DataFrame:
+    """Approximate distinct cards per day and city (HyperLogLog sketches of 2^`lg_buckets` buckets)."""
     return located.where(F.col("terminal_city").isNotNull()).groupBy(
         F.to_date("trans_date").alias("day"), "terminal_city"
-    ).agg(F.approx_count_distinct("card_num", rsd).alias("cards"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_num", F.lit(lg_buckets))).alias("cards"))
 
 
 def approx_amount_percentiles(staged: DataFrame, accuracy: int = 10000) -> DataFrame:

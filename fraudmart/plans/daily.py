@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudmart.functions.columns import day_start, file_date, open_end, ts_literal
-from fraudmart.functions.sequences import hot_keys
 from fraudmart.operators import enrich, rules, scd2, staging
 from fraudmart.operators.report import to_report
 from fraudmart.plans.warehouse import REPORT_DAY_SCHEMA, Warehouse, report_with_day
@@ -297,10 +296,11 @@ def report_hits_for_days(wh: Warehouse, bank: BankTables, days: list[dt.date]) -
         facts = _empty(spark, FACT_SCHEMA)
     start = ts_literal(midnight(first) - LOOKBACK)
     end = ts_literal(midnight(last) + dt.timedelta(days=1))
-    window = facts.where(
-        (F.col("batch_date") <= F.lit(last)) & (F.col("trans_date") >= start) & (F.col("trans_date") < end)
-    ).withColumnRenamed("batch_date", "business_date")
-    counted = staging.pick_counted(window)
+    known = facts.where(F.col("batch_date") <= F.lit(last))
+    in_window = (F.col("trans_date") >= start) & (F.col("trans_date") < end)
+    # The line that counts is chosen among all lines of a transaction, also those dated outside the window.
+    lines = known.join(known.where(in_window).select("trans_id").distinct(), "trans_id", "left_semi")
+    counted = staging.pick_counted(lines.select(facts.columns).withColumnRenamed("batch_date", "business_date")).where(in_window)
     term, _ = wh.read_version(HISTORY["terminals"], at_or_before=last, schema=TERMINAL_HISTORY_SCHEMA)
     term = term if term is not None else _empty(spark, TERMINAL_HISTORY_SCHEMA)
     bl, _ = wh.read_version(HISTORY["passport_blacklist"], at_or_before=last, schema=BLACKLIST_HISTORY_SCHEMA)
@@ -309,13 +309,12 @@ def report_hits_for_days(wh: Warehouse, bank: BankTables, days: list[dt.date]) -
     on_days = counted.where(F.to_date("trans_date").isin(days))
     enriched = enrich.enrich_transactions(on_days, holders)
     blocked = enrich.with_blocked_from(enriched, enrich.blacklist_blocks_from_history(bl))
-    hot = hot_keys(window.select("card_num"), ["card_num"])
-    with_prev = rules.previous_city(enrich.terminal_lookup(counted, term), hot)
+    with_prev = rules.previous_city(enrich.terminal_lookup(counted, term))
     hits = (
         rules.passport_fraud(blocked)
         .unionByName(rules.invalid_contract(enriched))
         .unionByName(rules.city_hop(with_prev, holders))
-        .unionByName(rules.amount_probing(counted, holders, hot=hot))
+        .unionByName(rules.amount_probing(counted, holders))
     )
     return hits.where(F.to_date("event_dt").isin(days))
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import ts_literal
-from fraudmart.functions.sequences import hot_keys
 from fraudmart.operators import enrich, rules, scd2, staging
 from fraudmart.operators.report import to_report
 from fraudmart.schemas import BLACKLIST_FIELDS, TERMINAL_FIELDS
@@ -32,12 +31,6 @@ class FraudInputs:
     def read(cls, spark: SparkSession, folder: str) -> FraudInputs:
         return cls(FeedTables.read(spark, folder))
 
-    @cached_property
-    def hot_cards(self) -> DataFrame | None:
-        """Cards busy enough to split by hour in the ordered scans (counted on the raw lines)."""
-        return hot_keys(self.feeds.transactions.select("card_num").where(F.col("card_num").isNotNull()),
-                        ["card_num"])
-
     @cached_property
     def staged(self) -> DataFrame:
         return staging.staged_transactions(self.feeds.transactions)
@@ -92,7 +85,7 @@ class FraudInputs:
 
     @cached_property
     def with_previous(self) -> DataFrame:
-        return rules.previous_city(self.located, self.hot_cards)
+        return rules.previous_city(self.located)
 
     # The four report rules, with trans_id and card_num kept.
 
@@ -106,7 +99,7 @@ class FraudInputs:
         return rules.city_hop(self.with_previous, self.holders)
 
     def amount_probing(self) -> DataFrame:
-        return rules.amount_probing(self.staged, self.holders, hot=self.hot_cards)
+        return rules.amount_probing(self.staged, self.holders)
 
     def rule_hits(self) -> DataFrame:
         """Union of the four report rules; a transaction appears once per rule it breaks."""
@@ -136,11 +129,11 @@ class FraudInputs:
         on_days = window.where(F.to_date("trans_date").isin(days))
         enriched = enrich.enrich_transactions(on_days, self.holders)
         blocked = enrich.with_blocked_from(enriched, self.blocks)
-        with_prev = rules.previous_city(enrich.terminal_lookup(window, self.terminal_history), self.hot_cards)
+        with_prev = rules.previous_city(enrich.terminal_lookup(window, self.terminal_history))
         hits = (
             rules.passport_fraud(blocked)
             .unionByName(rules.invalid_contract(enriched))
             .unionByName(rules.city_hop(with_prev, self.holders))
-            .unionByName(rules.amount_probing(window, self.holders, hot=self.hot_cards))
+            .unionByName(rules.amount_probing(window, self.holders))
         )
         return hits.where(F.to_date("event_dt").isin(days))

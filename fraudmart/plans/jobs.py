@@ -137,13 +137,13 @@ def previous_city(spark: SparkSession, folder: str) -> DataFrame:
 def hop_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Changes of city per card, numbered by dense rank of their time."""
     inp = _inputs(spark, folder)
-    return rules.hop_sequence(inp.with_previous, inp.hot_cards)
+    return rules.hop_sequence(inp.with_previous)
 
 
 def hop_join_back(spark: SparkSession, folder: str) -> DataFrame:
     """City changes with their card holder, matched on the transaction itself."""
     inp = _inputs(spark, folder)
-    return rules.hop_join_back(rules.hop_sequence(inp.with_previous, inp.hot_cards), inp.enriched)
+    return rules.hop_join_back(rules.hop_sequence(inp.with_previous), inp.enriched)
 
 
 def city_hop(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,25 +171,25 @@ def amount_probing(spark: SparkSession, folder: str) -> DataFrame:
 def amount_probing_long_span(spark: SparkSession, folder: str) -> DataFrame:
     """Rule 4 variant: a success after two or more falling rejects spanning twenty minutes or more, within one day."""
     inp = _inputs(spark, folder)
-    return rules.amount_probing_long_span(inp.staged, inp.holders, hot=inp.hot_cards)
+    return rules.amount_probing_long_span(inp.staged, inp.holders)
 
 
 def declining_reject_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each card's runs of falling rejects (two rows or more), with first id, position and length."""
     inp = _inputs(spark, folder)
-    return rules.declining_reject_runs(inp.enriched, inp.hot_cards)
+    return rules.declining_reject_runs(inp.enriched)
 
 
 def card_timeline(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
     """One day's enriched operations numbered per card in time order."""
     inp = _inputs(spark, folder)
-    return rules.card_timeline(inp.enriched, day, inp.hot_cards)
+    return rules.card_timeline(inp.enriched, day)
 
 
 def probing_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Each amount-probing hit with its run, the rejects in its window and their span."""
     inp = _inputs(spark, folder)
-    return rules.probing_chains(inp.staged, inp.holders, hot=inp.hot_cards)
+    return rules.probing_chains(inp.staged, inp.holders)
 
 
 # Report
@@ -249,6 +249,11 @@ def _terminal_snapshot_on(inp: FraudInputs, day: dt.date) -> DataFrame:
     return inp.terminal_snapshot.where(F.col("snapshot_date") == F.lit(day)).select(*TERMINAL_FIELDS)
 
 
+def _has_terminal_file(inp: FraudInputs, day: dt.date) -> bool:
+    """A day without a terminals file retires nothing."""
+    return not inp.terminal_dates.where(F.col("snapshot_date") == F.lit(day)).isEmpty()
+
+
 def scd2_as_of(spark: SparkSession, folder: str, ts: dt.datetime = dt.datetime(2024, 3, 15, 12)) -> DataFrame:
     """Terminals in force at an instant, tombstones hidden."""
     return scd2.as_of(_inputs(spark, folder).terminal_history, ts, TERMINAL_FIELDS)
@@ -276,7 +281,8 @@ def scd2_changed_rows(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_D
 def scd2_deleted_keys(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
     """Terminals with a current version missing from a day's snapshot."""
     inp = _inputs(spark, folder)
-    return scd2.deleted_keys(_terminal_history_before(inp, day), _terminal_snapshot_on(inp, day), TERMINAL_KEY)
+    found = scd2.deleted_keys(_terminal_history_before(inp, day), _terminal_snapshot_on(inp, day), TERMINAL_KEY)
+    return found if _has_terminal_file(inp, day) else found.limit(0)
 
 
 def scd2_insert_new(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
@@ -296,8 +302,9 @@ def scd2_apply_changes(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_
 def scd2_apply_deletes(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
     """Closed former versions and open tombstones of the terminals a day's load retires."""
     inp = _inputs(spark, folder)
-    return scd2.apply_deletes(_terminal_history_before(inp, day), _terminal_snapshot_on(inp, day), TERMINAL_KEY,
-                              TERMINAL_FIELDS, dt.datetime(day.year, day.month, day.day))
+    found = scd2.apply_deletes(_terminal_history_before(inp, day), _terminal_snapshot_on(inp, day), TERMINAL_KEY,
+                               TERMINAL_FIELDS, dt.datetime(day.year, day.month, day.day))
+    return found if _has_terminal_file(inp, day) else found.limit(0)
 
 
 def terminal_change_log(spark: SparkSession, folder: str) -> DataFrame:

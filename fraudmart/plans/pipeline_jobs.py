@@ -47,8 +47,10 @@ def terminal_history_daily_merge(spark: SparkSession, folder: str, day: dt.date
     before = daily.feeds_until(feeds, day - dt.timedelta(days=1))
     wh.write_version(FraudInputs(before).terminal_history, daily.HISTORY["terminals"], day - dt.timedelta(days=1))
     from fraudmart.operators import staging
-    snapshot = staging.terminal_snapshot(feeds.terminals).where(F.col("snapshot_date") == F.lit(day))
-    daily.merge_into_history(wh, "terminals", snapshot, day)
+    # A day without a file changes nothing.
+    if not staging.load_dates(feeds.terminals, "snapshot_file").where(F.col("snapshot_date") == F.lit(day)).isEmpty():
+        snapshot = staging.terminal_snapshot(feeds.terminals).where(F.col("snapshot_date") == F.lit(day))
+        daily.merge_into_history(wh, "terminals", snapshot, day)
     out, _ = wh.read_version(daily.HISTORY["terminals"], at_or_before=day)
     return out
 
@@ -126,13 +128,14 @@ def watermark_maintenance(spark: SparkSession, folder: str, schema_name: str = d
 
     wh = _warehouse(spark, root, "watermarks")
     feeds = FeedTables.read(spark, folder)
-    per_load = watermark_history(feeds)
-    last_day = per_load.agg(F.max("load_date")).collect()[0][0]
-    latest = per_load.groupBy("table_name").agg(F.max("max_update_dt").alias("max_update_dt"))
-    prior = spark.createDataFrame([], daily.WATERMARK_SCHEMA)
-    wm = daily.advance_watermarks(daily.register_targets(prior, schema_name), latest)
-    wh.write_version(wm, daily.WATERMARKS, last_day)
-    out, _ = wh.read_version(daily.WATERMARKS, at_or_before=last_day)
+    loads: dict[dt.date, list] = {}  # a row per target and calendar day
+    for row in watermark_history(feeds).where("load_date is not null").collect():
+        loads.setdefault(row["load_date"], []).append((row["table_name"], row["max_update_dt"]))
+    out = daily.register_targets(spark.createDataFrame([], daily.WATERMARK_SCHEMA), schema_name)
+    for day in sorted(loads):
+        staged = spark.createDataFrame(loads[day], "table_name string, max_update_dt timestamp_ntz")
+        wh.write_version(daily.advance_watermarks(out, staged).coalesce(1), daily.WATERMARKS, day)
+        out, _ = wh.read_version(daily.WATERMARKS, at_or_before=day)
     return out
 
 

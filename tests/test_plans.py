@@ -29,8 +29,12 @@ def test_daily_report_prunes_the_fact_scan(spark):
     assert scans
     for block in scans:
         assert "PartitionFilters: [isnotnull(batch_date" in block and "<= 2024-03-15" in block
-        assert "GreaterThanOrEqual(trans_date,2024-03-14T23:00)" in block
+    # Ids come from the window alone; all lines of those transactions then decide which one counts.
+    finders = [b for b in scans if "GreaterThanOrEqual(trans_date,2024-03-14T23:00)" in b]
+    assert finders
+    for block in finders:
         assert "LessThan(trans_date,2024-03-16T00:00)" in block
+        assert "oper_type" not in block
 
 
 def test_report_plan_stays_in_the_jvm(spark):

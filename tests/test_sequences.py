@@ -42,19 +42,3 @@ def test_scan_matches_plain_windows(spark, seed, minutes):
     )
     want = {r["id"]: (r["a"], r["b"], r["c"], r["d"], r["e"], r["f"]) for r in want.collect()}
     assert got == want
-
-
-@pytest.mark.parametrize("seed", [5, 6])
-def test_hot_split_matches_all_bucketed(spark, seed):
-    from fraudmart.functions.sequences import hot_keys
-
-    df = spark.createDataFrame(_rows(seed), "k string, t timestamp_ntz, id string, v int, m boolean")
-    bucket = F.floor(F.unix_micros(F.col("t").cast("timestamp")) / F.lit(5 * 60_000_000)).cast("long")
-    hot = hot_keys(df.select("k"), ["k"], threshold=50)
-    assert [r["k"] for r in hot.collect()] == ["hot"]
-    opts = dict(lag_cols=["id", "v"], lags=3, mark=F.col("m"), carry_cols=["id"], position="pos",
-                dense_rank_of="t", dense_rank="dr")
-    split = ordered_scan(df, ["k"], ["t", "id"], bucket, hot=hot, **opts)
-    whole = ordered_scan(df, ["k"], ["t", "id"], bucket, **opts)
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
-    assert hot_keys(df.select("k"), ["k"], threshold=0, max_keys=3) is None
