@@ -11,8 +11,9 @@ import heapq
 import os
 import sys
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,34 +28,43 @@ GROUP_SEQUENCES = 256
 PIECE_TOKENS = 1024
 END_TOKEN = 2
 REMEMBERED_WORDS = 500_000
+SIGNS = b"!\"#$%&()*+,-./:;=?@[]^_`{|}~"
 
 
 def token_ids(texts: Iterator[bytes | None], tokenizer_file: str, end_token: int = END_TOKEN) -> Iterator[np.ndarray]:
     """The ids of each text, and the end token, for a tokenizer that drops white space.
 
     Such a tokenizer treats every word on its own and in lower case, so words met before need no second look.
+    It also parts letters from the signs after them, so those are remembered apart.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    known: dict[bytes, list[int]] = {}
+    known: dict[bytes, bytes] = {}  # ids as little-endian unsigned 32-bit numbers
+
+    def learn(words: set[bytes]) -> None:
+        signed = [(w, core) for w in words if (core := w.rstrip(SIGNS)) != w and core.decode().isalpha()]
+        plain = words.difference(w for w, _ in signed).union(*((core, w[len(core):]) for w, core in signed)).difference(known)
+        for some in batched(plain, 1024):
+            for word, found in zip(some, tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
+                known[word] = array("I", found.ids).tobytes()
+        for word, core in signed:
+            known[word] = known[core] + known[word[len(core):]]
+
     for text in texts:
         parts = []
         text = text or b""
         # The names of special tokens count as written only.
         for words in word_slices(text if b"<|" in text else text.lower()):
-            new = list({w for w in words if w not in known})
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            for at in range(0, len(new), 4096):
-                some = new[at:at + 4096]
-                for word, found in zip(some, tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
-                    known[word] = found.ids
-            parts.append(np.fromiter(chain.from_iterable(map(known.__getitem__, words)), "<u4"))
-        parts.append(np.array([end_token], "<u4"))
-        yield np.concatenate(parts)
+            if new := set(words).difference(known):
+                if len(known) > REMEMBERED_WORDS:
+                    known.clear()
+                    new = set(words)
+                learn(new)
+            parts += map(known.__getitem__, words)
+        parts.append(array("I", [end_token]).tobytes())
+        yield np.frombuffer(b"".join(parts), "<u4")
 
 
 def pack(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text",
