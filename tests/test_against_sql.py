@@ -1,6 +1,7 @@
 """Every job with reference SQL returns the same rows as the SQL, on the small and the odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, duck, rows_of_spark, rows_of_sql
 from conftest import data_dir
@@ -31,11 +32,12 @@ def test_odd_tables(spark, name):
 
 @pytest.mark.parametrize("name", ["previous_city", "city_hop", "amount_probing", "amount_probing_long_span",
                                   "declining_reject_runs", "hop_sequence", "card_timeline"])
-def test_busy_cards_split_by_hour(spark, monkeypatch, name):
-    """With a low threshold the busiest cards take the bucketed path; results must not change."""
-    from fraudmart.functions import sequences
+def test_other_bucket_length(spark, monkeypatch, name):
+    """Card timelines are cut by the hour; cutting them by the day must not change results."""
+    from fraudmart.operators import rules
 
-    monkeypatch.setattr(sequences, "HOT_ROWS", 300)
+    by_hour = rules._card_bucket
+    monkeypatch.setattr(rules, "_card_bucket", lambda: F.floor(by_hour() / 24))
     folder = data_dir("odd")
     got = rows_of_spark(getattr(jobs, name)(spark, folder))
     want = rows_of_sql(duck(folder), getattr(jobs_sql, name.upper() + "_SQL"))
