@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import sys
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from fraudmart.llm.tables import lookup, stored, with_columns
 from fraudmart.session import scratch_dir, ship_by_value
@@ -20,7 +21,7 @@ from fraudmart.session import scratch_dir, ship_by_value
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "64",
     "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "4",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # many small stores would reserve much disk
 }
@@ -44,9 +45,9 @@ def deduplicate(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     def digest_of(text: pd.Series) -> pd.Series:
         return pd.Series([digest(b"" if t is None else bytes(t).lower()) for t in text], dtype=object)
 
-    @F.pandas_udf("binary")
-    def lowered(text: pd.Series) -> pd.Series:
-        return pd.Series([b"" if t is None else bytes(t).lower() for t in text], dtype=object)
+    def lowered(text: str) -> Column:
+        # In the JVM: a second Python step in these tasks would double the workers in memory.
+        return F.translate(F.coalesce(F.col(text).cast("string"), F.lit("")), ascii_uppercase, ascii_lowercase).cast("binary")
 
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs[f"`{id_column}`"].cast("long").alias("id"),
                        docs[f"`{text_column}`"].cast("string").cast("binary").alias("text"), F.input_file_name().alias("file"))
