@@ -13,7 +13,7 @@ import sys
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 4096
 GROUP_SEQUENCES = 256
 PIECE_TOKENS = 1024
 END_TOKEN = 2
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 SIGNS = b"!\"#$%&()*+,-./:;=?@[]^_`{|}~"
 
 
@@ -59,8 +59,10 @@ def token_ids(texts: Iterator[bytes | None], tokenizer_file: str, end_token: int
         for words in word_slices(text if b"<|" in text else text.lower()):
             if new := set(words).difference(known):
                 if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                    new = set(words)
+                    # Frequent words tend to be met early, so the latest half goes.
+                    for word in list(islice(known, REMEMBERED_WORDS // 2, None)):
+                        del known[word]
+                    new = set(words).difference(known)
                 learn(new)
             parts += map(known.__getitem__, words)
         parts.append(array("I", [end_token]).tobytes())
