@@ -11,8 +11,8 @@ feed), then:
 4. computes D's fraud report from the stored facts and histories and replaces
    D's report partition.
 
-Every write replaces exactly one day's folder or version, so rerunning a day,
-also after a run stopped part-way, leaves the same state as one clean run.
+A run's tables are published together when it ends: a run that stops part-way
+changes nothing, and rerunning a day leaves the same state as one clean run.
 Rules 3 and 4 look back across midnight, so the report reads the facts of the
 rule lookback (one hour before D) as well as D itself.
 """
@@ -126,13 +126,6 @@ def fact_rows(lines: DataFrame, file_col: str = "feed_file") -> DataFrame:
     )
 
 
-def _clear_days(wh: Warehouse, table: str, part_col: str, days: list[dt.date], schema: T.StructType) -> None:
-    """Empty the stored days about to be rewritten, so a day whose new result is empty loses its old rows."""
-    for day in days:
-        if wh.day_exists(table, part_col, day):
-            wh.write_day(_empty(wh.spark, schema), table, part_col, day)
-
-
 def stage_transactions(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch] | DayBatch) -> None:
     """Quarantine and facts of the batches' transaction files, one partition per business date."""
     batches = [batches] if isinstance(batches, DayBatch) else batches
@@ -142,11 +135,10 @@ def stage_transactions(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch]
     names = [b.transactions_file for b in with_file]
     days = [b.business_date for b in with_file]
     lines = feeds.transactions.where(F.col("feed_file").isin(names))
-    _clear_days(wh, FACTS, "batch_date", days, FACT_SCHEMA)
-    _clear_days(wh, QUARANTINE, "batch_date", days, QUARANTINE_SCHEMA)
-    wh.write_days(staging.transaction_quarantine(lines).withColumn("batch_date", file_date("feed_file")),
-                  QUARANTINE, "batch_date")
-    wh.write_days(fact_rows(lines), FACTS, "batch_date")
+    with wh.load():
+        wh.write_days(staging.transaction_quarantine(lines).withColumn("batch_date", file_date("feed_file")),
+                      QUARANTINE, "batch_date", days)
+        wh.write_days(fact_rows(lines), FACTS, "batch_date", days)
 
 
 # Step 2: histories.
@@ -327,28 +319,34 @@ def write_report(wh: Warehouse, bank: BankTables, days: list[dt.date] | dt.date)
     """Replace the report days (and their hits with ids) with a fresh computation."""
     days = [days] if isinstance(days, dt.date) else list(days)
     hits = report_hits_for_days(wh, bank, days).withColumn("report_day", F.to_date("report_dt"))
-    _clear_days(wh, HITS, "report_day", days, HIT_SCHEMA)
-    _clear_days(wh, REPORT, "report_day", days, REPORT_DAY_SCHEMA)
-    wh.write_days(hits, HITS, "report_day")
-    stored = wh.read_days(HITS, HIT_SCHEMA).where(F.col("report_day").isin(days))
-    wh.write_days(report_with_day(to_report(stored)), REPORT, "report_day")
+    with wh.load():
+        wh.write_days(hits, HITS, "report_day", days)
+        stored = wh.read_days(HITS, HIT_SCHEMA).where(F.col("report_day").isin(days))
+        wh.write_days(report_with_day(to_report(stored)), REPORT, "report_day", days)
 
 
 def run_days(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch],
-             schema_name: str = DEFAULT_SCHEMA_NAME) -> None:
+             schema_name: str = DEFAULT_SCHEMA_NAME, rebuild: bool = False) -> None:
     """Load and report several consecutive business days as one group.
 
     The result equals running the days one by one: facts per day, history
     loads in date order, watermarks at the group's last day and each day's
-    report from the same rules.
+    report from the same rules. All of it is published at once.
+
+    With `rebuild`, the histories and watermarks go back to before the first day, for a file that
+    came after its day was loaded; the batches must then hold every day loaded since.
     """
     batches = sorted(batches, key=lambda b: b.business_date)
     if not batches:
         return
-    stage_transactions(wh, feeds, batches)
-    merge_histories(wh, feeds, batches)
-    update_watermarks(wh, feeds, batches, schema_name)
-    write_report(wh, feeds.bank, [b.business_date for b in batches])
+    with wh.load():
+        if rebuild:
+            for table in (*HISTORY.values(), WATERMARKS):
+                wh.forget_versions(table, batches[0].business_date)
+        stage_transactions(wh, feeds, batches)
+        merge_histories(wh, feeds, batches)
+        update_watermarks(wh, feeds, batches, schema_name)
+        write_report(wh, feeds.bank, [b.business_date for b in batches])
 
 
 def run_day(wh: Warehouse, feeds: FeedTables, batch: DayBatch, schema_name: str = DEFAULT_SCHEMA_NAME) -> None:
@@ -357,7 +355,7 @@ def run_day(wh: Warehouse, feeds: FeedTables, batch: DayBatch, schema_name: str
 
 
 def read_report(wh: Warehouse, days: list[dt.date] | None = None) -> DataFrame:
-    r = wh.read_days(REPORT)
+    r = wh.read_days(REPORT, REPORT_DAY_SCHEMA)
     if r is None:
         return _empty(wh.spark, REPORT_SCHEMA)
     if days is not None:
@@ -393,15 +391,16 @@ def backfill(wh: Warehouse, feeds: FeedTables, until: dt.date, schema_name: str
     f = feeds_until(feeds, until)
     spark = wh.spark
     lines = f.transactions
-    wh.write_days(fact_rows(lines), FACTS, "batch_date")
-    wh.write_days(staging.transaction_quarantine(lines).withColumn("batch_date", file_date("feed_file")),
-                  QUARANTINE, "batch_date")
     inputs = FraudInputs(f)
-    wh.write_version(inputs.terminal_history, HISTORY["terminals"], until)
-    wh.write_version(inputs.blacklist_history, HISTORY["passport_blacklist"], until)
-    last = watermark_history(f).groupBy("table_name").agg(F.max("max_update_dt").alias("max_update_dt"))
-    prior = _empty(spark, WATERMARK_SCHEMA)
-    wh.write_version(advance_watermarks(register_targets(prior, schema_name), last), WATERMARKS, until)
-    if with_report:
-        wh.write_days(inputs.rule_hits().withColumn("report_day", F.to_date("report_dt")), HITS, "report_day")
-        wh.write_days(report_with_day(to_report(wh.read_days(HITS, HIT_SCHEMA))), REPORT, "report_day")
+    with wh.load():
+        wh.write_days(fact_rows(lines), FACTS, "batch_date")
+        wh.write_days(staging.transaction_quarantine(lines).withColumn("batch_date", file_date("feed_file")),
+                      QUARANTINE, "batch_date")
+        wh.write_version(inputs.terminal_history, HISTORY["terminals"], until)
+        wh.write_version(inputs.blacklist_history, HISTORY["passport_blacklist"], until)
+        last = watermark_history(f).groupBy("table_name").agg(F.max("max_update_dt").alias("max_update_dt"))
+        prior = _empty(spark, WATERMARK_SCHEMA)
+        wh.write_version(advance_watermarks(register_targets(prior, schema_name), last), WATERMARKS, until)
+        if with_report:
+            wh.write_days(inputs.rule_hits().withColumn("report_day", F.to_date("report_dt")), HITS, "report_day")
+            wh.write_days(report_with_day(to_report(wh.read_days(HITS, HIT_SCHEMA))), REPORT, "report_day")

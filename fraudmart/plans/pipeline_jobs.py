@@ -9,6 +9,7 @@ storage every executor reaches.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,7 +167,7 @@ def append_report(spark: SparkSession, folder: str, root: str | None = None) ->
     hits = inputs.rule_hits_on(sorted(set(days))).persist()
     try:
         for d in days:
-            wh.write_day(report_with_day(to_report(rules.on_day(hits, d))), daily.REPORT, "report_day", d)
+            wh.write_days(report_with_day(to_report(rules.on_day(hits, d))), daily.REPORT, "report_day", [d])
     finally:
         hits.unpersist()
     return daily.read_report(wh)
@@ -195,8 +196,10 @@ def rerun_day_idempotent(spark: SparkSession, folder: str, root: str | None = No
     b1, b2 = _batch_for(feeds, d1), _batch_for(feeds, d2)
     daily.run_day(wh, feeds, b1)
     daily.run_day(wh, feeds, b2)
-    # A run of d2 that stops after its first writes: facts and histories, no watermarks or report.
-    daily.stage_transactions(wh, feeds, b2)
-    daily.merge_histories(wh, feeds, b2)
+    # A run of d2 that stops after its first writes publishes none of them.
+    with suppress(InterruptedError), wh.load():
+        daily.stage_transactions(wh, feeds, b2)
+        daily.merge_histories(wh, feeds, b2)
+        raise InterruptedError
     daily.run_day(wh, feeds, b2)
     return daily.read_report(wh, [d1, d2])

@@ -1,26 +1,28 @@
 """Stored tables of the daily load, as Parquet folders under one root.
 
-Layout under the root:
-
-* ``facts/transactions/batch_date=YYYY-MM-DD/``: transaction facts, one folder per
-  business date, replaced as a whole when the day is loaded again;
-* ``quarantine/transactions/batch_date=YYYY-MM-DD/``: invalid lines of that day's file;
-* ``history/<table>/load_date=YYYY-MM-DD/``: one complete history version per load.
-  A load reads the latest complete version dated before it and writes a new one,
-  so history is never rewritten in place and a rerun of a day replaces only that
-  day's version;
-* ``watermarks/load_date=YYYY-MM-DD/``: the watermark table after each load;
-* ``report/report_day=YYYY-MM-DD/``: the fraud report rows of each business day.
-
-A day folder is written by one Spark job with overwrite on that folder only;
-the output committer moves task files into place at job commit, so a failed
-job never leaves half of a day's new rows visible, and rerunning the day makes
-the result whole again. Readers see only folders with data files.
+Every write goes to a new folder, ``<table>/run=<id>/``. Which folder holds which
+day or version is listed in ``published/<number>.json``; readers follow the latest
+list. A load (see ``Warehouse.load``) publishes one new list when all its tables are
+written, so its days appear all at once, and a load that stops changes nothing.
+
+* ``facts/transactions``: transaction facts by ``batch_date``, replaced as a whole
+  when the day is loaded again;
+* ``quarantine/transactions``: invalid lines of that day's file;
+* ``history/<table>``: one complete history version per ``load_date``. A load reads
+  the latest version dated before it and writes a new one;
+* ``watermarks``: the watermark table after each load;
+* ``report``: the fraud report rows by ``report_day``.
+
+Folders that no list names any more are left for the storage's own clean-up.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +30,16 @@ from pyspark.sql import types as T
 
 from fraudmart.schemas import REPORT_SCHEMA
 
+PUBLISHED = "published"
+
 
 class Warehouse:
-    """Paths and read/write helpers of the stored tables under `root`."""
+    """Read and write helpers of the stored tables under `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._loading: dict[str, dict[str, str]] | None = None
 
     # File-system access goes through Hadoop's API, so any storage Spark can use works.
 
@@ -44,62 +49,91 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf), p
 
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return fs.exists(p)
-
     def exists(self, *parts: str) -> bool:
-        """Whether a table folder (path parts under the root) exists."""
-        return self._exists(self.path(*parts))
-
-    def _committed_partitions(self, path: str, name: str) -> list[str]:
-        """Values of `name=value` subfolders that hold a completed write (a _SUCCESS marker)."""
-        if not self._exists(path):
-            return []
-        fs, p = self._fs(path)
-        out = []
-        for st in fs.listStatus(p):
-            child = st.getPath().getName()
-            if st.isDirectory() and child.startswith(f"{name}="):
-                if fs.exists(st.getPath().suffix("/_SUCCESS")):
-                    out.append(child.split("=", 1)[1])
-        return sorted(out)
+        """Whether a folder (path parts under the root) exists."""
+        fs, p = self._fs(self.path(*parts))
+        return fs.exists(p)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def write_day(self, df: DataFrame, table: str, part_col: str, day: dt.date) -> None:
-        """Replace one day's folder of a day-partitioned table with `df` (may be empty)."""
-        out = self.path(table, f"{part_col}={day.isoformat()}")
-        df.drop(part_col).write.mode("overwrite").parquet(out)
-
-    def day_exists(self, table: str, part_col: str, day: dt.date) -> bool:
-        return self._exists(self.path(table, f"{part_col}={day.isoformat()}"))
-
-    def write_days(self, df: DataFrame, table: str, part_col: str) -> None:
-        """Write many days in one job; only the days present in `df` are replaced."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part_col).parquet(self.path(table)))
-
-    def read_days(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """A day-partitioned table, or None when nothing was written yet."""
-        path = self.path(table)
-        if not self._exists(path):
+    def _names(self, *parts: str) -> list[str]:
+        fs, p = self._fs(self.path(*parts))
+        return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+    # What is published: for each table, the folder of every day or version.
+
+    def _published(self) -> tuple[int, dict[str, dict[str, str]]]:
+        number = max((int(n.removesuffix(".json")) for n in self._names(PUBLISHED) if n[0].isdigit()), default=0)
+        if not number:
+            return 0, {}
+        fs, p = self._fs(self.path(PUBLISHED, f"{number}.json"))
+        stream = fs.open(p)
+        try:
+            return number, json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _publish(self, number: int, tables: dict[str, dict[str, str]]) -> None:
+        fs, draft = self._fs(self.path(PUBLISHED, f"_draft-{uuid.uuid4().hex}"))
+        _, final = self._fs(self.path(PUBLISHED, f"{number}.json"))
+        stream = fs.create(draft)
+        stream.write(bytearray(json.dumps(tables).encode()))
+        stream.close()
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError("another load was published meanwhile; run this one again")
+
+    def _tables(self) -> dict[str, dict[str, str]]:
+        return self._published()[1] if self._loading is None else self._loading
+
+    @contextmanager
+    def load(self) -> Iterator[None]:
+        """What is written inside the block is published when it ends, or never if it fails.
+
+        Reads through this object see the block's own writes at once. A block inside another is part of it.
+        """
+        if self._loading is not None:
+            yield
+            return
+        number, self._loading = self._published()
+        try:
+            yield
+            self._publish(number + 1, self._loading)
+        finally:
+            self._loading = None
+
+    # Tables by day
+
+    def write_days(self, df: DataFrame, table: str, part_col: str, days: Iterable[dt.date] = ()) -> None:
+        """Replace the days present in `df` and those in `days`, which may have no rows left, in one job."""
+        run = f"{table}/run={uuid.uuid4().hex}"
+        # Rows of a day meet in few files; adaptive execution splits large days.
+        df.hint("rebalance", F.col(part_col)).write.partitionBy(part_col).parquet(self.path(run))
+        with self.load():
+            held = self._loading.setdefault(table, {})
+            for day in days:
+                held.pop(f"{part_col}={day.isoformat()}", None)
+            held.update((name, run) for name in self._names(run) if name.startswith(f"{part_col}="))
+
+    def read_days(self, table: str, schema: T.StructType) -> DataFrame | None:
+        """A table stored by day, or None when nothing was written yet."""
+        held = self._tables().get(table)
+        if held is None:
             return None
-        reader = self.spark.read.option("basePath", path)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        if not held:
+            return self.spark.createDataFrame([], schema)
+        folders = [self.path(run, day) for day, run in sorted(held.items())]
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders).select(schema.names)
 
     # Versioned tables (history, watermarks)
 
     def versions(self, table: str) -> list[dt.date]:
-        return [dt.date.fromisoformat(v) for v in self._committed_partitions(self.path(table), "load_date")]
+        return sorted(map(dt.date.fromisoformat, self._tables().get(table, {})))
 
     def read_version(self, table: str, before: dt.date | None = None,
                      at_or_before: dt.date | None = None,
                      schema: T.StructType | None = None) -> tuple[DataFrame | None, dt.date | None]:
-        """The latest complete version dated before (or at or before) a day.
+        """The latest version dated before (or at or before) a day.
 
         With `schema`, the files' footers are not read to infer it.
         """
@@ -112,10 +146,21 @@ class Warehouse:
             return None, None
         v = candidates[-1]
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(table, f"load_date={v.isoformat()}")), v
+        return reader.parquet(self.path(self._tables()[table][v.isoformat()])), v
 
     def write_version(self, df: DataFrame, table: str, load_date: dt.date) -> None:
-        df.write.mode("overwrite").parquet(self.path(table, f"load_date={load_date.isoformat()}"))
+        # Not named like a partition, so that the version has the table's own columns only.
+        run = f"{table}/version-{uuid.uuid4().hex}"
+        df.write.parquet(self.path(run))
+        with self.load():
+            self._loading.setdefault(table, {})[load_date.isoformat()] = run
+
+    def forget_versions(self, table: str, since: dt.date) -> None:
+        """Drop the versions dated `since` or later from the list, as they are about to be built again."""
+        with self.load():
+            held = self._loading.get(table, {})
+            for day in [d for d in held if dt.date.fromisoformat(d) >= since]:
+                del held[day]
 
 
 REPORT_DAY_SCHEMA = T.StructType([*REPORT_SCHEMA.fields, T.StructField("report_day", T.DateType())])

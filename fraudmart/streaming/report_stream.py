@@ -6,7 +6,8 @@ records the files it saw, then loads and reports every business day that is
 now complete, in date order, through the same code as the daily run. A day
 is complete once all feeds the stream carries have landed for it, or once a
 file of a later day has landed; ``finish`` completes the remaining days at the
-end of the input.
+end of the input. A file that lands for a day already reported brings that day
+and those after it up for loading again.
 
 The state that spans batches (facts for the look-back of rules 3 and 4, the
 histories, the days already reported) lives in the warehouse, and the file
@@ -19,6 +20,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.plans import daily
@@ -30,6 +32,7 @@ from fraudmart.sources.tables import BankTables, FeedTables
 
 LANDED = "stream/landed"
 PROGRESS = "stream/progress"
+PROGRESS_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("report_day", T.DateType())])
 ALL_FEEDS = ("transactions", "terminals", "passport_blacklist")
 
 
@@ -79,10 +82,13 @@ class DailyReportStream:
         return [(r["path"], r["feed"], r["d"]) for r in rows
                 if r["feed"] in self.feeds and r["d"] is not None and r["ext"] == wanted[r["feed"]]]
 
-    def _done(self) -> set[dt.date]:
-        if not self.wh.exists(PROGRESS):
-            return set()
-        return {r["report_day"] for r in self.spark.read.parquet(self.wh.path(PROGRESS)).collect()}
+    def _done(self) -> dict[dt.date, set[str]]:
+        """The files that each reported day was loaded from."""
+        done: dict[dt.date, set[str]] = {}
+        if (progress := self.wh.read_days(PROGRESS, PROGRESS_SCHEMA)) is not None:
+            for row in progress.collect():
+                done.setdefault(row["report_day"], set()).add(row["path"])
+        return done
 
     def process(self, final: bool) -> None:
         landed = self._landed()
@@ -95,17 +101,17 @@ class DailyReportStream:
         last_day = max(by_day)
         group = []
         for d in sorted(by_day):
-            if d in done:
+            # From the first day with a new file on, later days are loaded again, as they build on it.
+            if not group and done.get(d) == set(by_day[d].values()):
                 continue
-            complete = final or d < last_day or all(f in by_day[d] for f in self.feeds)
-            if not complete:
+            if not (final or d in done or d < last_day or all(f in by_day[d] for f in self.feeds)):
                 break
             group.append(d)
         if not group:
             return
-        self._run(group, by_day)
+        self._run(group, by_day, rebuild=any(d >= group[0] for d in done))
 
-    def _run(self, days: list[dt.date], by_day: dict[dt.date, dict[str, str]]) -> None:
+    def _run(self, days: list[dt.date], by_day: dict[dt.date, dict[str, str]], rebuild: bool) -> None:
         def paths(feed: str) -> list[str]:
             return [by_day[d][feed] for d in days if feed in by_day[d]]
 
@@ -124,9 +130,10 @@ class DailyReportStream:
         )
         batches = [DayBatch(d, name(by_day[d].get("transactions")), name(by_day[d].get("terminals")),
                             name(by_day[d].get("passport_blacklist"))) for d in days]
-        daily.run_days(self.wh, tables, batches, self.schema_name)
-        progress = self.spark.createDataFrame([(d,) for d in days], "report_day date")
-        progress.write.mode("append").parquet(self.wh.path(PROGRESS))
+        progress = self.spark.createDataFrame([(path, d) for d in days for path in by_day[d].values()], PROGRESS_SCHEMA)
+        with self.wh.load():
+            daily.run_days(self.wh, tables, batches, self.schema_name, rebuild)
+            self.wh.write_days(progress, PROGRESS, "report_day", days)
 
 
 def _empty_lines(spark: SparkSession) -> DataFrame:

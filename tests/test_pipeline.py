@@ -49,8 +49,13 @@ def test_rerun_changes_nothing(spark, state):
     before_report = rows_of_spark(daily.read_report(wh))
     wm_before, _ = wh.read_version(daily.WATERMARKS, at_or_before=DAYS[-1])
     wm_before = rows_of_spark(wm_before)
-    # a run stopped after its first writes, then a full rerun
-    daily.stage_transactions(wh, feeds, batches[DAYS[-1]])
+    # a run stopped after it emptied the day, then a full rerun
+    with pytest.raises(InterruptedError), wh.load():
+        daily.stage_transactions(wh, FeedTables(feeds.transactions.limit(0), feeds.terminals, feeds.blacklist, feeds.bank, feeds.files),
+                                 batches[DAYS[-1]])
+        assert wh.read_days(daily.FACTS, daily.FACT_SCHEMA).where(F.col("batch_date") == DAYS[-1]).isEmpty()
+        raise InterruptedError
+    assert rows_of_spark(wh.read_days(daily.FACTS, daily.FACT_SCHEMA)) == before_facts
     daily.run_day(wh, feeds, batches[DAYS[-1]])
     assert rows_of_spark(wh.read_days(daily.FACTS, daily.FACT_SCHEMA)) == before_facts
     assert rows_of_spark(daily.read_report(wh)) == before_report
