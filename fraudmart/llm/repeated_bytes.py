@@ -15,15 +15,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from fraudmart.llm.tables import in_corpus_order
+from fraudmart.llm.tables import in_corpus_order, stored
 from fraudmart.llm.text import mixed, rolling_hashes
 from fraudmart.session import ship_by_value
 
 WIDTH = 100
 TRIGGER_BYTES = 52
 BLOCK = 1 << 15
+LENGTH_BITS = 16  # phrases are shorter than a block
+PHRASES_AT_ONCE = 4096
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -69,86 +71,122 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     base, bits = in_corpus_order(docs.select(docs[f"`{id_column}`"].cast("long").alias("id"),
                                              F.coalesce(docs[f"`{text_column}`"].cast("string"), F.lit("")).cast("binary").alias("text")))
+
     @F.pandas_udf("binary")
     def squeezed(text: pd.Series) -> pd.Series:
         return text.map(lambda t: pa.compress(bytes(t), "zstd", asbytes=True))
 
-    # Texts are shuffled once, compressed, and serve every later step.
-    texts = base.select("doc", F.octet_length("text").alias("size"), squeezed("text").alias("text"))
+    # Texts are shuffled compressed.
+    texts = base.select("doc", "id", F.octet_length("text").alias("size"), squeezed("text").alias("text"))
 
-    def emit(rows: DataFrame, make: Callable[..., list[np.ndarray]], names: list[str]) -> DataFrame:
-        """Rows that `make` finds in each text, with their places in the corpus."""
+    def emit(rows: DataFrame, make: Callable[..., Iterator[list[np.ndarray]]], names: list[str]) -> DataFrame:
+        """Rows that `make` finds in each text, which comes after its place in the corpus and its size."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 out, size = [], 0
                 for i in range(batch.num_rows):
                     doc, size_, text, *marks = (c[i] for c in batch.columns)
-                    marks = [places(m) for m in marks]
-                    for at, part, *found in blocks(plain(text.as_py(), size_.as_py()), width, trigger):
-                        out.append(make((doc.as_py() << bits) + at, at, part, *found, *marks))
-                        size += len(out[-1][0])
-                    if size > 200_000:
-                        yield packed(out, names)
-                        out, size = [], 0
+                    for found in make(doc.as_py() << bits, plain(text.as_py(), size_.as_py()), *map(places, marks)):
+                        out.append(found)
+                        size += len(found[0])
+                        if size > 200_000:
+                            yield packed(out, names)
+                            out, size = [], 0
                 if out:
                     yield packed(out, names)
         return rows.mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
-    def once(places: DataFrame, name: str) -> DataFrame:
-        """Places by document."""
-        return places.groupBy(F.shiftright("place", bits).alias("doc")).agg(
-            F.collect_list(F.col("place").bitwiseAND((1 << bits) - 1).cast("int")).alias(name))
+    def by_doc(found: DataFrame, name: str, value: Column | None = None) -> DataFrame:
+        """Places in each document, or a value for each."""
+        inside = F.col("place").bitwiseAND((1 << bits) - 1).cast("int") if value is None else value
+        return found.groupBy(F.shiftright("place", bits).alias("doc")).agg(F.collect_list(inside).alias(name))
 
-    grams = emit(base.select("doc", F.lit(None).cast("long"), "text"), lambda base_place, at, part, key, place, first, end: [key, place + base_place], ["key", "place"])
-    single = once(grams.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("place")).where("n = 1"), "single")
-    marked = texts.join(single, "doc", "left")
+    def grams(base_place: int, text: bytes) -> Iterator[list[np.ndarray]]:
+        for at, part, key, place, first, end in blocks(text, width, trigger):
+            yield [key, place + (base_place + at)]
 
-    def phrases(base_place, at, part, key, place, first, end, single):
-        open_ = ~np.isin(place + at, single)
-        if not open_.any():
-            return [np.zeros(0, np.uint64)] * 3
-        return [key[open_], phrase_keys(part, first[open_], end[open_], width), first[open_] + base_place]
+    once = emit(base.select("doc", F.lit(None).cast("long"), "text"), grams, ["key", "place"])
+    once = once.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("place")).where("n = 1")
+    single = stored(by_doc(once, "single"), "single-triggers")
 
-    distinct = emit(marked, phrases, ["key", "phrase", "place"]).groupBy("key", "phrase").agg(F.min("place").alias("place"))
-    dictionary = once(distinct, "dictionary")
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                doc, size, text, single = (c[i] for c in batch.columns)
+                single, found = places(single), []
+                for at, part, key, place, first, end in blocks(plain(text.as_py(), size.as_py()), width, trigger):
+                    shared = ~np.isin(place + at, single)
+                    if shared.any():
+                        first, end = first[shared], end[shared]
+                        found.append([first + at, end - first, key[shared], phrase_keys(part, first, end, width)])
+                if found:
+                    columns = [np.concatenate(c) for c in zip(*found)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([doc.as_py()]), *(pa.array([c.astype(t)]) for c, t in zip(columns, (np.int32, np.int32, np.int64, np.int64)))],
+                        ["doc", "first", "length", "key", "phrase"])
+
+    # The phrases of each text whose trigger occurs again somewhere.
+    open_ = stored(texts.join(single, "doc", "left").select("doc", "size", "text", "single")
+                   .mapInArrow(phrases, "doc long, first array<int>, length array<int>, key array<long>, phrase array<long>"), "phrases")
+    distinct = (open_.select("doc", F.explode(F.arrays_zip("first", "length", "key", "phrase")).alias("p"))
+                .groupBy("p.key", "p.phrase").agg(F.min(F.shiftleft("doc", bits) + F.col("p.first")).alias("place"), F.max("p.length").alias("length")))
     # The only phrase of its trigger has no suffix in common with another phrase.
-    lone = once(distinct.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("place")).where("n = 1"), "lone")
-    marked = marked.join(dictionary, "doc", "left").join(lone, "doc", "left")
-
-    def suffixes(base_place, at, part, key, place, first, end, single, dictionary, lone):
-        mine = np.isin(first + at, dictionary) & ~np.isin(first + at, lone)
-        if not mine.any():
-            return [np.zeros(0, np.uint64)] * 3
-        start = ranges(first[mine], end[mine])
-        # 96 bits tell suffixes apart.
-        one, other = (rolling_hashes(part, width, m + 4)[start] for m in MULTIPLIERS)
-        return [one, other >> np.uint64(32), start + base_place]
-
-    new = once(emit(marked, suffixes, ["key", "key2", "place"]).groupBy("key", "key2").agg(F.min("place").alias("place")), "new")
+    lone = distinct.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("place")).where("n = 1")
+    lone = stored(by_doc(lone, "lone"), "lone-phrases")
+    inside = F.col("place").bitwiseAND((1 << bits) - 1)
+    dictionary = by_doc(distinct, "dictionary", F.shiftleft(inside, LENGTH_BITS) + F.col("length"))
+
+    def suffixes(base_place: int, text: bytes, dictionary: np.ndarray, lone: np.ndarray) -> Iterator[list[np.ndarray]]:
+        data = np.frombuffer(text, np.uint8)
+        dictionary = np.sort(dictionary)
+        first = dictionary >> LENGTH_BITS
+        mine = ~np.isin(first, lone)
+        first, end = first[mine], first[mine] + (dictionary[mine] & (1 << LENGTH_BITS) - 1)
+        for i in range(0, len(first), PHRASES_AT_ONCE):
+            start, (one, other) = stretch_hashes(data, first[i:i + PHRASES_AT_ONCE], end[i:i + PHRASES_AT_ONCE], width)
+            # 96 bits tell suffixes apart.
+            yield [one, other >> np.uint64(32), start + base_place]
+
+    compared = texts.join(dictionary.join(lone, "doc", "left"), "doc").select("doc", "size", "text", "dictionary", "lone")
+    new = stored(by_doc(emit(compared, suffixes, ["key", "key2", "place"]).groupBy("key", "key2").agg(F.min("place").alias("place")), "new"), "new-suffixes")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, kept, counts = [], [], []
+            ids, kept, counts = [], [], []
             for i in range(batch.num_rows):
-                doc, text = batch.column(0)[i].as_py(), plain(batch.column(2)[i].as_py(), batch.column(1)[i].as_py())
-                single, lone, new = (places(batch.column(k)[i]) for k in (3, 4, 5))
+                id_, size, text, *marks = (c[i] for c in batch.columns)
+                text = plain(text.as_py(), size.as_py())
+                first, length, lone, new = map(places, marks)
+                repeated = ~np.isin(first, lone)
                 edge = np.zeros(len(text) + 1, np.int32)
-                for at, part, key, place, first, end in blocks(text, width, trigger):
-                    open_ = ~np.isin(place + at, single) & ~np.isin(first + at, lone)
-                    start = ranges(first[open_], end[open_]) + at
+                for at in range(0, len(first), PHRASES_AT_ONCE):
+                    some = slice(at, at + PHRASES_AT_ONCE)
+                    start = ranges(first[some][repeated[some]], (first[some] + length[some])[repeated[some]])
                     again = start[~np.isin(start, new)]
-                    np.add.at(edge, again, 1)
-                    np.add.at(edge, again + width, -1)
+                    edge[again] += 1
+                    edge[again + width] -= 1
                 gone = np.cumsum(edge[:-1]) > 0
-                docs.append(doc)
+                ids.append(id_.as_py())
                 kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
                 counts.append((len(text), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
-            yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*counts))],
-                                             ["doc", "kept", "n_bytes", "n_removed", "n_spans"])
-
-    left = (marked.join(new, "doc", "left").select("doc", "size", "text", "single", "lone", "new")
-            .mapInArrow(cut, "doc long, kept binary, n_bytes long, n_removed long, n_spans long"))
-    return base.select("doc", "id").join(left, "doc").select(F.col("id").alias(id_column), F.col("kept").alias("kept_bytes"), "n_bytes", "n_removed", "n_spans")
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in zip(*counts))],
+                                             ["id", "kept_bytes", "n_bytes", "n_removed", "n_spans"])
+
+    marks = open_.select("doc", "first", "length").join(lone, "doc", "left").join(new, "doc", "left")
+    left = (texts.join(marks, "doc", "left").select("id", "size", "text", "first", "length", "lone", "new")
+            .mapInArrow(cut, "id long, kept_bytes binary, n_bytes long, n_removed long, n_spans long"))
+    return left.withColumnRenamed("id", id_column)
+
+
+def stretch_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """All starts in the phrases, and two hashes of the `width` bytes from each; only what the phrases reach is hashed."""
+    reach = end + (width - 1)
+    apart = first[1:] > reach[:-1]
+    covered = ranges(first[np.append(True, apart)], reach[np.append(apart, True)])
+    start = ranges(first, end)
+    at = np.searchsorted(covered, start)
+    part = data[covered]
+    return start, [rolling_hashes(part, width, m + 4)[at] for m in MULTIPLIERS]
 
 
 def plain(text: bytes, size: int | None) -> bytes:
