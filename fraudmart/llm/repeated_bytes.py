@@ -113,9 +113,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         for batch in batches:
             for i in range(batch.num_rows):
                 doc, size, text, single = (c[i] for c in batch.columns)
-                single, found = places(single), []
+                single, found = flags(places(single), size.as_py()), []
                 for at, part, key, place, first, end in blocks(plain(text.as_py(), size.as_py()), width, trigger):
-                    shared = ~np.isin(place + at, single)
+                    shared = ~single[place + at]
                     if shared.any():
                         first, end = first[shared], end[shared]
                         found.append([first + at, end - first, key[shared], phrase_keys(part, first, end, width)])
@@ -140,7 +140,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         data = np.frombuffer(text, np.uint8)
         dictionary = np.sort(dictionary)
         first = dictionary >> LENGTH_BITS
-        mine = ~np.isin(first, lone)
+        mine = ~flags(lone, len(data))[first]
         first, end = first[mine], first[mine] + (dictionary[mine] & (1 << LENGTH_BITS) - 1)
         for i in range(0, len(first), PHRASES_AT_ONCE):
             start, (one, other) = stretch_hashes(data, first[i:i + PHRASES_AT_ONCE], end[i:i + PHRASES_AT_ONCE], width)
@@ -157,12 +157,12 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 id_, size, text, *marks = (c[i] for c in batch.columns)
                 text = plain(text.as_py(), size.as_py())
                 first, length, lone, new = map(places, marks)
-                repeated = ~np.isin(first, lone)
+                repeated, new = ~flags(lone, len(text))[first], flags(new, len(text))
                 edge = np.zeros(len(text) + 1, np.int32)
                 for at in range(0, len(first), PHRASES_AT_ONCE):
                     some = slice(at, at + PHRASES_AT_ONCE)
                     start = ranges(first[some][repeated[some]], (first[some] + length[some])[repeated[some]])
-                    again = start[~np.isin(start, new)]
+                    again = start[~new[start]]
                     edge[again] += 1
                     edge[again + width] -= 1
                 gone = np.cumsum(edge[:-1]) > 0
@@ -198,6 +198,13 @@ def places(value: pa.Scalar) -> np.ndarray:
     return np.asarray(value.values) if value.is_valid else np.zeros(0, np.int64)
 
 
+def flags(at: np.ndarray, size: int) -> np.ndarray:
+    """For each byte of a text, whether it is among the places given."""
+    out = np.zeros(size, bool)
+    out[at] = True
+    return out
+
+
 def ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """All numbers from each first up to its end."""
     size = end - first
