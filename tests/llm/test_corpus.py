@@ -112,6 +112,32 @@ def test_passages(docs, rows):
         assert len(mine & source) >= 0.6 * len(mine)
 
 
+def passages(spark, texts):
+    rows = fuzzy_passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {}
+    for r in rows:
+        found.setdefault(r.doc_id, []).append(r)
+    return found
+
+
+def made_up_words(rnd, count):
+    return ["".join(rnd.choices("abcdefghij", k=6)) for _ in range(count)]
+
+
+def test_passages_of_frequent_lines(spark):
+    rnd = random.Random(5)
+    lines = [made_up_words(rnd, 10) for _ in range(12)]
+    texts = [made_up_words(rnd, 30) + sum(rnd.sample(lines, 2), []) + made_up_words(rnd, 30) for _ in range(60)]
+    for _ in range(15):
+        whole = sum(rnd.sample(lines, 5), [])
+        texts += [made_up_words(rnd, 20) + part + made_up_words(rnd, 20) for part in (whole[:25], whole[25:], whole, whole)]
+    found, seen = passages(spark, [" ".join(t) for t in texts]), {}
+    for i, words in enumerate(texts):
+        for at in range(len(words) - 49):
+            if seen.setdefault(tuple(words[at:at + 50]), i) != i:
+                assert any(r.start <= at and r.start + r.words >= at + 50 for r in found.get(i, [])), (i, at)
+
+
 def test_chains_rise_in_both_texts():
     x, y = np.array([0, 5, 9, 14, 20, 3]), np.array([10, 15, 2, 24, 30, 99])
     best = fuzzy_passages.chains(x, y)[0]
