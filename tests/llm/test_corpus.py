@@ -138,6 +138,20 @@ def test_passages_of_frequent_lines(spark):
                 assert any(r.start <= at and r.start + r.words >= at + 50 for r in found.get(i, [])), (i, at)
 
 
+def test_passages_with_replaced_words(spark):
+    rnd = random.Random(6)
+    texts, shares = [], (0.05, 0.1, 0.15, 0.2)
+    for i in range(120):
+        passage = made_up_words(rnd, 80)
+        changed = list(passage)
+        for at in range(9, 80, 10) if i % 5 == 4 else rnd.sample(range(80), int(80 * shares[i % 5])):
+            changed[at] = "replaced"
+        texts += [made_up_words(rnd, 40) + p + made_up_words(rnd, 40) for p in (passage, changed)]
+    found = passages(spark, [" ".join(t) for t in texts])
+    missed = [sum(2 * i + 1 not in found for i in range(kind, 120, 5)) for kind in range(5)]
+    assert missed[0] == missed[1] == missed[4] == 0 and sum(missed) <= 6, missed
+
+
 def test_chains_rise_in_both_texts():
     x, y = np.array([0, 5, 9, 14, 20, 3]), np.array([10, 15, 2, 24, 30, 99])
     best = fuzzy_passages.chains(x, y)[0]
