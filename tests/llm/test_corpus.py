@@ -152,6 +152,14 @@ def test_passages_with_replaced_words(spark):
     assert missed[0] == missed[1] == missed[4] == 0 and sum(missed) <= 6, missed
 
 
+def test_passage_that_a_later_text_has_twice(spark):
+    rnd = random.Random(7)
+    passage = made_up_words(rnd, 60)
+    once, twice = made_up_words(rnd, 30) + passage, passage + made_up_words(rnd, 100) + passage
+    found = passages(spark, [" ".join(once), " ".join(twice)])
+    assert sorted((r.start, r.words, r.source_start) for r in found[1]) == [(0, 60, 30), (160, 60, 30)]
+
+
 def test_chains_rise_in_both_texts():
     x, y = np.array([0, 5, 9, 14, 20, 3]), np.array([10, 15, 2, 24, 30, 99])
     best = fuzzy_passages.chains(x, y)[0]
