@@ -2,8 +2,10 @@
 
 Trees are fitted on a bounded sample and every vector is filed in one leaf of each. A query walks all trees
 at once: one priority queue holds the branches of the whole forest, and the most promising is opened next
-until enough candidates lie in the opened leaves. Queries then meet the vectors of their leaves, leaf by
-leaf, and cosines are computed exactly.
+until enough candidates lie in the opened leaves. How many are enough is measured: some queries are compared
+with every vector, and leaves are opened until these queries find nearly all of their true neighbours. If that
+takes as many comparisons as there are vectors, each query meets every vector once instead. Queries then meet
+the vectors of their leaves, leaf by leaf, and cosines are computed exactly.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ SAMPLE_ROWS = 50_000
 LEAF_ROWS = 256
 TREES = 10
 SEARCH_ROWS = 6000
+PROBES = 200
+LEAST_RECALL = 0.95
 MOST_LEAF_ROWS = 8192
 
 
@@ -49,23 +53,40 @@ class Forest:
             side = np.einsum("ij,ij->i", x[row], self.normals[node]) >= self.cuts[node]
             at[row, tree] = np.where(side, self.near[node], self.far[node])
 
-    def search(self, query: np.ndarray, share: float) -> list[int]:
-        """The leaves to look in, best first, until they hold `share` of the sample."""
+    def walk(self, query: np.ndarray) -> Iterator[int]:
+        """All leaves, the most promising first."""
         side = self.normals @ query - self.cuts
         queue = [(-np.inf, int(root)) for root in self.roots]
         heapq.heapify(queue)
-        found, covered = [], 0.0
-        while queue and covered < share:
+        while queue:
             worst, node = heapq.heappop(queue)
             if self.near[node] < 0:
-                found.append(node)
-                covered += self.share[node]
+                yield node
                 continue
             s = float(side[node])
             heapq.heappush(queue, (max(worst, -s), int(self.near[node])))
             heapq.heappush(queue, (max(worst, s), int(self.far[node])))
+
+    def search(self, query: np.ndarray, share: float) -> list[int]:
+        """The leaves to look in, best first, until they hold `share` of the sample."""
+        found, covered = [], 0.0
+        for leaf in self.walk(query):
+            found.append(leaf)
+            covered += self.share[leaf]
+            if covered >= share:
+                break
         return found
 
+    def share_to_find(self, query: np.ndarray, others: np.ndarray, most: float) -> np.ndarray:
+        """For each of `others`, the share of the sample in the leaves opened until it is found; infinite beyond `most`."""
+        homes, out, covered = self.leaves(others), np.full(len(others), np.inf), 0.0
+        for leaf in self.walk(query):
+            covered += self.share[leaf]
+            out[np.isinf(out) & (homes == leaf).any(1)] = covered
+            if covered >= most or not np.isinf(out).any():
+                break
+        return out
+
 
 def grow(sample: np.ndarray, trees: int, leaf_share: float, seed: int = 1) -> Forest:
     """Split the sample at the median along the line between two random members until leaves are small."""
@@ -107,6 +128,25 @@ def unit(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return x, x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def true_neighbours(kept: DataFrame, probes: pa.Table, k: int) -> pa.Table:
+    """For each probe (id, v) its k nearest other vectors among all of `kept`: probe, id, score, v."""
+    asking, (_, queries) = probes.column("id").to_numpy(), unit(probes.column("v").combine_chunks())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            cosine = np.where(asking[:, None] == ids, -np.inf, queries @ unit(batch.column(1))[1].T)
+            best = np.argsort(-cosine, axis=1)[:, :k]
+            row = np.repeat(np.arange(len(asking)), best.shape[1])
+            best = best.ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(ids[best]), pa.array(cosine[row, best]), batch.column(1).take(pa.array(best))],
+                                             ["probe", "id", "score", "v"])
+
+    best = Window.partitionBy("probe").orderBy(F.desc("score"), "id")
+    return (kept.select("id", "v").mapInArrow(compare, "probe long, id long, score double, v array<double>").where("score >= -2")
+            .withColumn("n", F.row_number().over(best)).where(F.col("n") <= k).drop("n").toArrow())  # k rows for each probe
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding",
             trees: int = TREES, sample_rows: int = SAMPLE_ROWS, leaf_rows: int = LEAF_ROWS, search_rows: int = SEARCH_ROWS) -> DataFrame:
     """For each row that `is_query` selects, its k nearest other rows: query_id, rank, vec_id, score.
@@ -127,9 +167,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
     total = kept.count()
     sample = kept.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
     forest = grow(unit(sample.column("v").combine_chunks())[1] if total else np.zeros((0, 1)), trees, leaf_rows / max(1, total))
+    queries = rows.where("asks").select("id", "v")
+    asked = queries.groupBy("v").agg(F.min("id").alias("id")).select("id", "v")
+    share = trees * search_rows / max(1, total)
+    if share < 1 and (probes := asked.orderBy(F.xxhash64("id", F.lit(5)), "id").limit(PROBES).toArrow()).num_rows:
+        true = true_neighbours(kept, probes, k)
+        probe, (_, others), (_, asking) = true.column("probe").to_numpy(), unit(true.column("v").combine_chunks()), unit(probes.column("v").combine_chunks())
+        needed = np.concatenate([forest.share_to_find(asking[i], others[probe == i], 1.0) for i in np.unique(probe)])
+        share = max(share, float(np.sort(needed)[int(np.ceil(LEAST_RECALL * len(needed))) - 1]))
+    if share >= 1:  # one tree holds every vector once
+        trees, share = 1, np.inf
+        forest = grow(unit(sample.column("v").combine_chunks())[1] if total else np.zeros((0, 1)), trees, MOST_LEAF_ROWS / 2 / max(1, total))
     # A leaf that holds too many vectors for one task is dealt out, and its queries visit every part.
     parts = np.maximum(1, np.ceil(forest.share * total / MOST_LEAF_ROWS)).astype(np.int64)
-    share = trees * search_rows / max(1, total) if total > search_rows else np.inf
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +196,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
                 visits = [(leaf, part, i) for i, q in enumerate(unit(some.column(1))[1])
-                          for leaf in forest.search(q, min(share, trees)) for part in range(parts[leaf])]
+                          for leaf in forest.search(q, share) for part in range(parts[leaf])]
                 leaf, part, row = np.array(visits, np.int64).reshape(-1, 3).T
                 yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(part), some.column(0).take(pa.array(row)),
                                                   some.column(1).take(pa.array(row))], ["leaf", "part", "id", "v"])
@@ -170,8 +220,6 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
         return pa.table({"asked": a, "id": b, "score": s})
 
     filing = "leaf long, part long, id long, v array<double>"
-    queries = rows.where("asks").select("id", "v")
-    asked = queries.groupBy("v").agg(F.min("id").alias("id")).select("id", "v")
     found = (asked.mapInArrow(ask, filing).groupBy("leaf", "part")
              .cogroup(kept.mapInArrow(file, filing).groupBy("leaf", "part"))
              .applyInArrow(rerank, "asked long, id long, score double")

@@ -259,6 +259,24 @@ def test_neighbours(spark):
     assert found[400] == [300, 301, 302, 303, 304]
 
 
+def test_neighbours_without_clusters(spark):
+    x = np.random.default_rng(8).normal(size=(4000, 24))
+    out = nearest.nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"),
+                          F.col("vec_id") % 50 == 0, leaf_rows=16, search_rows=40).collect()
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = {(q, int(i)) for q in range(0, 4000, 50) for i in np.argsort(-(u @ u[q]))[1:6]}
+    assert len(true & {(r.query_id, r.vec_id) for r in out}) >= 0.9 * len(true)
+
+
+def test_forest_opens_leaves_until_a_vector_is_found():
+    x = np.random.default_rng(9).normal(size=(2000, 8))
+    forest = nearest.grow(x, 4, 0.01)
+    needed = forest.share_to_find(x[0], x[1:20], 4.0)
+    for share, other in zip(needed, x[1:20]):
+        homes = set(forest.leaves(other[None])[0].tolist())
+        assert homes & set(forest.search(x[0], share)) and not homes & set(forest.search(x[0], share)[:-1])
+
+
 def labelled(spark):
     """Made-up clean texts, and ones that insult the reader or are junk."""
     rnd = random.Random(4)
