@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from fraudmart.llm.tables import with_columns
@@ -54,12 +55,16 @@ def page_features(text: bytes | None, lang: str | None, source: str | None) -> n
     out = np.zeros(PAGE_FEATURES)
     text = text or b""
     lines = text.split(b"\n")
-    words = text.split() if len(text) < SLICE_BYTES else text[:SLICE_BYTES].split()
-    sizes = np.fromiter(map(len, words), np.float64) if words else np.zeros(1)
+    count, letters, squares, single = 0, 0, 0, 0
+    for words in word_slices(text):
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        count, letters, squares, single = count + len(words), letters + int(sizes.sum()), squares + int(sizes @ sizes), single + int((sizes == 1).sum())
+    mean = letters / max(1, count)
+    spread = max(0.0, squares / max(1, count) - mean * mean) ** 0.5
     out[:8] = (np.log1p(len(text)) / 10, np.log1p(len(lines)) / 5, np.log1p(len(text) / len(lines)) / 8,
-               1 - len(set(lines)) / len(lines), sizes.mean() / 10, sizes.std() / 10, (sizes == 1).mean(), float(not words))
+               1 - len(set(lines)) / len(lines), mean / 10, spread / 10, single / max(1, count), float(not count))
     for start, size, value in ((8, 16, lang), (24, 48, source)):
-        out[start + int(mixed(np.frombuffer((value or "").encode().ljust(8)[:8], np.uint64))[0] % np.uint64(size))] = 1
+        out[start + xxhash.xxh64_intdigest((value or "").encode()) % size] = 1
     return out
 
 

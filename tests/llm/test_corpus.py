@@ -277,6 +277,13 @@ def test_forest_opens_leaves_until_a_vector_is_found():
         assert homes & set(forest.search(x[0], share)) and not homes & set(forest.search(x[0], share)[:-1])
 
 
+def test_page_features_cover_whole_texts():
+    late = quality.page_features(b" " * (1 << 20) + b"a bcd", None, None)
+    assert late[4:8] == pytest.approx([0.2, 0.1, 0.5, 0])
+    sources = {quality.page_features(b"a", None, f"https://{c}")[24:].argmax() for c in "abcdefgh"}
+    assert len(sources) > 1
+
+
 def labelled(spark):
     """Made-up clean texts, and ones that insult the reader or are junk."""
     rnd = random.Random(4)
