@@ -10,22 +10,22 @@ from __future__ import annotations
 
 import operator
 import sys
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from fraudmart.llm.tables import with_columns
+from fraudmart.llm.tables import lookup, stored, with_columns
 from fraudmart.llm.text import SLICE_BYTES, mixed, word_slices
 from fraudmart.session import ship_by_value
 
 CONTENT_FEATURES = 384
 SHAPE_FEATURES = 8
 PAGE_FEATURES = 72
-LABELLED_ROWS = 8_000
-UNLABELLED_ROWS = 4_000
 
 
 def content_features(text: bytes | None) -> np.ndarray:
@@ -83,102 +83,152 @@ class Linear:
         return ((x - self.mean) / self.scale @ self.weights[1:] + self.weights[0]) * self.slope + self.offset
 
 
-def newton(x: np.ndarray, y: np.ndarray, penalty: float, start: np.ndarray | None = None) -> np.ndarray:
-    """Weights of a logistic regression; the first column of `x` is constant and bears no penalty."""
-    w = np.zeros(x.shape[1]) if start is None else start.copy()
-    ridge = np.full(x.shape[1], penalty)
-    ridge[0] = 1e-6
-
-    def loss(w: np.ndarray) -> float:
-        z = x @ w
-        return np.logaddexp(0, z).sum() - y @ z + (ridge * w * w).sum() / 2
-
-    now = loss(w)
-    for _ in range(15):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6).astype(x.dtype)[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
-        while (new := loss(w + step)) > now and np.abs(step).max() > 1e-6:
-            step /= 2
-        w += step
-        if now - new < 1e-4 * now:
-            break
-        now = new
-    return w
+Problem = Callable[[np.ndarray, np.ndarray, np.ndarray], list[tuple[np.ndarray, np.ndarray]]]
+
 
+def summed(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of what `measure` makes of the features, labels and calibration marks of a few thousand rows at a time."""
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4096):
+                some = batch.slice(at, 4096)
+                x = np.frombuffer(b"".join(some.column(0).to_pylist()), np.float16).reshape(some.num_rows, -1).astype(np.float32)
+                new = measure(x, some.column(1).to_numpy(zero_copy_only=False).astype(np.float64), some.column(2).to_numpy(zero_copy_only=False))
+                total = new if total is None else total + new
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float64).tobytes()])], ["total"])
 
-def calibrate(model: Linear, x: np.ndarray, y: np.ndarray) -> None:
-    """Fit slope and offset on documents the model has not seen; a view that tells nothing gets a slope near 0."""
-    if len(y) and 0 < y.mean() < 1:
-        raw = model.evidence(x)
-        model.offset, model.slope = newton(np.column_stack([np.ones(len(x)), raw]), y, 1.0)
+    return rows.mapInArrow(part, "total binary").rdd.map(lambda r: np.frombuffer(r.total)).treeReduce(np.add)
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, rounds: int = 3, share: float = 0.1,
-             sure: float = 0.95) -> tuple[Linear, Linear, float]:
-    """The two calibrated models and the log-odds of good quality overall.
+def fit(rows: DataFrame, problem: Problem, starts: list[np.ndarray], penalty: float) -> list[np.ndarray]:
+    """Weights of logistic regressions over all rows, by Newton's method; the first column is constant and bears no penalty.
 
-    `labels` is 1, 0 or, for unlabelled rows, not a number. A quarter of the labelled rows serves calibration.
-    In each round a view passes on up to `share` of the unlabelled rows, those it is surest of.
+    `problem` gives the columns and labels of each regression for some rows.
     """
-    known = np.nonzero(~np.isnan(labels))[0]
-    apart, learn = known[::4], np.setdiff1d(known, known[::4])
-    if not len(learn) or not 0 < labels[learn].mean() < 1:
-        constant = [Linear(np.zeros(v.shape[1]), np.ones(v.shape[1]), np.zeros(v.shape[1] + 1)) for v in views]
-        good = labels[known].mean() if len(known) else 0.5
-        return *constant, float(np.log((good + 1e-3) / (1 - good + 1e-3)))
-    taught = [np.where(np.isin(np.arange(len(labels)), learn), labels, np.nan) for _ in views]
-    free = np.isnan(labels)
-    models = [Linear(v.mean(0), v.std(0) + 1e-3, np.zeros(v.shape[1] + 1)) for v in views]
-    scaled = [np.column_stack([np.ones(len(v)), (v - m.mean) / m.scale]).astype(np.float32) for v, m in zip(views, models)]
+    now, before = [w.copy() for w in starts], [(np.inf, w) for w in starts]
+    ridges = [np.append(1e-6, np.full(len(w) - 1, penalty)) for w in starts]
+    done = [False] * len(now)
+    for _ in range(20):
+        def measure(x: np.ndarray, label: np.ndarray, apart: np.ndarray) -> np.ndarray:
+            out = []
+            for (columns, y), w, over in zip(problem(x, label, apart), now, done):
+                if over:
+                    continue
+                z = columns @ w
+                p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+                curve = (columns * (p * (1 - p) + 1e-6).astype(columns.dtype)[:, None]).T @ columns
+                out += [[np.logaddexp(0, z).sum() - y @ z], columns.T @ (y - p), curve.ravel()]
+            return np.concatenate(out)
+
+        total, at = summed(rows, measure), 0
+        for i, (w, ridge) in enumerate(zip(now, ridges)):
+            if done[i]:
+                continue
+            n = len(w)
+            loss, slope, curve = total[at] + (ridge * w * w).sum() / 2, total[at + 1:at + 1 + n], total[at + 1 + n:at + 1 + n + n * n].reshape(n, n)
+            at += 1 + n + n * n
+            last, best = before[i]
+            if loss > last:  # too far
+                now[i] = (w + best) / 2
+                done[i] = bool(np.abs(w - best).max() < 1e-6)
+                continue
+            done[i] = bool(last - loss < 1e-3 * last)
+            before[i] = loss, w
+            if not done[i]:
+                now[i] = w + np.linalg.solve(curve + np.diag(ridge), slope - ridge * w)
+        if all(done):
+            break
+    return [w for _, w in before]
+
+
+def co_train(rows: DataFrame, cut: int, rounds: int = 3, share: float = 0.1, sure: float = 0.95) -> tuple[Linear, Linear, float]:
+    """The two calibrated models and the log-odds of good quality overall, learnt from all rows.
+
+    `rows` holds features (the first `cut` are the first view's), label (null if there is none) and whether a
+    labelled row is kept apart for calibration. In each round a view passes on up to `share` of the unlabelled
+    rows, those it is surest of. What was passed on follows from the models of earlier rounds.
+    """
+    views = (slice(0, cut), slice(cut, None))
+
+    def sizes(x: np.ndarray, label: np.ndarray, apart: np.ndarray) -> np.ndarray:
+        known, x = ~np.isnan(label), x.astype(np.float64)
+        return np.concatenate([[len(x), (~known).sum(), (known & apart).sum(), (label[known & apart]).sum(), (known & ~apart).sum(),
+                                label[known & ~apart].sum()], x.sum(0), (x * x).sum(0)])
+
+    total = summed(rows, sizes)
+    (count, free, held, held_good, learnt, good), moments = total[:6], total[6:].reshape(2, -1) / total[0]
+    scale = np.sqrt(np.maximum(0, moments[1] - moments[0] ** 2)) + 1e-3
+    models = [Linear(moments[0][v], scale[v], np.zeros(len(scale[v]) + 1)) for v in views]
+    if not 0 < good < learnt:
+        ratio = (good + held_good) / (learnt + held) if learnt + held else 0.5
+        return *models, float(np.log((ratio + 1e-3) / (1 - ratio + 1e-3)))
+    taught_by: list[tuple[list[Linear], list[float]]] = []
+
+    def taught(x: np.ndarray, label: np.ndarray, apart: np.ndarray) -> list[np.ndarray]:
+        out = [np.where(apart, np.nan, label) for _ in views]
+        for teachers, least in taught_by:
+            for me, other in ((0, 1), (1, 0)):
+                z = teachers[me].evidence(x[:, views[me]])
+                new = np.isnan(label) & np.isnan(out[other]) & (np.abs(z) >= least[me])
+                out[other][new] = z[new] > 0
+        return out
+
+    def lessons(x: np.ndarray, label: np.ndarray, apart: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [(np.column_stack([np.ones((~np.isnan(t)).sum()), (x[~np.isnan(t)][:, v] - m.mean) / m.scale]).astype(np.float32), t[~np.isnan(t)])
+                for t, v, m in zip(taught(x, label, apart), views, models)]
+
+    edges = np.append(np.geomspace(np.log(sure / (1 - sure)), 1e3, 2000), np.inf)
+
+    def certain(x: np.ndarray, label: np.ndarray, apart: np.ndarray) -> np.ndarray:
+        known = taught(x, label, apart)
+        return np.concatenate([np.histogram(np.abs(models[me].evidence(x[:, views[me]]))[np.isnan(label) & np.isnan(known[other])], edges)[0]
+                               for me, other in ((0, 1), (1, 0))])
+
     for turn in range(rounds + 1):
-        for model, x, t in zip(models, scaled, taught):
-            model.weights = newton(x[~np.isnan(t)], t[~np.isnan(t)], 3.0, model.weights)
-        if turn == rounds:
+        for model, w in zip(models, fit(rows, lessons, [m.weights for m in models], 3.0)):
+            model.weights = w
+        if turn == rounds or not free:
             break
-        for me, other in ((0, 1), (1, 0)):
-            p = 1 / (1 + np.exp(-np.clip(models[me].evidence(views[me]), -30, 30)))
-            open_ = np.nonzero(free & np.isnan(taught[other]) & (np.maximum(p, 1 - p) >= sure))[0]
-            best = open_[np.argsort(-np.abs(p[open_] - 0.5), kind="stable")][:int(share * free.sum()) + 1]
-            taught[other][best] = p[best] > 0.5
-    for model, view in zip(models, views):
-        calibrate(model, view[apart], labels[apart])
-    good = labels[apart].mean()
-    return *models, float(np.log((good + 1e-3) / (1 - good + 1e-3)))
+        above = summed(rows, certain).reshape(2, -1)[:, ::-1].cumsum(1)[:, ::-1]
+        least = [float(edges[np.count_nonzero(n > share * free + 1)]) for n in above]
+        taught_by.append(([replace(m) for m in models], least))
+    if 0 < held_good < held:
+        def unseen(x: np.ndarray, label: np.ndarray, apart: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+            kept = apart & ~np.isnan(label)
+            return [(np.column_stack([np.ones(kept.sum()), m.evidence(x[kept][:, v])]), label[kept]) for m, v in zip(models, views)]
+
+        for model, (offset, slope) in zip(models, fit(rows, unseen, [np.zeros(2), np.zeros(2)], 1.0)):
+            model.offset, model.slope = offset, slope
+    ratio = held_good / held if held else good / learnt
+    return *models, float(np.log((ratio + 1e-3) / (1 - ratio + 1e-3)))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  label_column: str = "quality", labelled_rows: int = LABELLED_ROWS,
-                  unlabelled_rows: int = UNLABELLED_ROWS) -> DataFrame:
+                  label_column: str = "quality") -> DataFrame:
     """Every document with `quality_score`, the probability of good quality.
 
-    Models are fitted on at most `labelled_rows` labelled and `unlabelled_rows` other documents, picked by a
-    hash of the id; every whole text is scored. Null texts count as empty; missing lang or source columns
-    count as null. Without labels of both kinds every document gets the share of good labels, or a half.
+    Models learn from all documents, labelled or not. A quarter of the labelled ones, picked by a hash of the
+    id, serves calibration. Null texts count as empty; missing lang or source columns count as null. Without labels of both kinds every document gets the share of good labels, or a half.
     """
     text = docs[f"`{text_column}`"].cast("string").cast("binary").alias("text")
     about = [docs[c].cast("string").alias(c) if c in docs.columns else F.lit(None).cast("string").alias(c) for c in ("lang", "source")]
     known = (labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("double").alias("label"))
              .where("id is not null and label in (0, 1)").dropDuplicates(["id"]))
     all_docs = docs.select(docs[f"`{id_column}`"].cast("long").alias("id"), text, *about)
-    ids = all_docs.select("id").where("id is not null").dropDuplicates().join(known, "id", "left").withColumn("order", F.xxhash64("id", F.lit(3)))
-    picked = [ids.where(kind).orderBy("order", "id").limit(rows)
-              for kind, rows in (("label is not null", labelled_rows), ("label is null", unlabelled_rows))]
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def features(text: pd.Series, lang: pd.Series, source: pd.Series) -> pd.Series:
-        return pd.Series([np.concatenate([content_features(t), page_features(t, a, b)]).astype(np.float32)
+        return pd.Series([np.concatenate([content_features(t), page_features(t, a, b)]).astype(np.float16).tobytes()
                           for t, a, b in zip(text, lang, source)])
 
-    sample = (all_docs.join(F.broadcast(picked[0].unionByName(picked[1])), "id")  # bounded by the two row counts
-              .select("label", "order", "id", features("text", "lang", "source").alias("x")).toArrow())
-    ids, order = (sample.column(c).to_numpy() for c in ("id", "order"))
-    first = np.unique(np.column_stack([order, ids]), axis=0, return_index=True)[1]
-    width = CONTENT_FEATURES + SHAPE_FEATURES + PAGE_FEATURES
-    x = np.asarray(sample.column("x").combine_chunks().flatten()).reshape(-1, width)[first]
-    known_labels = sample.column("label").to_numpy()[first].astype(np.float64)
-    cut = CONTENT_FEATURES + SHAPE_FEATURES
-    content, page, prior = co_train((x[:, :cut], x[:, cut:]), known_labels)
-    del sample, x
+    rows = stored(all_docs.join(lookup(stored(known, "labels")), "id", "left")
+                  .select(features("text", "lang", "source").alias("x"), "label",
+                          F.coalesce(F.col("label").isNotNull() & (F.pmod(F.xxhash64("id", F.lit(3)), F.lit(4)) == 0), F.lit(False)).alias("apart")), "features")
+    if rows.isEmpty():
+        return with_columns(docs, quality_score=F.lit(0.5))
+    content, page, prior = co_train(rows, CONTENT_FEATURES + SHAPE_FEATURES)
 
     @F.pandas_udf("double")
     def score(text: pd.Series, lang: pd.Series, source: pd.Series) -> pd.Series:

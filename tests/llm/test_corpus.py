@@ -301,6 +301,18 @@ def labelled(spark):
     return spark.createDataFrame(docs, "doc_id long, text string, lang string, source string"), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
 
 
+def test_quality_models_learn_from_every_row(spark):
+    rng = np.random.default_rng(10)
+    x = rng.normal(size=(15_000, 3)).astype(np.float16)
+    label = (x.sum(1) + rng.normal(size=len(x)) > 0).astype(float)
+    rows = spark.createDataFrame([(bytearray(v.tobytes()), float(y), False) for v, y in zip(x, label)], "x binary, label double, apart boolean")
+    assert quality.summed(rows, lambda x, label, apart: np.array([len(x), label.sum()])).tolist() == [15_000, label.sum()]
+    w = quality.fit(rows, lambda x, label, apart: [(np.column_stack([np.ones(len(x)), x]), label)], [np.zeros(4)], 3.0)[0]
+    columns = np.column_stack([np.ones(len(x)), x.astype(float)])
+    slope = columns.T @ (label - 1 / (1 + np.exp(-columns @ w))) - np.array([1e-6, 3, 3, 3]) * w
+    assert np.abs(slope).max() < 0.01 * len(x)
+
+
 def test_classifiers_on_unseen_labels(spark):
     docs, labels = labelled(spark)
     seen, unseen = labels.where("doc_id % 3 <> 0"), {r.doc_id: r for r in labels.where("doc_id % 3 = 0").collect()}
