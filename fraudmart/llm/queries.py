@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fraudmart.llm import (
-    exact_dedup, fuzzy_passages, nearest, quality, repeated_bytes, sequence_packing,
-    simhash_dedup, source_mix, toxicity, warc,
+    exact_dedup, fuzzy_passages, language, nearest, quality, repeated_bytes, resampling, sequence_packing,
+    simhash_dedup, source_mix, toxicity, warc, whitening,
 )
 from fraudmart.llm.tables import read_table, stored
 from fraudmart.session import scratch_dir
@@ -54,10 +54,15 @@ def neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.nearest(vectors, F.col("vec_id") % 50 == 0)
 
 
+def _held_out() -> Column:
+    """A quarter of the documents, whose labels no model may see."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for each document; a quarter of the labels stays unseen, to measure the scores on."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = _held_out()
     scored = toxicity.score_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
@@ -83,3 +88,24 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that resemble one in an earlier document."""
     return fuzzy_passages.shared_passages(read_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of all documents that a draw towards the words of the benchmark texts takes, with everyone's weight."""
+    return resampling.resample(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A row for each vector and component: the vector's coordinate, scaled to variance one over all vectors."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return (found.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+                    F.get("explained", F.col("place")).alias("explained"), "identity_error"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of those whose language is known."""
+    docs = read_table(spark, folder, "documents")
+    known = docs.where(F.coalesce(~_held_out(), F.lit(True)))
+    return language.predict_language(docs.select("doc_id", "text"), known).select(
+        "doc_id", _held_out().alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score"))
