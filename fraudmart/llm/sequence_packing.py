@@ -12,8 +12,9 @@ import os
 import sys
 import zlib
 from array import array
+from collections import deque
 from collections.abc import Iterator
-from itertools import batched, islice
+from itertools import batched, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ GROUP_SEQUENCES = 256
 PIECE_TOKENS = 1024
 END_TOKEN = 2
 REMEMBERED_WORDS = 400_000
+PIECES_PER_BATCH = 10_000
 SIGNS = b"!\"#$%&()*+,-./:;=?@[]^_`{|}~"
 
 
@@ -82,18 +84,31 @@ def pack(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_c
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns: list[list] = [[] for _ in range(5)]
-        for batch in batches:
-            texts = (x.as_py() for x in batch.column(1))
-            for doc, ids in zip(batch.column(0), token_ids(texts, tokenizer_file)):
-                doc, at = doc.as_py(), 0
-                while at < len(ids):
-                    left = len(ids) - at
-                    size = sequence_tokens if left >= sequence_tokens else min(cut, left)
-                    for column, value in zip(columns, (doc, at, size, zlib.crc32(ids[at:at + size].tobytes()), len(ids))):
-                        column.append(value)
-                    at += size
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], NAMES)
-            columns = [[] for _ in range(5)]
+        ids_of: deque[int | None] = deque()
+        if (first := next(batches, None)) is None:
+            return
+
+        def texts() -> Iterator[bytes | None]:
+            for batch in chain([first], batches):
+                for doc, text in zip(batch.column(0), batch.column(1)):
+                    ids_of.append(doc.as_py())
+                    yield text.as_py()
+
+        def laid_out() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], NAMES)
+
+        for ids in token_ids(texts(), tokenizer_file):  # all texts of a task share what is remembered of words
+            doc, at = ids_of.popleft(), 0
+            while at < len(ids):
+                left = len(ids) - at
+                size = sequence_tokens if left >= sequence_tokens else min(cut, left)
+                for column, value in zip(columns, (doc, at, size, zlib.crc32(ids[at:at + size].tobytes()), len(ids))):
+                    column.append(value)
+                at += size
+            if len(columns[0]) >= PIECES_PER_BATCH:
+                yield laid_out()
+                columns = [[] for _ in range(5)]
+        yield laid_out()
 
     texts = docs.select(docs[f"`{id_column}`"].cast("long").alias("doc_id"), docs[f"`{text_column}`"].cast("string").cast("binary"))
     pieces = texts.mapInArrow(tokenise, ", ".join(f"{n} long" for n in NAMES))

@@ -9,12 +9,16 @@ from fraudmart.session import scratch_dir
 
 # Once a table is written, the shuffle files behind it are of no more use.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Python workers get whole texts in batches of this size; the default would be 10,000 texts of any length.
+BATCH_BYTES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to shared storage and read it back, so that a lost executor costs no earlier step."""
     spark = df.sparkSession
     path = scratch_dir(spark, name)
+    for setting, value in BATCH_BYTES.items():  # it stays, as callers run the last step of a job themselves
+        spark.conf.set(setting, value)
     before = spark.conf.get(FREE_SHUFFLES, None)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
