@@ -27,9 +27,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    others = simhash_dedup.near_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(lookup(stored(others, "near-copies")), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near-duplicates.
+
+    Rows are told apart by id and text together, so documents may share an id or have none.
+    """
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    others = simhash_dedup.near_groups(keyed, id_column="__row").where("__row <> component_id").select("__row")
+    return keyed.join(lookup(stored(others, "near-copies")), "__row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
