@@ -120,6 +120,11 @@ def terminal_rows(snapshots: DataFrame, file_col: str = "snapshot_file") -> Data
     )
 
 
+def terminal_quarantine(snapshots: DataFrame, file_col: str = "snapshot_file") -> DataFrame:
+    """Terminal snapshot rows with a text beyond the length limit, as stored."""
+    return snapshots.where(text_too_long(TERMINAL_FIELDS, TERMINAL_TEXT_LIMIT)).select(*TERMINAL_FIELDS, file_col)
+
+
 def terminal_snapshot(snapshots: DataFrame, file_col: str = "snapshot_file") -> DataFrame:
     """S(d) for terminals: one row per (terminal_id, snapshot_date).
 

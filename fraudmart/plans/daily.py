@@ -4,17 +4,18 @@ A daily run for business day D takes that day's batch (at most one file per
 feed), then:
 
 1. stages the transaction file: invalid lines go to quarantine, valid lines
-   (exact repeats once) become D's fact partition;
+   (exact repeats once) become D's fact partition, and the transactions that
+   count are brought up to date, stored by their own day;
 2. merges the terminal and blacklist snapshots into their histories at
    D 00:00:00, each as a new history version (a missing snapshot changes nothing);
 3. registers and advances the watermark of each target;
-4. computes D's fraud report from the stored facts and histories and replaces
-   D's report partition.
+4. computes D's fraud report from the counted transactions and histories and
+   replaces D's report partition.
 
 A run's tables are published together when it ends: a run that stops part-way
 changes nothing, and rerunning a day leaves the same state as one clean run.
-Rules 3 and 4 look back across midnight, so the report reads the facts of the
-rule lookback (one hour before D) as well as D itself.
+Rules 3 and 4 look back across midnight, so the report reads the last hour
+before D as well as D itself, and no other day.
 """
 
 from __future__ import annotations
@@ -42,7 +43,9 @@ from fraudmart.sources import manifest
 from fraudmart.sources.tables import BankTables, FeedTables
 
 FACTS = "facts/transactions"
+COUNTED = "counted/transactions"
 QUARANTINE = "quarantine/transactions"
+TERMINAL_QUARANTINE = "quarantine/terminals"
 REPORT = "report"
 HITS = "hits"
 WATERMARKS = "watermarks"
@@ -80,6 +83,10 @@ FACT_SCHEMA = T.StructType([
     T.StructField("effective_from", T.TimestampNTZType()), T.StructField("effective_to", T.TimestampNTZType()),
     T.StructField("batch_date", T.DateType()),
 ])
+COUNTED_SCHEMA = T.StructType([*FACT_SCHEMA.fields[:7], T.StructField("business_date", T.DateType()), T.StructField("trans_day", T.DateType())])
+TERMINAL_QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in [*TERMINAL_FIELDS, "snapshot_file"]] + [T.StructField("batch_date", T.DateType())]
+)
 
 
 @dataclass(frozen=True)
@@ -126,19 +133,71 @@ def fact_rows(lines: DataFrame, file_col: str = "feed_file") -> DataFrame:
     )
 
 
-def stage_transactions(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch] | DayBatch) -> None:
-    """Quarantine and facts of the batches' transaction files, one partition per business date."""
+def stage_transactions(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch] | DayBatch) -> set[dt.date]:
+    """Store the batches' transaction files; returns the days whose counted transactions may have changed."""
     batches = [batches] if isinstance(batches, DayBatch) else batches
     with_file = [b for b in batches if b.transactions_file is not None]
     if not with_file:
-        return
-    names = [b.transactions_file for b in with_file]
-    days = [b.business_date for b in with_file]
-    lines = feeds.transactions.where(F.col("feed_file").isin(names))
+        return set()
+    lines = feeds.transactions.where(F.col("feed_file").isin([b.transactions_file for b in with_file]))
+    return store_lines(wh, lines, [b.business_date for b in with_file])
+
+
+def store_lines(wh: Warehouse, lines: DataFrame, days: list[dt.date]) -> set[dt.date]:
+    """Store all lines of the files dated `days`: quarantine, facts and counted transactions.
+
+    What these files held before is replaced. Returns the days whose counted transactions may have changed.
+    """
     with wh.load():
+        before = wh.read_days(FACTS, FACT_SCHEMA)
+        replaced = None if before is None else before.where(F.col("batch_date").isin(days))
         wh.write_days(staging.transaction_quarantine(lines).withColumn("batch_date", file_date("feed_file")),
                       QUARANTINE, "batch_date", days)
         wh.write_days(fact_rows(lines), FACTS, "batch_date", days)
+        return merge_counted(wh, days, None if replaced is None or replaced.isEmpty() else replaced)
+
+
+def counted_rows(facts: DataFrame) -> DataFrame:
+    """The transactions that count among fact rows, with their own day."""
+    picked = staging.pick_counted(facts.withColumnRenamed("batch_date", "business_date"))
+    return picked.withColumn("trans_day", F.to_date("trans_date")).select(COUNTED_SCHEMA.names)
+
+
+def _days_holding(rows: DataFrame, ids: DataFrame, day_col: str) -> set[dt.date]:
+    """The days on which `rows` hold one of `ids`. Only ids and days are read; there are as many days as in the calendar."""
+    return {r[0] for r in rows.join(ids, "trans_id", "left_semi").select(day_col).distinct().collect()}
+
+
+def merge_counted(wh: Warehouse, days: list[dt.date], replaced: DataFrame | None = None) -> set[dt.date]:
+    """Bring the counted transactions up to date with the stored facts of the files dated `days`.
+
+    Files may come in any order: of a transaction's lines the same one wins as if all files were read at once.
+    Only ids that these files hold, or held before (`replaced`), can change. Days that hold none of them are not
+    rewritten, and nothing but their ids is read. Returns the days rewritten.
+    """
+    in_time = F.col("batch_date") <= F.to_date("trans_date")
+    facts = wh.read_days(FACTS, FACT_SCHEMA).where(in_time)
+    loaded = facts.where(F.col("batch_date").isin(days))
+    counted = wh.read_days(COUNTED, COUNTED_SCHEMA)
+    if counted is None:
+        counted = _empty(wh.spark, COUNTED_SCHEMA)
+    ids = loaded.select("trans_id")
+    if replaced is not None:
+        ids = ids.union(replaced.where(in_time).select("trans_id"))
+    ids = ids.distinct()
+    held = _days_holding(counted, ids, "trans_day")
+    if replaced is None:
+        stored = counted.where(F.col("trans_day").isin(held)).withColumnRenamed("business_date", "batch_date")
+        rivals = stored.join(ids, "trans_id", "left_semi")
+    else:  # a line that lost to a replaced one may win now, so the other files' lines are asked again
+        others = facts.where(~F.col("batch_date").isin(days))
+        rivals = others.where(F.col("batch_date").isin(_days_holding(others, ids, "batch_date"))).join(ids, "trans_id", "left_semi")
+    fields = [*TRANSACTION_FIELDS, "batch_date"]
+    lines = loaded.select(fields).unionByName(rivals.select(fields))
+    changed = held | {r[0] for r in lines.select(F.to_date("trans_date")).distinct().collect()}
+    rest = counted.where(F.col("trans_day").isin(changed)).join(ids, "trans_id", "left_anti")
+    wh.write_days(rest.select(COUNTED_SCHEMA.names).unionByName(counted_rows(lines)), COUNTED, "trans_day", changed)
+    return changed
 
 
 # Step 2: histories.
@@ -205,7 +264,11 @@ def merge_histories(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch] |
     batches = [batches] if isinstance(batches, DayBatch) else batches
     term = [b for b in batches if b.terminals_file is not None]
     if term:
-        extend_stored_history(wh, "terminals", terminal_snapshot_of(feeds, [b.terminals_file for b in term]),
+        names = [b.terminals_file for b in term]
+        rejected = staging.terminal_quarantine(feeds.terminals.where(F.col("snapshot_file").isin(names)))
+        wh.write_days(rejected.withColumn("batch_date", file_date("snapshot_file")), TERMINAL_QUARANTINE, "batch_date",
+                      [b.business_date for b in term])
+        extend_stored_history(wh, "terminals", terminal_snapshot_of(feeds, names),
                               [b.business_date for b in term])
     bl = [b for b in batches if b.blacklist_file is not None]
     if bl:
@@ -275,30 +338,26 @@ def update_watermarks(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch]
 
 
 def report_hits_for_days(wh: Warehouse, bank: BankTables, days: list[dt.date]) -> DataFrame:
-    """Rule hits dated on `days`, from the stored facts and the histories as loaded up to the last day.
+    """Rule hits dated on `days`, from the counted transactions and the histories as loaded up to the last day.
 
-    History versions loaded after a day cannot change its hits: a terminal is
-    looked up as of the transaction's day, and a later listing blocks only from
+    Only these days and the rules' look-back before each are read. History versions loaded after a day cannot
+    change its hits: a terminal is looked up as of the transaction's day, and a later listing blocks only from
     its own file date. So one pass serves every day of a group.
     """
     spark = wh.spark
-    first, last = min(days), max(days)
-    facts = wh.read_days(FACTS, FACT_SCHEMA)
-    if facts is None:
-        facts = _empty(spark, FACT_SCHEMA)
-    start = ts_literal(midnight(first) - LOOKBACK)
-    end = ts_literal(midnight(last) + dt.timedelta(days=1))
-    known = facts.where(F.col("batch_date") <= F.lit(last))
-    in_window = (F.col("trans_date") >= start) & (F.col("trans_date") < end)
-    # The line that counts is chosen among all lines of a transaction, also those dated outside the window.
-    lines = known.join(known.where(in_window).select("trans_id").distinct(), "trans_id", "left_semi")
-    counted = staging.pick_counted(lines.select(facts.columns).withColumnRenamed("batch_date", "business_date")).where(in_window)
+    last = max(days)
+    counted = wh.read_days(COUNTED, COUNTED_SCHEMA)
+    if counted is None:
+        counted = _empty(spark, COUNTED_SCHEMA)
+    eves = {d - dt.timedelta(days=1) for d in days}.difference(days)
+    late_on = F.col("trans_date") >= F.to_date("trans_date").cast("timestamp_ntz") + F.lit(dt.timedelta(days=1) - LOOKBACK)
+    counted = counted.where(F.col("trans_day").isin([*days, *eves])).where(F.col("trans_day").isin(days) | late_on)
     term, _ = wh.read_version(HISTORY["terminals"], at_or_before=last, schema=TERMINAL_HISTORY_SCHEMA)
     term = term if term is not None else _empty(spark, TERMINAL_HISTORY_SCHEMA)
     bl, _ = wh.read_version(HISTORY["passport_blacklist"], at_or_before=last, schema=BLACKLIST_HISTORY_SCHEMA)
     bl = bl if bl is not None else _empty(spark, BLACKLIST_HISTORY_SCHEMA)
     holders = enrich.bank_card_holders(bank)
-    on_days = counted.where(F.to_date("trans_date").isin(days))
+    on_days = counted.where(F.col("trans_day").isin(days))
     enriched = enrich.enrich_transactions(on_days, holders)
     blocked = enrich.with_blocked_from(enriched, enrich.blacklist_blocks_from_history(bl))
     with_prev = rules.previous_city(enrich.terminal_lookup(counted, term))
@@ -315,10 +374,17 @@ def report_hits_for_day(wh: Warehouse, bank: BankTables, day: dt.date) -> DataFr
     return report_hits_for_days(wh, bank, [day])
 
 
-def write_report(wh: Warehouse, bank: BankTables, days: list[dt.date] | dt.date) -> None:
-    """Replace the report days (and their hits with ids) with a fresh computation."""
+def write_report(wh: Warehouse, bank: BankTables, days: list[dt.date] | dt.date,
+                 report_times: dict[dt.date, dt.datetime] | None = None) -> None:
+    """Replace the report days (and their hits with ids) with a fresh computation.
+
+    `report_times` tells for each day when it was reported; a day it lacks has its own midnight.
+    """
     days = [days] if isinstance(days, dt.date) else list(days)
-    hits = report_hits_for_days(wh, bank, days).withColumn("report_day", F.to_date("report_dt"))
+    hits = report_hits_for_days(wh, bank, days).withColumn("report_day", F.to_date("event_dt"))
+    times = [x for d in days if d in (report_times or {}) for x in (F.lit(d), ts_literal(report_times[d]))]
+    if times:
+        hits = hits.withColumn("report_dt", F.coalesce(F.try_element_at(F.create_map(*times), "report_day"), "report_dt"))
     with wh.load():
         wh.write_days(hits, HITS, "report_day", days)
         stored = wh.read_days(HITS, HIT_SCHEMA).where(F.col("report_day").isin(days))
@@ -326,7 +392,8 @@ def write_report(wh: Warehouse, bank: BankTables, days: list[dt.date] | dt.date)
 
 
 def run_days(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch],
-             schema_name: str = DEFAULT_SCHEMA_NAME, rebuild: bool = False) -> None:
+             schema_name: str = DEFAULT_SCHEMA_NAME, rebuild: bool = False,
+             report_times: dict[dt.date, dt.datetime] | None = None) -> None:
     """Load and report several consecutive business days as one group.
 
     The result equals running the days one by one: facts per day, history
@@ -335,6 +402,8 @@ def run_days(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch],
 
     With `rebuild`, the histories and watermarks go back to before the first day, for a file that
     came after its day was loaded; the batches must then hold every day loaded since.
+    If a file takes a transaction from an earlier day, that day is reported again too. `report_times`
+    is explained at ``write_report``.
     """
     batches = sorted(batches, key=lambda b: b.business_date)
     if not batches:
@@ -343,10 +412,12 @@ def run_days(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch],
         if rebuild:
             for table in (*HISTORY.values(), WATERMARKS):
                 wh.forget_versions(table, batches[0].business_date)
-        stage_transactions(wh, feeds, batches)
+        changed = stage_transactions(wh, feeds, batches)
         merge_histories(wh, feeds, batches)
         update_watermarks(wh, feeds, batches, schema_name)
-        write_report(wh, feeds.bank, [b.business_date for b in batches])
+        # A changed day can be the look-back of the next.
+        earlier = {d + dt.timedelta(days=n) for d in changed for n in (0, 1) if d < batches[0].business_date}
+        write_report(wh, feeds.bank, sorted(earlier.union(b.business_date for b in batches)), report_times)
 
 
 def run_day(wh: Warehouse, feeds: FeedTables, batch: DayBatch, schema_name: str = DEFAULT_SCHEMA_NAME) -> None:
@@ -373,7 +444,7 @@ def feeds_until(feeds: FeedTables, until: dt.date) -> FeedTables:
         terminals=feeds.terminals.where(file_date("snapshot_file") <= F.lit(until)),
         blacklist=feeds.blacklist.where(file_date("list_file") <= F.lit(until)),
         bank=feeds.bank,
-        files=feeds.files,
+        files=feeds.files.where(F.coalesce(file_date("file_name") <= F.lit(until), F.lit(True))),
     )
 
 
@@ -394,13 +465,16 @@ def backfill(wh: Warehouse, feeds: FeedTables, until: dt.date, schema_name: str
     inputs = FraudInputs(f)
     with wh.load():
         wh.write_days(fact_rows(lines), FACTS, "batch_date")
+        wh.write_days(counted_rows(wh.read_days(FACTS, FACT_SCHEMA)), COUNTED, "trans_day")
         wh.write_days(staging.transaction_quarantine(lines).withColumn("batch_date", file_date("feed_file")),
                       QUARANTINE, "batch_date")
+        wh.write_days(staging.terminal_quarantine(f.terminals).withColumn("batch_date", file_date("snapshot_file")),
+                      TERMINAL_QUARANTINE, "batch_date")
         wh.write_version(inputs.terminal_history, HISTORY["terminals"], until)
         wh.write_version(inputs.blacklist_history, HISTORY["passport_blacklist"], until)
         last = watermark_history(f).groupBy("table_name").agg(F.max("max_update_dt").alias("max_update_dt"))
         prior = _empty(spark, WATERMARK_SCHEMA)
         wh.write_version(advance_watermarks(register_targets(prior, schema_name), last), WATERMARKS, until)
         if with_report:
-            wh.write_days(inputs.rule_hits().withColumn("report_day", F.to_date("report_dt")), HITS, "report_day")
+            wh.write_days(inputs.rule_hits().withColumn("report_day", F.to_date("event_dt")), HITS, "report_day")
             wh.write_days(report_with_day(to_report(wh.read_days(HITS, HIT_SCHEMA))), REPORT, "report_day")

@@ -11,6 +11,7 @@ from fraudmart.functions.columns import ts_literal
 from fraudmart.operators import enrich, rules, scd2, staging
 from fraudmart.operators.report import to_report
 from fraudmart.schemas import BLACKLIST_FIELDS, TERMINAL_FIELDS
+from fraudmart.sources import manifest
 from fraudmart.sources.tables import FeedTables
 
 TERMINAL_KEY = "terminal_id"
@@ -63,7 +64,9 @@ class FraudInputs:
 
     @cached_property
     def blacklist_dates(self) -> DataFrame:
-        return staging.load_dates(self.feeds.blacklist, "list_file")
+        """Dates of the blacklist's files: those with rows, and landed ones, which may be empty."""
+        landed = manifest.feed_manifest(self.feeds.files).where("supported and feed = 'passport_blacklist'")
+        return staging.load_dates(self.feeds.blacklist, "list_file").union(landed.select("file_date")).distinct()
 
     @cached_property
     def blacklist_history(self) -> DataFrame:

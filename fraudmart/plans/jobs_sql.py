@@ -340,7 +340,12 @@ bl_rows AS (
 bl_snap AS (
   SELECT passport_num, d, max(entry_dt) AS entry_dt FROM bl_rows GROUP BY 1, 2
 ),
-loads AS (SELECT DISTINCT d FROM bl_rows),
+loads AS (
+  SELECT d FROM bl_rows
+  UNION
+  SELECT try_strptime(regexp_extract(file_name, '^passport_blacklist_([0-9]{8})\.xlsx$', 1), '%d%m%Y')::DATE AS d
+  FROM feed_files WHERE d IS NOT NULL
+),
 keys AS (SELECT DISTINCT passport_num FROM bl_snap),
 grid AS (
   SELECT k.passport_num, l.d, s.entry_dt, s.passport_num IS NOT NULL AS present

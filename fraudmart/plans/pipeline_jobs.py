@@ -65,9 +65,8 @@ def blacklist_history_daily_merge(spark: SparkSession, folder: str, day: dt.date
     wh.write_version(FraudInputs(before).blacklist_history, daily.HISTORY["passport_blacklist"],
                      day - dt.timedelta(days=1))
     from fraudmart.operators import staging
-    # The blacklist table is the file list here: a date with no rows had no file, and changes nothing.
-    has_file = staging.load_dates(feeds.blacklist, "list_file").where(F.col("snapshot_date") == F.lit(day)).count() > 0
-    if has_file:
+    # A file that landed empty retires every passport; a day without a file changes nothing.
+    if not FraudInputs(feeds).blacklist_dates.where(F.col("snapshot_date") == F.lit(day)).isEmpty():
         snapshot = staging.blacklist_snapshot(feeds.blacklist).where(F.col("snapshot_date") == F.lit(day))
         daily.merge_into_history(wh, "passport_blacklist", snapshot, day)
     out, _ = wh.read_version(daily.HISTORY["passport_blacklist"], at_or_before=day)
@@ -145,7 +144,7 @@ def append_transaction_facts(spark: SparkSession, folder: str, rerun_day: dt.dat
     """Store every file's lines as facts partitioned by batch date, then load one day again."""
     wh = _warehouse(spark, root, "facts")
     feeds = FeedTables.read(spark, folder)
-    wh.write_days(daily.fact_rows(feeds.transactions), daily.FACTS, "batch_date")
+    daily.store_lines(wh, feeds.transactions, [b.business_date for b in daily.day_batches(feeds.files) if b.transactions_file])
     for b in daily.day_batches(feeds.files):
         if b.business_date == rerun_day:
             daily.stage_transactions(wh, feeds, b)

@@ -7,7 +7,9 @@ written, so its days appear all at once, and a load that stops changes nothing.
 
 * ``facts/transactions``: transaction facts by ``batch_date``, replaced as a whole
   when the day is loaded again;
-* ``quarantine/transactions``: invalid lines of that day's file;
+* ``counted/transactions``: the transactions that count, one row each, by their own day. A load
+  changes only the ids its files hold, and a report reads its days alone;
+* ``quarantine/<table>``: invalid lines of that day's file;
 * ``history/<table>``: one complete history version per ``load_date``. A load reads
   the latest version dated before it and writes a new one;
 * ``watermarks``: the watermark table after each load;
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fraudmart.schemas import REPORT_SCHEMA
+from fraudmart.session import hadoop_path
 
 PUBLISHED = "published"
 
@@ -41,13 +44,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._loading: dict[str, dict[str, str]] | None = None
 
-    # File-system access goes through Hadoop's API, so any storage Spark can use works.
-
     def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf), p
+        return hadoop_path(self.spark, path)
 
     def exists(self, *parts: str) -> bool:
         """Whether a folder (path parts under the root) exists."""
@@ -167,4 +165,5 @@ REPORT_DAY_SCHEMA = T.StructType([*REPORT_SCHEMA.fields, T.StructField("report_d
 
 
 def report_with_day(report: DataFrame) -> DataFrame:
-    return report.withColumn("report_day", F.to_date("report_dt"))
+    """Report rows with the day they are stored under: that of the operation, whenever it was reported."""
+    return report.withColumn("report_day", F.to_date("event_dt"))

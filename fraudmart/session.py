@@ -54,6 +54,12 @@ def ship_by_value(*modules) -> None:
         cloudpickle.register_pickle_by_value(m)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system in Hadoop's API, so that any storage Spark can use works."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 

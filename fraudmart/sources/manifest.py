@@ -9,6 +9,8 @@ is listed but not supported.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,14 @@ from fraudmart.schemas import FEEDS
 FEED_COLUMNS = {"transactions": "transactions_file", "terminals": "terminals_file",
                 "passport_blacklist": "blacklist_file"}
 
+# What the archive adds to a file's name.
+ARCHIVED = r"(\.[0-9]+)?\.backup$"
+
+
+def landed_name(stored_name: str) -> str:
+    """The name under which an archived file landed."""
+    return re.sub(ARCHIVED, "", stored_name)
+
 
 def split_file_name(name: F.Column) -> dict[str, F.Column]:
     """feed, file_date and extension of a landed file name, each null when absent."""

@@ -28,7 +28,7 @@ from fraudmart.plans.daily import DayBatch
 from fraudmart.plans.warehouse import Warehouse
 from fraudmart.sources import feeds as feed_files
 from fraudmart.sources.manifest import split_file_name
-from fraudmart.sources.tables import BankTables, FeedTables
+from fraudmart.sources.tables import BankTables
 
 LANDED = "stream/landed"
 PROGRESS = "stream/progress"
@@ -118,16 +118,7 @@ class DailyReportStream:
         def name(p: str | None) -> str | None:
             return p.rsplit("/", 1)[-1] if p else None
 
-        tables = FeedTables(
-            transactions=(feed_files.transaction_lines(self.spark, paths("transactions"))
-                          if paths("transactions") else _empty_lines(self.spark)),
-            terminals=(feed_files.terminal_rows_of(self.spark, paths("terminals"))
-                       if paths("terminals") else _empty_terminals(self.spark)),
-            blacklist=(feed_files.blacklist_rows_of(self.spark, paths("passport_blacklist"))
-                       if paths("passport_blacklist") else _empty_blacklist(self.spark)),
-            bank=self.bank,
-            files=self.spark.createDataFrame([], "file_name string, landed_ts timestamp_ntz, size_bytes bigint"),
-        )
+        tables = feed_files.read_files(self.spark, {feed: paths(feed) for feed in ALL_FEEDS}, self.bank)
         batches = [DayBatch(d, name(by_day[d].get("transactions")), name(by_day[d].get("terminals")),
                             name(by_day[d].get("passport_blacklist"))) for d in days]
         progress = self.spark.createDataFrame([(path, d) for d in days for path in by_day[d].values()], PROGRESS_SCHEMA)
@@ -136,20 +127,6 @@ class DailyReportStream:
             self.wh.write_days(progress, PROGRESS, "report_day", days)
 
 
-def _empty_lines(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "trans_id string, trans_date timestamp_ntz, amt string, card_num string, "
-                                     "oper_type string, oper_result string, terminal string, feed_file string")
-
-
-def _empty_terminals(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "terminal_id string, terminal_type string, terminal_city string, "
-                                     "terminal_address string, snapshot_file string")
-
-
-def _empty_blacklist(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "entry_dt date, passport_num string, list_file string")
-
-
 def stored_hits(wh: Warehouse, label: str | None = None) -> DataFrame:
     """Rule hits stored by the daily runs, optionally of one rule label."""
     hits = wh.read_days(daily.HITS, daily.HIT_SCHEMA)

@@ -76,3 +76,16 @@ def test_older_snapshot_refused(spark, state):
     feeds, wh, batches = state
     with pytest.raises(ValueError):
         daily.merge_histories(wh, feeds, batches[START])
+
+
+def test_an_empty_blacklist_file_retires_every_passport(spark):
+    """On 1 March the list restarts with a file without rows; daily loads and the backfill agree on it."""
+    feeds, day = FeedTables.read(spark, data_dir("odd")), dt.date(2024, 3, 1)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="fraudmart-bl-"))
+    daily.backfill(wh, feeds, day - dt.timedelta(days=1), with_report=False)
+    batch = next(b for b in daily.day_batches(feeds.files) if b.business_date == day)
+    daily.merge_histories(wh, feeds, batch)
+    merged, _ = wh.read_version(daily.HISTORY["passport_blacklist"], at_or_before=day)
+    assert rows_of_spark(merged) == rows_of_spark(FraudInputs(daily.feeds_until(feeds, day)).blacklist_history)
+    still_open = merged.where(F.year("effective_to") == 2999)
+    assert still_open.count() > 0 and still_open.where("not is_tombstone").isEmpty()

@@ -5,6 +5,7 @@ import datetime as dt
 import io
 import tempfile
 
+from compare import rows_of_spark
 from conftest import data_dir
 from fraudmart.plans import daily
 from fraudmart.plans.inputs import FraudInputs
@@ -20,21 +21,19 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
-def test_daily_report_prunes_the_fact_scan(spark):
+def test_daily_report_reads_its_day_and_the_evening_before(spark):
     feeds = FeedTables.read(spark, data_dir("sf0.001"))
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="fraudmart-plan-"))
-    daily.backfill(wh, feeds, dt.date(2024, 3, 14), with_report=False)
-    plan = _plan(daily.report_hits_for_days(wh, feeds.bank, [dt.date(2024, 3, 15)]))
-    scans = [block for block in plan.split("\n\n") if "facts/transactions" in block and "Scan parquet" in block]
+    daily.backfill(wh, feeds, dt.date(2024, 3, 15), with_report=False)
+    hits = daily.report_hits_for_days(wh, feeds.bank, [dt.date(2024, 3, 15)])
+    plan = _plan(hits)
+    assert "facts/transactions" not in plan
+    scans = [block for block in plan.split("\n\n") if "counted/transactions" in block and "Scan parquet" in block]
     assert scans
     for block in scans:
-        assert "PartitionFilters: [isnotnull(batch_date" in block and "<= 2024-03-15" in block
-    # Ids come from the window alone; all lines of those transactions then decide which one counts.
-    finders = [b for b in scans if "GreaterThanOrEqual(trans_date,2024-03-14T23:00)" in b]
-    assert finders
-    for block in finders:
-        assert "LessThan(trans_date,2024-03-16T00:00)" in block
-        assert "oper_type" not in block
+        filters = next(line for line in block.splitlines() if line.startswith("PartitionFilters"))
+        assert "trans_day" in filters and "2024-03-15" in filters and "2024-03-13" not in filters and "2024-03-16" not in filters
+    assert rows_of_spark(hits) == rows_of_spark(FraudInputs(feeds).rule_hits_on([dt.date(2024, 3, 15)]))
 
 
 def test_report_plan_stays_in_the_jvm(spark):
