@@ -189,29 +189,30 @@ def _continues(prev: str = "prev_1") -> Column:
     )
 
 
-def probing_successes(transactions: DataFrame, min_rejects: int = 3, window_minutes: int = 20) -> DataFrame:
-    """Successes that end at least `min_rejects` falling rejects within the window before them.
+def probing_spans(transactions: DataFrame, most_rejects: int) -> DataFrame:
+    """Successes right after a falling reject, with `spans`: the seconds since the last, last but one ... falling reject.
 
-    The rejects in the window are the rows right before the success, so only
-    the last `min_rejects` rows of the card matter: each must continue the run
-    (reject, greater amount than the next), and the earliest must lie within
-    the window, inclusive. Runs may cross midnight.
+    An entry is null from the first row on that is no reject or breaks the fall. Runs may cross midnight.
     """
-    k = min_rejects
     rows = transactions.select("trans_id", "trans_date", "amt", "card_num", "oper_result")
     scanned = ordered_scan(
         rows, ["card_num"], CARD_ORDER, _card_bucket(),
-        lag_cols=["oper_result", "amt", "trans_date"], lags=k,
+        lag_cols=["oper_result", "amt", "trans_date"], lags=most_rejects,
     )
-    cond = F.col("oper_result") == F.lit(RESULT_SUCCESS)
-    cur_amt = F.col("amt")
-    for j in range(1, k + 1):
+    falls, amount, spans = F.lit(True), F.col("amt"), []
+    for j in range(1, most_rejects + 1):
         p = F.col(f"prev_{j}")
-        cond = cond & F.coalesce((p["oper_result"] == F.lit(RESULT_REJECT)) & (p["amt"] > cur_amt), F.lit(False))
-        cur_amt = p["amt"]
-    window_start = F.col("trans_date") - F.make_dt_interval(mins=F.lit(window_minutes))
-    cond = cond & (F.col(f"prev_{k}.trans_date") >= window_start)
-    return scanned.where(cond).select("trans_id", "trans_date", "amt", "card_num", "oper_result")
+        falls = falls & F.coalesce((p["oper_result"] == F.lit(RESULT_REJECT)) & (p["amt"] > amount), F.lit(False))
+        spans.append(F.when(falls, seconds_between(p["trans_date"], "trans_date")))
+        amount = p["amt"]
+    ends = scanned.where(F.col("oper_result") == F.lit(RESULT_SUCCESS)).select(*rows.columns, F.array(*spans).alias("spans"))
+    return ends.where(F.col("spans")[0].isNotNull())
+
+
+def probing_successes(transactions: DataFrame, min_rejects: int = 3, window_minutes: int = 20) -> DataFrame:
+    """Successes that end at least `min_rejects` falling rejects within the window before them, inclusive."""
+    ends = probing_spans(transactions, min_rejects)
+    return ends.where(F.col("spans")[min_rejects - 1] <= 60 * window_minutes).drop("spans")
 
 
 def amount_probing(transactions: DataFrame, holders: DataFrame, min_rejects: int = 3,

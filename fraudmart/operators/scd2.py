@@ -149,6 +149,15 @@ def extend_history(
             .unionByName(later.select(*_history_select(business_cols))))
 
 
+def rewind(history: DataFrame, load_ts: dt.datetime, business_cols: Sequence[str]) -> DataFrame:
+    """The history as it was just before the load at `load_ts`: later versions gone, those they closed open again."""
+    kept = history.where(F.col("effective_from") < ts_literal(load_ts))
+    kept = kept.withColumn("effective_to", F.when(F.col("effective_to") >= minus_one_second(ts_literal(load_ts)), open_end())
+                           .otherwise(F.col("effective_to")))
+    is_live = (F.col("effective_to") == open_end()) & ~F.col("is_tombstone")
+    return kept.withColumn("deleted_flg", F.when(is_live, F.lit("N")).otherwise(F.lit("Y"))).select(*_history_select(business_cols))
+
+
 def open_rows(history: DataFrame) -> DataFrame:
     return history.where(F.col("effective_to") == open_end())
 
@@ -315,5 +324,5 @@ def change_log(history: DataFrame, key: str, tracked: str, old_name: str, new_na
 __all__ = [
     "OPEN_END", "history_from_snapshots", "merge_snapshot", "as_of", "new_rows", "changed_rows",
     "deleted_keys", "insert_new", "apply_changes", "apply_deletes", "change_log", "current_rows",
-    "open_rows", "last_load", "extend_history",
+    "open_rows", "last_load", "extend_history", "rewind",
 ]

@@ -85,13 +85,14 @@ def staged_transactions(lines: DataFrame, file_col: str = "feed_file", keep_file
     return pick_counted(valid_lines(lines, file_col), file_col, keep_file)
 
 
-def pick_counted(typed: DataFrame, file_col: str | None = None, keep_file: bool = False) -> DataFrame:
+def pick_counted(typed: DataFrame, file_col: str | None = None, keep_file: bool = False, late: bool = False) -> DataFrame:
     """Counted transactions from typed lines that carry their file's `business_date`.
 
+    With `late`, lines of files dated after the transaction's own day count too.
     Runs as one aggregation keyed by trans_id, so its partial step also folds
     exact repeats before the shuffle.
     """
-    v = typed.where(F.col("business_date") <= F.to_date("trans_date"))
+    v = typed if late else typed.where(F.col("business_date") <= F.to_date("trans_date"))
     fields = [F.col("business_date"), F.col("amt"), F.col("oper_result"), F.col("trans_date"),
               F.col("card_num"), F.col("oper_type"), F.col("terminal")]
     if file_col is not None:

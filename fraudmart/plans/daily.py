@@ -40,6 +40,7 @@ from fraudmart.schemas import (
     WATERMARK_START,
 )
 from fraudmart.sources import manifest
+from fraudmart.sources.feeds import Staged
 from fraudmart.sources.tables import BankTables, FeedTables
 
 FACTS = "facts/transactions"
@@ -157,6 +158,11 @@ def store_lines(wh: Warehouse, lines: DataFrame, days: list[dt.date]) -> set[dt.
         return merge_counted(wh, days, None if replaced is None or replaced.isEmpty() else replaced)
 
 
+def store_rejected(wh: Warehouse, staged: Staged, table: str, file_col: str) -> None:
+    """Quarantine the rows that loading some files set aside, by the date of their file."""
+    wh.write_days(staged.rejected.withColumn("batch_date", file_date(file_col)), table, "batch_date")
+
+
 def counted_rows(facts: DataFrame) -> DataFrame:
     """The transactions that count among fact rows, with their own day."""
     picked = staging.pick_counted(facts.withColumnRenamed("batch_date", "business_date"))
@@ -251,6 +257,19 @@ def extend_stored_history(wh: Warehouse, table: str, snapshots: DataFrame, days:
     wh.write_version(h, HISTORY[table], days[-1])
 
 
+def replace_snapshot(wh: Warehouse, table: str, snapshots: DataFrame, day: dt.date, load_dates: list[dt.date]) -> None:
+    """Correct the latest history version after the snapshot of `day` changed; later loads are applied again.
+
+    `snapshots` has the rows of `day` and of all later loads, `load_dates` every load so far. Versions that ended
+    before the load preceding `day` stay as they are; the corrected history is a new version of the same date.
+    """
+    key, cols, schema = HISTORY_SPECS[table]
+    stored, version = wh.read_version(HISTORY[table], schema=schema)
+    before = max((d for d in load_dates if d < day), default=None)
+    again = wh.spark.createDataFrame([(d,) for d in sorted({*load_dates, day}) if d >= day], "snapshot_date date")
+    wh.write_version(scd2.extend_history(scd2.rewind(stored, midnight(day), cols), snapshots, again, key, cols, before), HISTORY[table], version)
+
+
 def terminal_snapshot_of(feeds: FeedTables, file_names: list[str]) -> DataFrame:
     return staging.terminal_snapshot(feeds.terminals.where(F.col("snapshot_file").isin(file_names)))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,10 @@ class FraudInputs:
     is a plan that Catalyst optimises as part of the query using it.
     """
 
-    def __init__(self, feeds: FeedTables):
+    def __init__(self, feeds: FeedTables, transactions: DataFrame | None = None):
+        """`transactions` takes the place of the counted transactions of the feeds."""
         self.feeds = feeds
+        self._transactions = transactions
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> FraudInputs:
@@ -34,7 +37,17 @@ class FraudInputs:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return staging.staged_transactions(self.feeds.transactions)
+        return self._transactions if self._transactions is not None else staging.staged_transactions(self.feeds.transactions)
+
+    def staged_between(self, start: dt.datetime, end: dt.datetime) -> DataFrame:
+        """The counted transactions from `start` to before `end`.
+
+        The time limits reach the files and find the ids; all lines of these ids then decide which one counts.
+        """
+        lines = self.feeds.transactions
+        inside = (F.col("trans_date") >= ts_literal(start)) & (F.col("trans_date") < ts_literal(end))
+        ids = lines.where(inside).select("trans_id").distinct()
+        return staging.staged_transactions(lines.join(ids, "trans_id", "left_semi")).where(inside)
 
     @cached_property
     def holders(self) -> DataFrame:
@@ -123,12 +136,8 @@ class FraudInputs:
         longest look-back, of rule 3) to the end of the last day, so the ordered
         scans of rules 3 and 4 touch those days only.
         """
-        import datetime as dt
-
-        first, last = min(days), max(days)
-        start = dt.datetime(first.year, first.month, first.day) - dt.timedelta(hours=1)
-        end = dt.datetime(last.year, last.month, last.day) + dt.timedelta(days=1)
-        window = self.staged.where((F.col("trans_date") >= ts_literal(start)) & (F.col("trans_date") < ts_literal(end)))
+        start = dt.datetime.combine(min(days), dt.time()) - dt.timedelta(hours=1)
+        window = self.staged_between(start, dt.datetime.combine(max(days), dt.time()) + dt.timedelta(days=1))
         on_days = window.where(F.to_date("trans_date").isin(days))
         enriched = enrich.enrich_transactions(on_days, self.holders)
         blocked = enrich.with_blocked_from(enriched, self.blocks)

@@ -48,7 +48,8 @@ def parse_decimal_comma(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_day_transactions(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
     """Counted transactions dated on one business day."""
-    return enrich.business_day(_inputs(spark, folder).staged, day)
+    start = dt.datetime.combine(day, dt.time())
+    return _inputs(spark, folder).staged_between(start, start + dt.timedelta(days=1))
 
 
 # Feed listing
@@ -182,8 +183,9 @@ def declining_reject_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def card_timeline(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY) -> DataFrame:
     """One day's enriched operations numbered per card in time order."""
-    inp = _inputs(spark, folder)
-    return rules.card_timeline(inp.enriched, day)
+    inp, start = _inputs(spark, folder), dt.datetime.combine(day, dt.time())
+    on_day = inp.staged_between(start, start + dt.timedelta(days=1))
+    return rules.card_timeline(enrich.enrich_transactions(on_day, inp.holders), day)
 
 
 def probing_chains(spark: SparkSession, folder: str) -> DataFrame:

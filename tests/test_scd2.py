@@ -115,3 +115,27 @@ def test_extend_history_equals_one_pass_build(spark):
         last = dates.where(F.col("snapshot_date") <= F.lit(cut)).agg(F.max("snapshot_date")).collect()[0][0]
         ext = scd2.extend_history(before, snap, dates, "terminal_id", TERMINAL_FIELDS, last)
         assert rows_of_spark(ext) == rows_of_spark(full)
+
+
+def test_a_replaced_snapshot_leaves_no_trace_of_the_wrong_one(spark, tmp_path):
+    """Made-up terminals that come, move, leave and return only in the wrong file, or in the next one too."""
+    from fraudmart.plans import daily
+    from fraudmart.plans.warehouse import Warehouse
+
+    dates = [dt.date(2024, 2, n) for n in (1, 2, 5, 6)]
+    good = {1: {"A": "x", "B": "x", "C": "x"}, 2: {"A": "x", "B": "y", "C": "x"}, 5: {"A": "x", "B": "y", "E": "x"}, 6: {"A": "z", "B": "y", "D": "x"}}
+    wrong = good | {5: {"A": "z", "C": "w", "D": "x", "F": "x"}}
+
+    def snapshots(files):
+        return spark.createDataFrame([(k, "POS", city, None, dt.date(2024, 2, n)) for n, rows in files.items() for k, city in rows.items()],
+                                     "terminal_id string, terminal_type string, terminal_city string, terminal_address string, snapshot_date date")
+
+    def history(files):
+        return scd2.history_from_snapshots(snapshots(files), spark.createDataFrame([(d,) for d in dates], "snapshot_date date"), "terminal_id", TERMINAL_FIELDS)
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.write_version(history(wrong), daily.HISTORY["terminals"], dates[-1])
+    for _ in range(2):  # the second time changes nothing
+        daily.replace_snapshot(wh, "terminals", snapshots({n: good[n] for n in (5, 6)}), dates[2], dates)
+        stored, _ = wh.read_version(daily.HISTORY["terminals"], schema=daily.TERMINAL_HISTORY_SCHEMA)
+        assert rows_of_spark(stored) == rows_of_spark(history(good))
