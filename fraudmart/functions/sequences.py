@@ -21,11 +21,14 @@ the key's row count.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudmart.functions.columns import seconds_between, ts_literal
+
 _B = "__scan_bucket"
 _RN = "__scan_rn"
 _SUM = "__scan_summary"
@@ -38,6 +41,23 @@ def hour_bucket(ts: str | Column) -> Column:
     return days * F.lit(24) + F.hour(c).cast("long")
 
 
+def recent_scan(df: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], look_back: dt.timedelta,
+                lag_cols: Sequence[str], lags: int, bucket: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
+    """Add `prev_1` .. `prev_<lags>`, as ``ordered_scan`` does, where those rows lie within `look_back`.
+
+    An earlier row beyond that may be there or null, so compare its time. `order` starts with `time`, in whole
+    seconds. Each row is in its own bucket and in those that begin within `look_back` after it; the longer
+    buckets are, the fewer copies, and the shorter, the smaller a busy key's groups.
+    """
+    seconds = seconds_between(ts_literal("1970-01-01"), time)
+    size = int(bucket.total_seconds())
+    first, last = (F.floor((seconds + n) / size) for n in (0, int(look_back.total_seconds())))
+    rows = df.withColumn("__own", first).withColumn(_B, F.explode(F.sequence("__own", last)))
+    in_order = Window.partitionBy(*keys, _B).orderBy(*order)
+    earlier = [F.lag(F.struct(*lag_cols), n).over(in_order).alias(f"prev_{n}") for n in range(1, lags + 1)]
+    return rows.select("*", *earlier).where(F.col(_B) == F.col("__own")).drop("__own", _B)
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],

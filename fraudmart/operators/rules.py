@@ -9,8 +9,9 @@ Rule 4: a success ending at least three falling rejects within twenty minutes
         rejects spanning twenty minutes or more within one day.
 
 Rules 1 and 2 are filters over enriched transactions. Rules 3 and 4 order each
-card's operations in time through ``ordered_scan``, which splits a busy card's
-timeline into hourly buckets, so a hot card does not serialise on one task.
+card's operations in time through ``recent_scan``, or ``ordered_scan`` where all
+earlier operations matter. Both split a busy card's timeline into buckets, so a
+hot card does not serialise on one task.
 Rules 3 and 4 scan the counted transactions (bank match or not, as the order of
 operations includes them) and join the card holder only to their hits.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import date_literal, seconds_between
-from fraudmart.functions.sequences import hour_bucket, ordered_scan
+from fraudmart.functions.sequences import hour_bucket, ordered_scan, recent_scan
 from fraudmart.operators.enrich import HOLDER_COLUMNS, business_day
 from fraudmart.operators.report import report_rows
 from fraudmart.schemas import (
@@ -36,6 +37,7 @@ from fraudmart.schemas import (
 )
 
 CARD_ORDER = ["trans_date", "trans_id"]
+HOP_LIMIT = dt.timedelta(hours=1)
 
 
 def _card_bucket() -> Column:
@@ -95,17 +97,19 @@ def invalid_contract(enriched: DataFrame) -> DataFrame:
 
 # Rule 3: city hops.
 
-def previous_city(located: DataFrame) -> DataFrame:
+def previous_city(located: DataFrame, within: dt.timedelta | None = None) -> DataFrame:
     """Each located operation with the card's previous located operation.
 
     `located` is the output of ``terminal_lookup``. Adds prev_trans_id,
     prev_city, prev_trans_date and prev_terminal (null on a card's first row).
-    Equal times are ordered by trans_id.
+    Equal times are ordered by trans_id. With `within`, previous operations further back may be missing, which
+    spares most of the work.
     """
-    scanned = ordered_scan(
-        located, ["card_num"], CARD_ORDER, _card_bucket(),
-        lag_cols=["trans_id", "terminal_city", "trans_date", "terminal"], lags=1,
-    )
+    lag_cols = ["trans_id", "terminal_city", "trans_date", "terminal"]
+    if within is None:
+        scanned = ordered_scan(located, ["card_num"], CARD_ORDER, _card_bucket(), lag_cols=lag_cols, lags=1)
+    else:
+        scanned = recent_scan(located, ["card_num"], "trans_date", CARD_ORDER, within, lag_cols, 1)
     return scanned.select(
         *located.columns,
         F.col("prev_1.trans_id").alias("prev_trans_id"),
@@ -189,16 +193,15 @@ def _continues(prev: str = "prev_1") -> Column:
     )
 
 
-def probing_spans(transactions: DataFrame, most_rejects: int) -> DataFrame:
+def probing_spans(transactions: DataFrame, most_rejects: int, window_minutes: int) -> DataFrame:
     """Successes right after a falling reject, with `spans`: the seconds since the last, last but one ... falling reject.
 
-    An entry is null from the first row on that is no reject or breaks the fall. Runs may cross midnight.
+    An entry is null from the first row on that is no reject or breaks the fall, and may be null beyond the window.
+    Runs may cross midnight.
     """
     rows = transactions.select("trans_id", "trans_date", "amt", "card_num", "oper_result")
-    scanned = ordered_scan(
-        rows, ["card_num"], CARD_ORDER, _card_bucket(),
-        lag_cols=["oper_result", "amt", "trans_date"], lags=most_rejects,
-    )
+    scanned = recent_scan(rows, ["card_num"], "trans_date", CARD_ORDER, dt.timedelta(minutes=window_minutes),
+                          ["oper_result", "amt", "trans_date"], most_rejects)
     falls, amount, spans = F.lit(True), F.col("amt"), []
     for j in range(1, most_rejects + 1):
         p = F.col(f"prev_{j}")
@@ -211,7 +214,7 @@ def probing_spans(transactions: DataFrame, most_rejects: int) -> DataFrame:
 
 def probing_successes(transactions: DataFrame, min_rejects: int = 3, window_minutes: int = 20) -> DataFrame:
     """Successes that end at least `min_rejects` falling rejects within the window before them, inclusive."""
-    ends = probing_spans(transactions, min_rejects)
+    ends = probing_spans(transactions, min_rejects, window_minutes)
     return ends.where(F.col("spans")[min_rejects - 1] <= 60 * window_minutes).drop("spans")
 
 

@@ -53,7 +53,7 @@ WATERMARKS = "watermarks"
 HISTORY = {"terminals": "history/terminals", "passport_blacklist": "history/passport_blacklist"}
 TARGETS = ("transactions", "terminals", "passport_blacklist")
 DEFAULT_SCHEMA_NAME = "fraudmart"
-LOOKBACK = dt.timedelta(hours=1)
+LOOKBACK = rules.HOP_LIMIT
 
 TERMINAL_HISTORY_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in TERMINAL_FIELDS]
@@ -379,7 +379,7 @@ def report_hits_for_days(wh: Warehouse, bank: BankTables, days: list[dt.date]) -
     on_days = counted.where(F.col("trans_day").isin(days))
     enriched = enrich.enrich_transactions(on_days, holders)
     blocked = enrich.with_blocked_from(enriched, enrich.blacklist_blocks_from_history(bl))
-    with_prev = rules.previous_city(enrich.terminal_lookup(counted, term))
+    with_prev = rules.previous_city(enrich.terminal_lookup(counted, term), rules.HOP_LIMIT)
     hits = (
         rules.passport_fraud(blocked)
         .unionByName(rules.invalid_contract(enriched))

@@ -112,7 +112,7 @@ class FraudInputs:
         return rules.invalid_contract(self.enriched)
 
     def city_hop(self) -> DataFrame:
-        return rules.city_hop(self.with_previous, self.holders)
+        return rules.city_hop(rules.previous_city(self.located, rules.HOP_LIMIT), self.holders)
 
     def amount_probing(self) -> DataFrame:
         return rules.amount_probing(self.staged, self.holders)
@@ -141,7 +141,7 @@ class FraudInputs:
         on_days = window.where(F.to_date("trans_date").isin(days))
         enriched = enrich.enrich_transactions(on_days, self.holders)
         blocked = enrich.with_blocked_from(enriched, self.blocks)
-        with_prev = rules.previous_city(enrich.terminal_lookup(window, self.terminal_history))
+        with_prev = rules.previous_city(enrich.terminal_lookup(window, self.terminal_history), rules.HOP_LIMIT)
         hits = (
             rules.passport_fraud(blocked)
             .unionByName(rules.invalid_contract(enriched))

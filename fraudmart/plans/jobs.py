@@ -161,7 +161,7 @@ def city_change(spark: SparkSession, folder: str) -> DataFrame:
 def city_hop_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Both operations of each one-hour city hop, with terminals, cities and the gap."""
     inp = _inputs(spark, folder)
-    return rules.city_hop_pairs(inp.with_previous, inp.holders)
+    return rules.city_hop_pairs(rules.previous_city(inp.located, rules.HOP_LIMIT), inp.holders)
 
 
 def amount_probing(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,7 +47,7 @@ def test_compromise_points(planted):
 
 
 def test_backtest_counts_each_setting(planted):
-    out = ask.threshold_backtest(planted.with_previous, planted.staged, planted.holders).collect()
+    out = ask.threshold_backtest(planted.located, planted.staged, planted.holders).collect()
     assert len(out) == 13
     probes = {(r.minutes, r.min_rejects): (r.hits, r.cards) for r in out if r.event_type == LABEL_PROBING}
     assert probes == {(10, 2): (3, 2), (20, 2): (3, 2), (30, 2): (3, 2), (10, 3): (0, 0), (20, 3): (3, 2), (30, 3): (3, 2),

@@ -7,6 +7,7 @@ import tempfile
 
 from compare import rows_of_spark
 from conftest import data_dir
+from fraudmart.operators import rules
 from fraudmart.plans import daily
 from fraudmart.plans.inputs import FraudInputs
 from fraudmart.plans.warehouse import Warehouse
@@ -47,3 +48,9 @@ def test_report_columns_are_pruned_at_the_scan(spark):
     accounts = [block for block in plan.split("\n\n") if "accounts.parquet" in block and "Scan parquet" in block]
     assert accounts and all("ReadSchema: struct<account:string,client:string,valid_to:date>" in block
                             for block in accounts)
+
+
+def test_probing_orders_cards_in_one_shuffle(spark):
+    inputs = FraudInputs.read(spark, data_dir("sf0.001"))
+    before, after = (_plan(df).count(") Exchange\n") for df in (inputs.staged, rules.probing_successes(inputs.staged)))
+    assert after == before + 1

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fraudmart.functions.sequences import ordered_scan
+from fraudmart.functions.sequences import ordered_scan, recent_scan
 
 
 def _rows(seed: int, n: int = 400):
@@ -42,3 +42,16 @@ def test_scan_matches_plain_windows(spark, seed, minutes):
     )
     want = {r["id"]: (r["a"], r["b"], r["c"], r["d"], r["e"], r["f"]) for r in want.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("seed,minutes", [(5, 1), (6, 7), (7, 20), (8, 100000)])
+def test_recent_scan_finds_rows_within_its_look_back(spark, seed, minutes):
+    df = spark.createDataFrame(_rows(seed), "k string, t timestamp_ntz, id string, v int, m boolean")
+    back, w = dt.timedelta(minutes=20), Window.partitionBy("k").orderBy("t", "id")
+    got = recent_scan(df, ["k"], "t", ["t", "id"], back, ["id", "t"], 3, dt.timedelta(minutes=minutes))
+    want = df.select("*", *[F.lag(F.struct("id", "t"), n).over(w).alias(f"prev_{n}") for n in (1, 2, 3)])
+
+    def recent(rows):
+        return {r["id"]: [p["id"] if p and p["t"] >= r["t"] - back else None for p in (r["prev_1"], r["prev_2"], r["prev_3"])] for r in rows.collect()}
+
+    assert got.count() == 400 and recent(got) == recent(want)
