@@ -65,7 +65,7 @@ class BankTables:
         """
 
         def table(name: str, key: str) -> DataFrame:
-            query = f"(SELECT t.*, abs(hashtext({key})) % {num_partitions} AS slice FROM {schema}.{name} t) s"
+            query = f"(SELECT t.*, (hashtext({key}) & 2147483647) % {num_partitions} AS slice FROM {schema}.{name} t) s"
             return spark.read.jdbc(url, query, column="slice", lowerBound=0, upperBound=num_partitions,
                                    numPartitions=num_partitions, properties=properties).drop("slice")
 

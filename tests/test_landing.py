@@ -4,7 +4,6 @@ import datetime as dt
 
 import pytest
 
-from compare import rows_of_spark
 from conftest import data_dir
 from fraudmart.plans import daily
 from fraudmart.plans.landing import LandingFolder
