@@ -3,9 +3,9 @@
 Trees are fitted on a bounded sample and every vector is filed in one leaf of each. A query walks all trees
 at once: one priority queue holds the branches of the whole forest, and the most promising is opened next
 until enough candidates lie in the opened leaves. How many are enough is measured: some queries are compared
-with every vector, and leaves are opened until these queries find nearly all of their true neighbours. If that
-takes as many comparisons as there are vectors, each query meets every vector once instead. Queries then meet
-the vectors of their leaves, leaf by leaf, and cosines are computed exactly.
+with every vector, and leaves are opened until these queries find nearly all of their true neighbours.
+Neighbouring leaves share a bucket, which one task reads; there a query meets the vectors of the leaves that
+it opened, and cosines are computed exactly.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ from fraudmart.llm.tables import stored
 from fraudmart.session import ship_by_value
 
 SAMPLE_ROWS = 50_000
-LEAF_ROWS = 256
-TREES = 10
-SEARCH_ROWS = 6000
+LEAF_ROWS = 64
+TREES = 4
+LEAST_CANDIDATES = 1000
 PROBES = 200
 LEAST_RECALL = 0.95
-MOST_LEAF_ROWS = 8192
+BUCKET_ROWS = 8192
+FOREST_BYTES = 64 << 20  # the forest travels with every task
 
 
 @dataclass
@@ -77,16 +78,38 @@ class Forest:
                 break
         return found
 
-    def share_to_find(self, query: np.ndarray, others: np.ndarray, most: float) -> np.ndarray:
-        """For each of `others`, the share of the sample in the leaves opened until it is found; infinite beyond `most`."""
-        homes, out, covered = self.leaves(others), np.full(len(others), np.inf), 0.0
+    def share_to_find(self, query: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each of `others`, the share of the sample in the leaves opened until it is found."""
+        missing: dict[int, list[int]] = {}
+        for i, homes in enumerate(self.leaves(others)):
+            for leaf in homes:
+                missing.setdefault(int(leaf), []).append(i)
+        out, covered, left = np.full(len(others), np.inf), 0.0, len(others)
         for leaf in self.walk(query):
             covered += self.share[leaf]
-            out[np.isinf(out) & (homes == leaf).any(1)] = covered
-            if covered >= most or not np.isinf(out).any():
+            for i in missing.get(leaf, ()):
+                if np.isinf(out[i]):
+                    out[i], left = covered, left - 1
+            if not left:
                 break
         return out
 
+    def buckets(self, rows: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each leaf its bucket of about `most` of `rows` vectors, and for each bucket into how many parts it is dealt.
+
+        Leaves are numbered so that neighbours follow each other. Only a leaf that is too large by itself has parts.
+        """
+        bucket, sizes, last = np.zeros(len(self.share), np.int64), [], -1
+        leaves = np.nonzero(self.near < 0)[0]
+        for leaf, tree in zip(leaves, np.searchsorted(self.roots, leaves, "right")):
+            size = self.share[leaf] * rows
+            if tree != last or sizes[-1] + size > most:  # trees share no bucket, so a vector is in it once
+                sizes.append(0.0)
+            sizes[-1] += size
+            last = tree
+            bucket[leaf] = len(sizes) - 1
+        return bucket, np.maximum(1, np.ceil(np.array(sizes) / most)).astype(np.int64)
+
 
 def grow(sample: np.ndarray, trees: int, leaf_share: float, seed: int = 1) -> Forest:
     """Split the sample at the median along the line between two random members until leaves are small."""
@@ -128,7 +151,7 @@ def unit(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return x, x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def true_neighbours(kept: DataFrame, probes: pa.Table, k: int) -> pa.Table:
+def true_neighbours(kept: DataFrame, probes: pa.Table, k: int) -> DataFrame:
     """For each probe (id, v) its k nearest other vectors among all of `kept`: probe, id, score, v."""
     asking, (_, queries) = probes.column("id").to_numpy(), unit(probes.column("v").combine_chunks())
 
@@ -143,12 +166,24 @@ def true_neighbours(kept: DataFrame, probes: pa.Table, k: int) -> pa.Table:
                                              ["probe", "id", "score", "v"])
 
     best = Window.partitionBy("probe").orderBy(F.desc("score"), "id")
-    return (kept.select("id", "v").mapInArrow(compare, "probe long, id long, score double, v array<double>").where("score >= -2")
-            .withColumn("n", F.row_number().over(best)).where(F.col("n") <= k).drop("n").toArrow())  # k rows for each probe
+    return (kept.select("id", "v").mapInArrow(compare, f"probe long, id long, score double, v {kept.schema['v'].dataType.simpleString()}").where("score >= -2")
+            .withColumn("n", F.row_number().over(best)).where(F.col("n") <= k).drop("n"))
+
+
+def share_needed(forest: Forest, kept: DataFrame, probes: pa.Table, k: int, recall: float) -> float:
+    """The share of the sample to open per query so that the probes find `recall` of their true neighbours."""
+    asking = unit(probes.column("v").combine_chunks())[1]
+
+    def walk(true: pa.Table) -> pa.Table:
+        return pa.table({"share": forest.share_to_find(asking[true.column("probe")[0].as_py()], unit(true.column("v").combine_chunks())[1])})
+
+    found = true_neighbours(kept, probes, k).groupBy("probe").applyInArrow(walk, "share double").toArrow()  # k rows for each probe
+    needed = np.sort(found.column("share").to_numpy())
+    return float(needed[int(np.ceil(recall * len(needed))) - 1]) if len(needed) else 0.0
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding",
-            trees: int = TREES, sample_rows: int = SAMPLE_ROWS, leaf_rows: int = LEAF_ROWS, search_rows: int = SEARCH_ROWS) -> DataFrame:
+            trees: int = TREES, sample_rows: int = SAMPLE_ROWS, leaf_rows: int = LEAF_ROWS, least_candidates: int = LEAST_CANDIDATES) -> DataFrame:
     """For each row that `is_query` selects, its k nearest other rows: query_id, rank, vec_id, score.
 
     Ties go to the smaller id; fewer than k rows come back only if there are no more. Vectors that are null,
@@ -156,7 +191,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
     Of equal vectors only the k + 1 with the smallest ids can be an answer, so the others are searched for but
     not searched through. Rows should have distinct ids.
     """
-    v = vectors[f"`{vector_column}`"].cast("array<double>")
+    v = vectors[f"`{vector_column}`"]
+    kind = "array<float>" if vectors.schema[vector_column].dataType.simpleString() == "array<float>" else "array<double>"
+    v = v.cast(kind)
     bad = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.select(vectors[f"`{id_column}`"].cast("long").alias("id"), v.alias("v"), is_query.alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & F.col("v").isNotNull()).where(~F.coalesce(bad, F.lit(False)) & F.exists("v", lambda x: x != 0))
@@ -166,20 +203,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
     kept = stored(rows.select("id", "v").withColumn("n", F.row_number().over(twins)).where(F.col("n") <= k + 1).drop("n"), "candidates")
     total = kept.count()
     sample = kept.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()
-    forest = grow(unit(sample.column("v").combine_chunks())[1] if total else np.zeros((0, 1)), trees, leaf_rows / max(1, total))
+    points = unit(sample.column("v").combine_chunks())[1] if total else np.zeros((0, 1))
+    node_bytes = 8 * points.shape[1] + 40
+    forest = grow(points, trees, max(leaf_rows / max(1, total), 4 * trees * node_bytes / FOREST_BYTES))
     queries = rows.where("asks").select("id", "v")
     asked = queries.groupBy("v").agg(F.min("id").alias("id")).select("id", "v")
-    share = trees * search_rows / max(1, total)
-    if share < 1 and (probes := asked.orderBy(F.xxhash64("id", F.lit(5)), "id").limit(PROBES).toArrow()).num_rows:
-        true = true_neighbours(kept, probes, k)
-        probe, (_, others), (_, asking) = true.column("probe").to_numpy(), unit(true.column("v").combine_chunks()), unit(probes.column("v").combine_chunks())
-        needed = np.concatenate([forest.share_to_find(asking[i], others[probe == i], 1.0) for i in np.unique(probe)])
-        share = max(share, float(np.sort(needed)[int(np.ceil(LEAST_RECALL * len(needed))) - 1]))
-    if share >= 1:  # one tree holds every vector once
-        trees, share = 1, np.inf
-        forest = grow(unit(sample.column("v").combine_chunks())[1] if total else np.zeros((0, 1)), trees, MOST_LEAF_ROWS / 2 / max(1, total))
-    # A leaf that holds too many vectors for one task is dealt out, and its queries visit every part.
-    parts = np.maximum(1, np.ceil(forest.share * total / MOST_LEAF_ROWS)).astype(np.int64)
+    probes = asked.orderBy(F.xxhash64("id", F.lit(5)), "id").limit(PROBES).toArrow()
+    share = trees * least_candidates / max(1, total)
+    if probes.num_rows:
+        share = max(share, share_needed(forest, kept, probes, k, LEAST_RECALL))
+    bucket, parts = forest.buckets(total, BUCKET_ROWS)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,40 +221,57 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
                 ids, leaf = some.column(0).to_numpy(), forest.leaves(unit(some.column(1))[1])
                 row = np.repeat(np.arange(len(ids)), trees)
                 leaf = leaf.ravel()
-                yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(ids[row] % parts[leaf]), some.column(0).take(pa.array(row)),
-                                                  some.column(1).take(pa.array(row))], ["leaf", "part", "id", "v"])
+                home = bucket[leaf]
+                yield pa.RecordBatch.from_arrays([pa.array(home), pa.array(ids[row] % parts[home]), pa.array(leaf), some.column(0).take(pa.array(row)),
+                                                  some.column(1).take(pa.array(row))], ["bucket", "part", "leaf", "id", "v"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 some = batch.slice(at, 256)
-                visits = [(leaf, part, i) for i, q in enumerate(unit(some.column(1))[1])
-                          for leaf in forest.search(q, share) for part in range(parts[leaf])]
-                leaf, part, row = np.array(visits, np.int64).reshape(-1, 3).T
-                yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(part), some.column(0).take(pa.array(row)),
-                                                  some.column(1).take(pa.array(row))], ["leaf", "part", "id", "v"])
+                visits = []
+                for i, q in enumerate(unit(some.column(1))[1]):
+                    leaves = np.sort(forest.search(q, share))
+                    home = bucket[leaves]  # rises with the leaves
+                    for opened in np.split(leaves, np.nonzero(np.diff(home))[0] + 1):
+                        visits += [(bucket[opened[0]], part, opened, i) for part in range(parts[bucket[opened[0]]])]
+                home, part, opened, row = zip(*visits)
+                yield pa.RecordBatch.from_arrays([pa.array(home), pa.array(part), pa.array(opened, pa.list_(pa.int64())), some.column(0).take(pa.array(row)),
+                                                  some.column(1).take(pa.array(row))], ["bucket", "part", "leaves", "id", "v"])
 
     def rerank(asked: pa.Table, filed: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, ...]] = []
         if asked.num_rows and filed.num_rows:
-            q, uq = unit(asked.column("v").combine_chunks())
+            filed = filed.sort_by([("leaf", "ascending"), ("id", "ascending")])
             c, uc = unit(filed.column("v").combine_chunks())
-            ids, asking = filed.column("id").to_numpy(), asked.column("id").to_numpy()
-            order = np.argsort(ids)
-            c, uc, ids = c[order], uc[order], ids[order]
-            for at in range(0, len(q), 512):
-                cosine = np.round(uq[at:at + 512] @ uc.T, 12)
-                best = np.argsort(-cosine, axis=1, kind="stable")[:, :k + 1]  # ids rise, so ties keep the smaller
-                row = np.repeat(np.arange(at, at + len(cosine)), best.shape[1])
-                a, b = q[row], c[best.ravel()]
+            ids, leaf = filed.column("id").to_numpy(), filed.column("leaf").to_numpy()
+            held, first = np.unique(leaf, return_index=True)
+            ends = [*first[1:], len(leaf)]
+            for at in range(0, asked.num_rows, 512):
+                some = asked.slice(at, 512)
+                q, uq = unit(some.column("v").combine_chunks())
+                opened = some.column("leaves").combine_chunks()
+                asks = np.repeat(np.arange(len(q)), opened.value_lengths().to_numpy())
+                opened = opened.flatten().to_numpy()
+                cosine = np.full((len(q), len(c)), -np.inf)
+                for here, begin, end in zip(held, first, ends):
+                    rows = asks[opened == here]
+                    cosine[rows, begin:end] = np.round(uq[rows] @ uc[begin:end].T, 12)
+                last = max(0, len(c) - k - 1)
+                least = np.partition(cosine, last, axis=1)[:, last:last + 1]
+                row, best = np.nonzero((cosine >= least) & np.isfinite(cosine))
+                order = np.lexsort((ids[best], -cosine[row, best], row))
+                row, best = row[order], best[order]
+                place = np.arange(len(row)) - np.searchsorted(row, row)
+                row, best = row[place <= k], best[place <= k]
+                a, b = q[row], c[best]
                 score = np.einsum("ij,ij->i", a, b) / (np.sqrt(np.einsum("ij,ij->i", a, a)) * np.sqrt(np.einsum("ij,ij->i", b, b)))
-                out.append((asking[row], ids[best.ravel()], score))
+                out.append((some.column("id").to_numpy()[row], ids[best], score))
         a, b, s = (np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         return pa.table({"asked": a, "id": b, "score": s})
 
-    filing = "leaf long, part long, id long, v array<double>"
-    found = (asked.mapInArrow(ask, filing).groupBy("leaf", "part")
-             .cogroup(kept.mapInArrow(file, filing).groupBy("leaf", "part"))
+    found = (asked.mapInArrow(ask, f"bucket long, part long, leaves array<long>, id long, v {kind}").groupBy("bucket", "part")
+             .cogroup(kept.mapInArrow(file, f"bucket long, part long, leaf long, id long, v {kind}").groupBy("bucket", "part"))
              .applyInArrow(rerank, "asked long, id long, score double")
              .dropDuplicates(["asked", "id"]))
     best = Window.partitionBy("asked").orderBy(F.desc("score"), "id")

@@ -245,7 +245,7 @@ def test_neighbours(spark):
     x = rng.normal(size=(900, 16)) + rng.integers(0, 4, 900)[:, None]
     x[300:600] = x[300]  # a third of all rows alike
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] + [1.0] * 15)]
-    out = nearest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, leaf_rows=32, search_rows=500).collect()
+    out = nearest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0, leaf_rows=32, least_candidates=100).collect()
     u = x / np.linalg.norm(x, axis=1, keepdims=True)
     found = {}
     for r in sorted(out, key=lambda r: r["rank"]):
@@ -262,7 +262,7 @@ def test_neighbours(spark):
 def test_neighbours_without_clusters(spark):
     x = np.random.default_rng(8).normal(size=(4000, 24))
     out = nearest.nearest(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"),
-                          F.col("vec_id") % 50 == 0, leaf_rows=16, search_rows=40).collect()
+                          F.col("vec_id") % 50 == 0, leaf_rows=16, least_candidates=40).collect()
     u = x / np.linalg.norm(x, axis=1, keepdims=True)
     true = {(q, int(i)) for q in range(0, 4000, 50) for i in np.argsort(-(u @ u[q]))[1:6]}
     assert len(true & {(r.query_id, r.vec_id) for r in out}) >= 0.9 * len(true)
@@ -271,12 +271,24 @@ def test_neighbours_without_clusters(spark):
 def test_forest_opens_leaves_until_a_vector_is_found():
     x = np.random.default_rng(9).normal(size=(2000, 8))
     forest = nearest.grow(x, 4, 0.01)
-    needed = forest.share_to_find(x[0], x[1:20], 4.0)
+    needed = forest.share_to_find(x[0], x[1:20])
     for share, other in zip(needed, x[1:20]):
         homes = set(forest.leaves(other[None])[0].tolist())
         assert homes & set(forest.search(x[0], share)) and not homes & set(forest.search(x[0], share)[:-1])
 
 
+def test_buckets_hold_neighbouring_leaves_of_one_tree():
+    x = np.random.default_rng(10).normal(size=(2000, 8))
+    x[:700] = x[0]  # too many for one bucket
+    forest = nearest.grow(x, 3, 0.01)
+    bucket, parts = forest.buckets(len(x), 200)
+    homes = bucket[forest.leaves(x)]
+    assert not any(set(homes[:, a]) & set(homes[:, b]) for a, b in ((0, 1), (0, 2), (1, 2)))
+    assert parts[homes[0]].min() >= 700 / 200
+    sizes = np.bincount(homes.ravel(), minlength=len(parts))
+    assert sizes.sum() == 3 * len(x) and (sizes / parts).max() <= 200
+
+
 def test_page_features_cover_whole_texts():
     late = quality.page_features(b" " * (1 << 20) + b"a bcd", None, None)
     assert late[4:8] == pytest.approx([0.2, 0.1, 0.5, 0])
