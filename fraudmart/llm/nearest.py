@@ -130,9 +130,9 @@ def grow(sample: np.ndarray, trees: int, leaf_share: float, seed: int = 1) -> Fo
                 if (norm := np.linalg.norm(a - b)) > 1e-9:
                     direction = (a - b) / norm
                     along = sample[rows] @ direction
-                    cut = float(np.median(along))
-                    upper = along >= cut
-                    if 0.1 < upper.mean() < 0.9:
+                    upper = along >= np.median(along) - 1e-9
+                    if 0.1 < upper.mean() < 0.9:  # cut between points, so that rounding moves no group of equal ones
+                        cut = float(along[upper].min() + along[~upper].max()) / 2
                         break
                     upper = None
             normals.append(direction)
