@@ -89,11 +89,11 @@ def history_from_snapshots(
     ).where(F.col("e").isNotNull())
     events = events.select(key, *value_cols, F.col("e.start").cast("timestamp_ntz").alias("effective_from"),
                            F.col("e.tomb").alias("is_tombstone"))
-    return _close_by_next(events, key, business_cols)
+    return close_by_next(events, key, business_cols)
 
 
-def _close_by_next(events: DataFrame, key: str, business_cols: Sequence[str]) -> DataFrame:
-    """Set effective_to from the next row of the key, and deleted_flg."""
+def close_by_next(events: DataFrame, key: str, business_cols: Sequence[str]) -> DataFrame:
+    """The history of versions and tombstones of which only the start is known: each ends when the next of its key starts."""
     wk = Window.partitionBy(key).orderBy("effective_from")
     nxt = F.lead("effective_from").over(wk)
     h = events.withColumn("effective_to", F.coalesce(minus_one_second(nxt), open_end()))
@@ -104,6 +104,37 @@ def _close_by_next(events: DataFrame, key: str, business_cols: Sequence[str]) ->
     return h.select(*_history_select(business_cols))
 
 
+def _built_on(history: DataFrame, snapshot: DataFrame, dates: DataFrame, key: str, business_cols: Sequence[str],
+              last_load_date: dt.date, date_col: str) -> DataFrame:
+    """The one-pass build of later snapshots, with the versions in force at the last load as its first snapshot."""
+    value_cols = [c for c in business_cols if c != key]
+    l0 = F.lit(last_load_date)
+    carried = current_rows(history).select(key, *value_cols, l0.alias(date_col))
+    new_snap = snapshot.select(key, *value_cols, date_col).where(F.col(date_col) > l0)
+    new_dates = dates.select(date_col).where(F.col(date_col) > l0)
+    all_dates = new_dates.unionByName(dates.sparkSession.range(1).select(l0.alias(date_col)))
+    return history_from_snapshots(carried.unionByName(new_snap), all_dates, key, business_cols, date_col)
+
+
+def opened_since(
+    history: DataFrame,
+    snapshot: DataFrame,
+    dates: DataFrame,
+    key: str,
+    business_cols: Sequence[str],
+    last_load_date: dt.date | None,
+    date_col: str = DATE,
+) -> DataFrame:
+    """Only the versions and tombstones that snapshots after the history's last load open.
+
+    They imply the rest: what a load closes ends the second before another row of its key starts.
+    """
+    if last_load_date is None:
+        return history_from_snapshots(snapshot, dates, key, business_cols, date_col)
+    built = _built_on(history, snapshot, dates, key, business_cols, last_load_date, date_col)
+    return built.where(F.to_date("effective_from") > F.lit(last_load_date))
+
+
 def extend_history(
     history: DataFrame,
     snapshot: DataFrame,
@@ -123,13 +154,7 @@ def extend_history(
     """
     if last_load_date is None:
         return history_from_snapshots(snapshot, dates, key, business_cols, date_col)
-    value_cols = [c for c in business_cols if c != key]
-    l0 = F.lit(last_load_date)
-    carried = current_rows(history).select(key, *value_cols, l0.alias(date_col))
-    new_snap = snapshot.select(key, *value_cols, date_col).where(F.col(date_col) > l0)
-    new_dates = dates.select(date_col).where(F.col(date_col) > l0)
-    all_dates = new_dates.unionByName(dates.sparkSession.range(1).select(l0.alias(date_col)))
-    built = history_from_snapshots(carried.unionByName(new_snap), all_dates, key, business_cols, date_col)
+    built = _built_on(history, snapshot, dates, key, business_cols, last_load_date, date_col)
     start = ts_literal(dt.datetime(last_load_date.year, last_load_date.month, last_load_date.day))
     later = built.where(F.col("effective_from") > start)
     handed = built.where(F.col("effective_from") == start).select(
@@ -149,15 +174,6 @@ def extend_history(
             .unionByName(later.select(*_history_select(business_cols))))
 
 
-def rewind(history: DataFrame, load_ts: dt.datetime, business_cols: Sequence[str]) -> DataFrame:
-    """The history as it was just before the load at `load_ts`: later versions gone, those they closed open again."""
-    kept = history.where(F.col("effective_from") < ts_literal(load_ts))
-    kept = kept.withColumn("effective_to", F.when(F.col("effective_to") >= minus_one_second(ts_literal(load_ts)), open_end())
-                           .otherwise(F.col("effective_to")))
-    is_live = (F.col("effective_to") == open_end()) & ~F.col("is_tombstone")
-    return kept.withColumn("deleted_flg", F.when(is_live, F.lit("N")).otherwise(F.lit("Y"))).select(*_history_select(business_cols))
-
-
 def open_rows(history: DataFrame) -> DataFrame:
     return history.where(F.col("effective_to") == open_end())
 
@@ -324,5 +340,5 @@ def change_log(history: DataFrame, key: str, tracked: str, old_name: str, new_na
 __all__ = [
     "OPEN_END", "history_from_snapshots", "merge_snapshot", "as_of", "new_rows", "changed_rows",
     "deleted_keys", "insert_new", "apply_changes", "apply_deletes", "change_log", "current_rows",
-    "open_rows", "last_load", "extend_history", "rewind",
+    "open_rows", "last_load", "extend_history", "opened_since", "close_by_next",
 ]

@@ -7,7 +7,7 @@ feed), then:
    (exact repeats once) become D's fact partition, and the transactions that
    count are brought up to date, stored by their own day;
 2. merges the terminal and blacklist snapshots into their histories at
-   D 00:00:00, each as a new history version (a missing snapshot changes nothing);
+   D 00:00:00, storing only what they open (a missing snapshot changes nothing);
 3. registers and advances the watermark of each target;
 4. computes D's fraud report from the counted transactions and histories and
    replaces D's report partition.
@@ -219,55 +219,68 @@ HISTORY_SPECS = {
 }
 
 
+def read_history(wh: Warehouse, table: str, until: dt.date | None = None) -> DataFrame:
+    """The whole history of a snapshot feed, as it was after the loads up to `until` (or all loads)."""
+    key, cols, schema = HISTORY_SPECS[table]
+    fields = [f for f in schema if f.name not in ("deleted_flg", "effective_to")]
+    opened = wh.read_days(HISTORY[table], T.StructType([*fields, T.StructField("load_date", T.DateType())]))
+    if opened is None:
+        return _empty(wh.spark, schema)
+    if until is not None:
+        opened = opened.where(F.col("load_date") <= F.lit(until))
+    return scd2.close_by_next(opened, key, cols)
+
+
+def store_opened(wh: Warehouse, table: str, opened: DataFrame, days: list[dt.date]) -> None:
+    """Store the versions and tombstones that the loads of `days` opened, in place of what these days held."""
+    rows = opened.select(*HISTORY_SPECS[table][1], "effective_from", "is_tombstone", F.to_date("effective_from").alias("load_date"))
+    wh.write_days(rows, HISTORY[table], "load_date", days)
+
+
 def _check_not_older(wh: Warehouse, table: str, day: dt.date) -> None:
-    latest = wh.versions(HISTORY[table])
+    latest = wh.loaded_days(HISTORY[table])
     if latest and latest[-1] > day:
         raise ValueError(f"{table} snapshot of {day} is older than the history's last load {latest[-1]}")
 
 
-def merge_into_history(wh: Warehouse, table: str, snapshot: DataFrame, day: dt.date) -> DataFrame:
-    """Merge one snapshot into the latest history version before `day`; write version `day`.
+def merge_into_history(wh: Warehouse, table: str, snapshot: DataFrame, day: dt.date) -> None:
+    """Merge one snapshot into the history as it was before `day`; only what it opens is written.
 
-    A snapshot dated before the history's latest version is refused.
+    A snapshot dated before the history's last load is refused.
     """
     _check_not_older(wh, table, day)
-    key, cols, schema = HISTORY_SPECS[table]
-    prior, _ = wh.read_version(HISTORY[table], before=day, schema=schema)
-    if prior is None:
-        prior = _empty(wh.spark, schema)
+    key, cols, _ = HISTORY_SPECS[table]
+    prior = scd2.open_rows(read_history(wh, table, day - dt.timedelta(days=1)))
     merged = scd2.merge_snapshot(prior, snapshot.select(*cols), key, cols, midnight(day), check_order=False)
-    wh.write_version(merged, HISTORY[table], day)
-    return merged
+    store_opened(wh, table, merged.where(F.col("effective_from") == ts_literal(midnight(day))), [day])
+
+
+def _load_snapshots(wh: Warehouse, table: str, snapshots: DataFrame, days: list[dt.date]) -> None:
+    key, cols, _ = HISTORY_SPECS[table]
+    last = max((d for d in wh.loaded_days(HISTORY[table]) if d < days[0]), default=None)
+    prior = read_history(wh, table, days[0] - dt.timedelta(days=1))
+    dates = wh.spark.createDataFrame([(d,) for d in days], "snapshot_date date")
+    store_opened(wh, table, scd2.opened_since(prior, snapshots, dates, key, cols, last), days)
 
 
 def extend_stored_history(wh: Warehouse, table: str, snapshots: DataFrame, days: list[dt.date]) -> None:
-    """Load the snapshots of several days (in date order) in one pass; write the version of the last day.
+    """Load the snapshots of several days (in date order) in one pass.
 
     `snapshots` has the business columns and `snapshot_date`; `days` lists the
     load dates, including those whose snapshot is empty.
     """
     days = sorted(days)
     _check_not_older(wh, table, days[-1])
-    key, cols, schema = HISTORY_SPECS[table]
-    prior, last = wh.read_version(HISTORY[table], before=days[0], schema=schema)
-    if prior is None:
-        prior = _empty(wh.spark, schema)
-    dates = wh.spark.createDataFrame([(d,) for d in days], "snapshot_date date")
-    h = scd2.extend_history(prior, snapshots, dates, key, cols, last)
-    wh.write_version(h, HISTORY[table], days[-1])
+    _load_snapshots(wh, table, snapshots, days)
 
 
 def replace_snapshot(wh: Warehouse, table: str, snapshots: DataFrame, day: dt.date, load_dates: list[dt.date]) -> None:
-    """Correct the latest history version after the snapshot of `day` changed; later loads are applied again.
+    """Correct the stored history after the snapshot of `day` changed; later loads are applied again.
 
-    `snapshots` has the rows of `day` and of all later loads, `load_dates` every load so far. Versions that ended
-    before the load preceding `day` stay as they are; the corrected history is a new version of the same date.
+    `snapshots` has the rows of `day` and of all later loads, `load_dates` every load so far. What earlier loads
+    opened stays as it is.
     """
-    key, cols, schema = HISTORY_SPECS[table]
-    stored, version = wh.read_version(HISTORY[table], schema=schema)
-    before = max((d for d in load_dates if d < day), default=None)
-    again = wh.spark.createDataFrame([(d,) for d in sorted({*load_dates, day}) if d >= day], "snapshot_date date")
-    wh.write_version(scd2.extend_history(scd2.rewind(stored, midnight(day), cols), snapshots, again, key, cols, before), HISTORY[table], version)
+    _load_snapshots(wh, table, snapshots, sorted(d for d in {*load_dates, day} if d >= day))
 
 
 def terminal_snapshot_of(feeds: FeedTables, file_names: list[str]) -> DataFrame:
@@ -371,10 +384,7 @@ def report_hits_for_days(wh: Warehouse, bank: BankTables, days: list[dt.date]) -
     eves = {d - dt.timedelta(days=1) for d in days}.difference(days)
     late_on = F.col("trans_date") >= F.to_date("trans_date").cast("timestamp_ntz") + F.lit(dt.timedelta(days=1) - LOOKBACK)
     counted = counted.where(F.col("trans_day").isin([*days, *eves])).where(F.col("trans_day").isin(days) | late_on)
-    term, _ = wh.read_version(HISTORY["terminals"], at_or_before=last, schema=TERMINAL_HISTORY_SCHEMA)
-    term = term if term is not None else _empty(spark, TERMINAL_HISTORY_SCHEMA)
-    bl, _ = wh.read_version(HISTORY["passport_blacklist"], at_or_before=last, schema=BLACKLIST_HISTORY_SCHEMA)
-    bl = bl if bl is not None else _empty(spark, BLACKLIST_HISTORY_SCHEMA)
+    term, bl = read_history(wh, "terminals", last), read_history(wh, "passport_blacklist", last)
     holders = enrich.bank_card_holders(bank)
     on_days = counted.where(F.col("trans_day").isin(days))
     enriched = enrich.enrich_transactions(on_days, holders)
@@ -429,8 +439,9 @@ def run_days(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch],
         return
     with wh.load():
         if rebuild:
-            for table in (*HISTORY.values(), WATERMARKS):
-                wh.forget_versions(table, batches[0].business_date)
+            for table in HISTORY.values():
+                wh.forget_days(table, batches[0].business_date)
+            wh.forget_versions(WATERMARKS, batches[0].business_date)
         changed = stage_transactions(wh, feeds, batches)
         merge_histories(wh, feeds, batches)
         update_watermarks(wh, feeds, batches, schema_name)
@@ -471,8 +482,8 @@ def backfill(wh: Warehouse, feeds: FeedTables, until: dt.date, schema_name: str
              with_report: bool = True) -> None:
     """Leave the state of daily runs for every day up to `until`, computed in one pass per table.
 
-    Facts and quarantine are written for all files at once, each history as one
-    version built from all snapshots, the watermarks from every load, and the
+    Facts and quarantine are written for all files at once, each history
+    built from all snapshots, the watermarks from every load, and the
     report of every day from the whole set of counted transactions.
     """
     from fraudmart.operators.audits import watermark_history
@@ -489,8 +500,8 @@ def backfill(wh: Warehouse, feeds: FeedTables, until: dt.date, schema_name: str
                       QUARANTINE, "batch_date")
         wh.write_days(staging.terminal_quarantine(f.terminals).withColumn("batch_date", file_date("snapshot_file")),
                       TERMINAL_QUARANTINE, "batch_date")
-        wh.write_version(inputs.terminal_history, HISTORY["terminals"], until)
-        wh.write_version(inputs.blacklist_history, HISTORY["passport_blacklist"], until)
+        store_opened(wh, "terminals", inputs.terminal_history, [until])
+        store_opened(wh, "passport_blacklist", inputs.blacklist_history, [until])
         last = watermark_history(f).groupBy("table_name").agg(F.max("max_update_dt").alias("max_update_dt"))
         prior = _empty(spark, WATERMARK_SCHEMA)
         wh.write_version(advance_watermarks(register_targets(prior, schema_name), last), WATERMARKS, until)

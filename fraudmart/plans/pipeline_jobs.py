@@ -38,22 +38,21 @@ def _batch_for(feeds: FeedTables, day: dt.date) -> DayBatch:
 
 def terminal_history_daily_merge(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DAY,
                                  root: str | None = None) -> DataFrame:
-    """Merge one day's terminal snapshot into the stored history; return the new version.
+    """Merge one day's terminal snapshot into the stored history; return the new history.
 
-    The stored version before the day is the one-pass history of the earlier
+    The stored history before the day is the one-pass history of the earlier
     snapshots.
     """
     wh = _warehouse(spark, root, "terminal-merge")
     feeds = FeedTables.read(spark, folder)
     before = daily.feeds_until(feeds, day - dt.timedelta(days=1))
-    wh.write_version(FraudInputs(before).terminal_history, daily.HISTORY["terminals"], day - dt.timedelta(days=1))
+    daily.store_opened(wh, "terminals", FraudInputs(before).terminal_history, [day - dt.timedelta(days=1)])
     from fraudmart.operators import staging
     # A day without a file changes nothing.
     if not staging.load_dates(feeds.terminals, "snapshot_file").where(F.col("snapshot_date") == F.lit(day)).isEmpty():
         snapshot = staging.terminal_snapshot(feeds.terminals).where(F.col("snapshot_date") == F.lit(day))
         daily.merge_into_history(wh, "terminals", snapshot, day)
-    out, _ = wh.read_version(daily.HISTORY["terminals"], at_or_before=day)
-    return out
+    return daily.read_history(wh, "terminals", day)
 
 
 def blacklist_history_daily_merge(spark: SparkSession, folder: str, day: dt.date = dt.date(2024, 3, 1),
@@ -62,19 +61,17 @@ def blacklist_history_daily_merge(spark: SparkSession, folder: str, day: dt.date
     wh = _warehouse(spark, root, "blacklist-merge")
     feeds = FeedTables.read(spark, folder)
     before = daily.feeds_until(feeds, day - dt.timedelta(days=1))
-    wh.write_version(FraudInputs(before).blacklist_history, daily.HISTORY["passport_blacklist"],
-                     day - dt.timedelta(days=1))
+    daily.store_opened(wh, "passport_blacklist", FraudInputs(before).blacklist_history, [day - dt.timedelta(days=1)])
     from fraudmart.operators import staging
     # A file that landed empty retires every passport; a day without a file changes nothing.
     if not FraudInputs(feeds).blacklist_dates.where(F.col("snapshot_date") == F.lit(day)).isEmpty():
         snapshot = staging.blacklist_snapshot(feeds.blacklist).where(F.col("snapshot_date") == F.lit(day))
         daily.merge_into_history(wh, "passport_blacklist", snapshot, day)
-    out, _ = wh.read_version(daily.HISTORY["passport_blacklist"], at_or_before=day)
-    return out
+    return daily.read_history(wh, "passport_blacklist", day)
 
 
 def replay_history_day_by_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Apply every terminal snapshot in date order, each load reading the version the last one wrote.
+    """Apply every terminal snapshot in date order, each load reading what the earlier ones wrote.
 
     Returns, per load, the keys it opened, changed and retired, and the live
     rows after it; the counts are read from the final history's change log.
@@ -83,7 +80,7 @@ def replay_history_day_by_day(spark: SparkSession, folder: str, root: str | None
 
     wh = _warehouse(spark, root, "terminal-replay")
     feeds = FeedTables.read(spark, folder)
-    # The loads run one after another, each reading the version the last wrote; the
+    # The loads run one after another, each reading what the earlier ones wrote; the
     # deduplicated snapshots are computed once and kept for the loop.
     snapshots = staging.terminal_snapshot(feeds.terminals).persist()
     try:
@@ -94,12 +91,7 @@ def replay_history_day_by_day(spark: SparkSession, folder: str, root: str | None
             daily.merge_into_history(wh, "terminals", day_rows, d)
     finally:
         snapshots.unpersist()
-    dates = all_dates
-    final, _ = wh.read_version(daily.HISTORY["terminals"], at_or_before=dates[-1]) if dates else (None, None)
-    if final is None:
-        return spark.createDataFrame([], "load_date date, new_keys bigint, changed_keys bigint, "
-                                         "deleted_keys bigint, open_rows bigint")
-    return load_summary(final, spark.createDataFrame([(d,) for d in dates], "load_date date"))
+    return load_summary(daily.read_history(wh, "terminals"), spark.createDataFrame([(d,) for d in all_dates], "load_date date"))
 
 
 def load_summary(history: DataFrame, load_dates: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ written, so its days appear all at once, and a load that stops changes nothing.
 * ``counted/transactions``: the transactions that count, one row each, by their own day. A load
   changes only the ids its files hold, and a report reads its days alone;
 * ``quarantine/<table>``: invalid lines of that day's file;
-* ``history/<table>``: one complete history version per ``load_date``. A load reads
-  the latest version dated before it and writes a new one;
+* ``history/<table>``: the versions and tombstones that each load opened, by ``load_date``. A load
+  writes these alone: what it closes ends where another row of its key starts;
 * ``watermarks``: the watermark table after each load;
 * ``report``: the fraud report rows by ``report_day``.
 
@@ -72,7 +72,7 @@ class Warehouse:
         finally:
             stream.close()
 
-    def _publish(self, number: int, tables: dict[str, dict[str, str]]) -> None:
+    def _publish(self, number: int, tables: dict[str, dict[str, str | None]]) -> None:
         fs, draft = self._fs(self.path(PUBLISHED, f"_draft-{uuid.uuid4().hex}"))
         _, final = self._fs(self.path(PUBLISHED, f"{number}.json"))
         stream = fs.create(draft)
@@ -109,8 +109,7 @@ class Warehouse:
         df.hint("rebalance", F.col(part_col)).write.partitionBy(part_col).parquet(self.path(run))
         with self.load():
             held = self._loading.setdefault(table, {})
-            for day in days:
-                held.pop(f"{part_col}={day.isoformat()}", None)
+            held.update((f"{part_col}={day.isoformat()}", None) for day in days)  # loaded, without rows so far
             held.update((name, run) for name in self._names(run) if name.startswith(f"{part_col}="))
 
     def read_days(self, table: str, schema: T.StructType) -> DataFrame | None:
@@ -118,12 +117,23 @@ class Warehouse:
         held = self._tables().get(table)
         if held is None:
             return None
-        if not held:
+        folders = [self.path(run, day) for day, run in sorted(held.items()) if run]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        folders = [self.path(run, day) for day, run in sorted(held.items())]
         return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders).select(schema.names)
 
-    # Versioned tables (history, watermarks)
+    def loaded_days(self, table: str) -> list[dt.date]:
+        """The days that a table stored by day was loaded for, those without rows too."""
+        return sorted(dt.date.fromisoformat(name.partition("=")[2]) for name in self._tables().get(table, {}))
+
+    def forget_days(self, table: str, since: dt.date) -> None:
+        """Drop the days from `since` on from the list, as they are about to be loaded again."""
+        with self.load():
+            held = self._loading.get(table, {})
+            for name in [n for n in held if dt.date.fromisoformat(n.partition("=")[2]) >= since]:
+                del held[name]
+
+    # Versioned tables (watermarks)
 
     def versions(self, table: str) -> list[dt.date]:
         return sorted(map(dt.date.fromisoformat, self._tables().get(table, {})))

@@ -59,7 +59,7 @@ def test_days_are_loaded_once_and_archived(place):
     assert (place.path / "archive" / "files" / "terminals_01022024.xlsx.backup").read_bytes() == content
     assert [r.reason for r in place.wh.read_days(daily.QUARANTINE, daily.QUARANTINE_SCHEMA).collect()] == ["bad_amount"]
     assert [r.terminal_id for r in place.wh.read_days(daily.TERMINAL_QUARANTINE, daily.TERMINAL_QUARANTINE_SCHEMA).collect()] == ["P1"]
-    history, _ = place.wh.read_version(daily.HISTORY["terminals"], at_or_before=dt.date(2024, 2, 2))
+    history = daily.read_history(place.wh, "terminals", dt.date(2024, 2, 2))
     assert sorted((r.terminal_id, r.is_tombstone) for r in history.collect()) == [("P2", False), ("P2", True)]
 
 
@@ -98,7 +98,7 @@ def test_late_and_repeated_files(place):
     place.terminals(1, ["P1", "POS", "А", "У"])
     assert place.run(SECOND) == [dt.date(2024, 2, 1)]
     assert reported(place) == {(1, SECOND), (2, FIRST)}
-    history, _ = place.wh.read_version(daily.HISTORY["terminals"], at_or_before=dt.date(2024, 2, 2))
+    history = daily.read_history(place.wh, "terminals", dt.date(2024, 2, 2))
     assert sorted((r.effective_from.day, r.terminal_city) for r in history.collect()) == [(1, "А"), (2, "Б")]
     place.transactions(1, last="REJECT")  # the file comes again with another end
     place.run(THIRD)

@@ -37,9 +37,9 @@ def test_report_equals_backfill(spark, state):
 def test_histories_equal_backfill(spark, state):
     feeds, wh, _ = state
     inputs = FraudInputs(daily.feeds_until(feeds, DAYS[-1]))
-    term, _ = wh.read_version(daily.HISTORY["terminals"], at_or_before=DAYS[-1])
+    term = daily.read_history(wh, "terminals", DAYS[-1])
     assert rows_of_spark(term) == rows_of_spark(inputs.terminal_history)
-    bl, _ = wh.read_version(daily.HISTORY["passport_blacklist"], at_or_before=DAYS[-1])
+    bl = daily.read_history(wh, "passport_blacklist", DAYS[-1])
     assert rows_of_spark(bl) == rows_of_spark(inputs.blacklist_history)
 
 
@@ -85,7 +85,7 @@ def test_an_empty_blacklist_file_retires_every_passport(spark):
     daily.backfill(wh, feeds, day - dt.timedelta(days=1), with_report=False)
     batch = next(b for b in daily.day_batches(feeds.files) if b.business_date == day)
     daily.merge_histories(wh, feeds, batch)
-    merged, _ = wh.read_version(daily.HISTORY["passport_blacklist"], at_or_before=day)
+    merged = daily.read_history(wh, "passport_blacklist", day)
     assert rows_of_spark(merged) == rows_of_spark(FraudInputs(daily.feeds_until(feeds, day)).blacklist_history)
     still_open = merged.where(F.year("effective_to") == 2999)
     assert still_open.count() > 0 and still_open.where("not is_tombstone").isEmpty()

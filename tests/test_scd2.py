@@ -134,8 +134,29 @@ def test_a_replaced_snapshot_leaves_no_trace_of_the_wrong_one(spark, tmp_path):
         return scd2.history_from_snapshots(snapshots(files), spark.createDataFrame([(d,) for d in dates], "snapshot_date date"), "terminal_id", TERMINAL_FIELDS)
 
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    wh.write_version(history(wrong), daily.HISTORY["terminals"], dates[-1])
+    daily.store_opened(wh, "terminals", history(wrong), dates)
     for _ in range(2):  # the second time changes nothing
         daily.replace_snapshot(wh, "terminals", snapshots({n: good[n] for n in (5, 6)}), dates[2], dates)
-        stored, _ = wh.read_version(daily.HISTORY["terminals"], schema=daily.TERMINAL_HISTORY_SCHEMA)
-        assert rows_of_spark(stored) == rows_of_spark(history(good))
+        assert rows_of_spark(daily.read_history(wh, "terminals")) == rows_of_spark(history(good))
+
+
+def test_a_load_stores_only_what_it_opens(spark, tmp_path):
+    """Made-up terminals: of three, one moves, one leaves and one stays; then a day without changes, then a late correction."""
+    from fraudmart.plans import daily
+    from fraudmart.plans.warehouse import Warehouse
+
+    def snapshot(rows, *days):
+        return spark.createDataFrame([(k, "POS", city, None, d) for d in days for k, city in rows.items()],
+                                     "terminal_id string, terminal_type string, terminal_city string, terminal_address string, snapshot_date date")
+
+    wh, days = Warehouse(spark, str(tmp_path / "wh")), [dt.date(2024, 2, n) for n in (1, 2, 3)]
+    daily.merge_into_history(wh, "terminals", snapshot({"A": "x", "B": "x", "C": "x"}, days[0]), days[0])
+    daily.extend_stored_history(wh, "terminals", snapshot({"A": "x", "B": "y"}, *days[1:]), days[1:])
+    stored = spark.read.option("basePath", wh.path(daily.HISTORY["terminals"])).parquet(wh.path(daily.HISTORY["terminals"], "run=*"))
+    assert sorted((r.load_date.day, r.terminal_id, r.is_tombstone) for r in stored.collect()) == [
+        (1, "A", False), (1, "B", False), (1, "C", False), (2, "B", False), (2, "C", True)]
+    assert wh.loaded_days(daily.HISTORY["terminals"]) == days  # also the one that changed nothing
+    with pytest.raises(ValueError):
+        daily.merge_into_history(wh, "terminals", snapshot({}, days[1]), days[1])
+    wh.forget_days(daily.HISTORY["terminals"], days[2])  # a group loaded together can be taken back in part
+    assert {(r.terminal_id, r.terminal_city) for r in scd2.current_rows(daily.read_history(wh, "terminals")).collect()} == {("A", "x"), ("B", "y")}
