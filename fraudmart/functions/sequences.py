@@ -41,6 +41,12 @@ def hour_bucket(ts: str | Column) -> Column:
     return days * F.lit(24) + F.hour(c).cast("long")
 
 
+def buckets_reached(time: str, look_back: dt.timedelta, bucket: dt.timedelta) -> tuple[Column, Column]:
+    """The time bucket of a row, and the last one whose rows may look back at it."""
+    seconds, size = seconds_between(ts_literal("1970-01-01"), time), int(bucket.total_seconds())
+    return F.floor(seconds / size), F.floor((seconds + int(look_back.total_seconds())) / size)
+
+
 def recent_scan(df: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], look_back: dt.timedelta,
                 lag_cols: Sequence[str], lags: int, bucket: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
     """Add `prev_1` .. `prev_<lags>`, as ``ordered_scan`` does, where those rows lie within `look_back`.
@@ -49,9 +55,7 @@ def recent_scan(df: DataFrame, keys: Sequence[str], time: str, order: Sequence[s
     seconds. Each row is in its own bucket and in those that begin within `look_back` after it; the longer
     buckets are, the fewer copies, and the shorter, the smaller a busy key's groups.
     """
-    seconds = seconds_between(ts_literal("1970-01-01"), time)
-    size = int(bucket.total_seconds())
-    first, last = (F.floor((seconds + n) / size) for n in (0, int(look_back.total_seconds())))
+    first, last = buckets_reached(time, look_back, bucket)
     rows = df.withColumn("__own", first).withColumn(_B, F.explode(F.sequence("__own", last)))
     in_order = Window.partitionBy(*keys, _B).orderBy(*order)
     earlier = [F.lag(F.struct(*lag_cols), n).over(in_order).alias(f"prev_{n}") for n in range(1, lags + 1)]
@@ -157,3 +161,23 @@ def ordered_scan(
     if dense_rank_of is not None:
         new_cols.append((s["distinct_offset"] + F.col("__scan_local_dense")).cast("int").alias(dense_rank))
     return j.select(*[F.col(c) for c in out_cols], *new_cols)
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, sums: Sequence[str],
+                   greatest: Sequence[str] = ()) -> DataFrame:
+    """Replace `sums` by their totals, and `greatest` by their greatest values, over the key's earlier rows in `order`.
+
+    `keys`, `bucket` and `order` are as in ``ordered_scan``. Nulls count as nothing; totals start at 0, greatest values at null.
+    """
+    how = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(greatest, F.max)}
+    rows = df.withColumn(_B, bucket)
+    inside, across = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (
+        Window.partitionBy(*keys, _B).orderBy(*order), Window.partitionBy(*keys).orderBy(_B)))
+    totals = rows.groupBy(*keys, _B).agg(*[f(c).alias(c) for c, f in how.items()])
+    totals = totals.select(*keys, _B, F.struct(*[f(c).over(across).alias(c) for c, f in how.items()]).alias(_SUM))
+    joined = rows.select(*[how[c](c).over(inside).alias(c) if c in how else c for c in rows.columns]).join(totals, [*keys, _B])
+    before = {c: F.col(_SUM)[c] for c in how}
+    return joined.select(*[
+        F.greatest(c, before[c]).alias(c) if c in greatest
+        else (F.coalesce(c, F.lit(0)) + F.coalesce(before[c], F.lit(0))).alias(c) if c in how else c
+        for c in df.columns])

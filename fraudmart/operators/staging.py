@@ -10,6 +10,8 @@ one row per key and file date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,10 +87,12 @@ def staged_transactions(lines: DataFrame, file_col: str = "feed_file", keep_file
     return pick_counted(valid_lines(lines, file_col), file_col, keep_file)
 
 
-def pick_counted(typed: DataFrame, file_col: str | None = None, keep_file: bool = False, late: bool = False) -> DataFrame:
+def pick_counted(typed: DataFrame, file_col: str | None = None, keep_file: bool = False, late: bool = False,
+                 more: Sequence[Column] = ()) -> DataFrame:
     """Counted transactions from typed lines that carry their file's `business_date`.
 
-    With `late`, lines of files dated after the transaction's own day count too.
+    With `late`, lines of files dated after the transaction's own day count too. `more` aggregates over all of a
+    transaction's counted lines become columns of their own.
     Runs as one aggregation keyed by trans_id, so its partial step also folds
     exact repeats before the shuffle.
     """
@@ -102,7 +106,8 @@ def pick_counted(typed: DataFrame, file_col: str | None = None, keep_file: bool
            "w.terminal", "w.business_date"]
     if keep_file and file_col is not None:
         out.append(f"w.{file_col}")
-    return v.groupBy("trans_id").agg(pick).select(*out)
+    counted = v.groupBy("trans_id").agg(pick, *more)
+    return counted.select(*out, *counted.columns[2:])
 
 
 def parse_decimal_comma(lines: DataFrame) -> DataFrame:

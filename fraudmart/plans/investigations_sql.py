@@ -74,3 +74,30 @@ b AS (WITH {_every_line_counts(REPORT_CTES)} SELECT trans_id, event_type, card_n
 SELECT DISTINCT trans_id, event_type, 'added' AS change, card_num, event_dt FROM b ANTI JOIN a USING (trans_id, event_type)
 UNION ALL
 SELECT DISTINCT trans_id, event_type, 'withdrawn', card_num, event_dt FROM a ANTI JOIN b USING (trans_id, event_type)"""
+
+ATTACK_GROUPS_SQL = f"""WITH RECURSIVE {REPORT_CTES},
+attacked AS (
+  SELECT DISTINCT h.event_dt::DATE AS day, h.card_num, s.terminal FROM hits h JOIN staged s USING (trans_id)
+  WHERE h.event_type IN ({LABEL_CITY_SQL}, {LABEL_PROBING_SQL})
+),
+reached AS (
+  SELECT DISTINCT day, card_num, card_num AS other FROM attacked
+  UNION
+  SELECT r.day, r.card_num, b.card_num FROM reached r JOIN attacked a ON a.day = r.day AND a.card_num = r.other
+  JOIN attacked b ON b.day = a.day AND b.terminal = a.terminal
+),
+named AS (SELECT day, card_num, min(other) AS group_card FROM reached GROUP BY 1, 2)
+SELECT n.day, n.card_num, n.group_card, g.cards AS group_cards, g.terminals AS group_terminals
+FROM named n JOIN (SELECT day, group_card, count(DISTINCT card_num) AS cards, count(DISTINCT terminal) AS terminals
+                   FROM named JOIN attacked USING (day, card_num) GROUP BY 1, 2) g ON g.day = n.day AND g.group_card = n.group_card"""
+
+CARD_ACTIVITY_FEATURES_SQL = f"""WITH {LINES_CTE}
+SELECT s.trans_id, s.card_num, s.trans_date, floor(epoch(s.trans_date - max(e.trans_date)))::BIGINT AS seconds_since_last,
+       count(e.trans_id) FILTER (e.trans_date >= s.trans_date - INTERVAL 1 HOUR) AS operations_1h,
+       count(e.trans_id) FILTER (e.trans_date >= s.trans_date - INTERVAL 24 HOUR AND e.oper_result = 'REJECT') AS rejects_24h,
+       count(DISTINCT e.terminal) FILTER (e.trans_date >= s.trans_date - INTERVAL 24 HOUR) AS terminals_24h,
+       CASE WHEN s.terminal IS NOT NULL THEN NOT coalesce(bool_or(e.terminal = s.terminal), false) END AS new_terminal,
+       s.amt::DOUBLE / nullif(avg(e.amt) FILTER (e.trans_date >= s.trans_date - INTERVAL 720 HOUR), 0) AS amount_ratio
+FROM staged s LEFT JOIN staged e ON e.card_num = s.card_num
+  AND (e.trans_date < s.trans_date OR e.trans_date = s.trans_date AND e.trans_id < s.trans_id)
+GROUP BY s.trans_id, s.card_num, s.trans_date, s.terminal, s.amt"""

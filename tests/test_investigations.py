@@ -4,9 +4,10 @@ import datetime as dt
 
 import pytest
 
-from builders import TX_SCHEMA, bank_of, feeds, holder, tx
+from builders import TX_SCHEMA, bank_of, feeds, holder, ts, tx
 from compare import diff, duck, rows_of_spark, rows_of_sql
 from conftest import data_dir
+from fraudmart.operators import activity
 from fraudmart.operators import investigations as ask
 from fraudmart.plans import investigations, investigations_sql
 from fraudmart.plans.inputs import FraudInputs
@@ -66,3 +67,25 @@ def test_tied_cards_share_a_place(spark):
     rows = [tx(f"{c}{i}", f"2024-02-01 10:00:0{i}", "1,00", c) for c, n in (("A", 3), ("B", 2), ("C", 2), ("D", 1)) for i in range(n)]
     out = ask.busiest_cards_by_day(spark.createDataFrame(rows, TX_SCHEMA), 2).collect()
     assert sorted((r.card_num, r.place, r.operations, r.share) for r in out) == [("A", 1, 3, 3 / 8), ("B", 2, 2, 2 / 8), ("C", 2, 2, 2 / 8)]
+
+
+def test_attacks_join_through_chains_of_terminals(spark):
+    """Forty invented cards, each sharing a terminal with the next; another day and a card without a terminal stay apart."""
+    rows = [(f"{i}{side}", ts("2024-02-10 12:00:00"), f"C{i * 7 % 40:02}", f"T{i + side}") for i in range(40) for side in (0, 1)]
+    rows += [("x", ts("2024-02-11 12:00:00"), "C05", "T1"), ("y", ts("2024-02-10 12:00:00"), "D", None), ("z", ts("2024-02-10 12:00:00"), "E", None)]
+    done = spark.createDataFrame(rows, "trans_id string, event_dt timestamp_ntz, card_num string, terminal string")
+    out = ask.attack_groups(done.drop("terminal").union(done.drop("terminal")), done).collect()
+    assert len(out) == 43
+    assert {(str(r.day), r.group_card, r.group_cards, r.group_terminals) for r in out} == {
+        ("2024-02-10", "C00", 40, 41), ("2024-02-11", "C05", 1, 1), ("2024-02-10", "D", 1, 0), ("2024-02-10", "E", 1, 0)}
+
+
+def test_activity_limits_are_inclusive(spark):
+    """Invented operations at the very limits of an hour, a day and thirty days."""
+    lines = [tx("1", "2024-01-01 10:00:00", "4,00", "C", "REJECT", "A"), tx("2", "2024-01-01 11:00:00", "2,00", "C", "SUCCESS", "A"),
+             tx("3", "2024-01-02 10:00:00", None, "C", "SUCCESS", "B"), tx("4", "2024-01-02 11:00:01", "3,00", "C", "SUCCESS", None),
+             tx("5", "2024-01-31 10:00:00", "6,00", "C", "SUCCESS", "A"), tx("6", "2024-01-31 10:00:00", "6,00", "C", "SUCCESS", "C")]
+    out = activity.card_activity_features(FraudInputs(feeds(spark, lines)).staged).orderBy("trans_id").collect()
+    assert [tuple(r)[3:] for r in out] == [
+        (None, 0, 0, 0, True, None), (3600, 1, 1, 1, False, 0.5), (82800, 0, 1, 1, True, None), (3601, 0, 0, 1, None, 1.0),
+        (2501999, 0, 0, 0, False, 2.0), (0, 1, 0, 1, True, 1.6)]
