@@ -1,7 +1,7 @@
 """Mix the sources of a corpus to target weights, in DataFrame operations only.
 
 Each source's words are packed into fixed-length blocks. The mix is a set of slots: a source gets as many as
-its target needs, and one multinomial draw deals them to the output shards. Slots find their blocks through a
+its target needs, and a multinomial draw says how many of them lie in each output shard. Slots find their blocks through a
 permutation of the source's block numbers, so a source is used up once before any of it repeats.
 """
 
@@ -15,7 +15,7 @@ from fraudmart.llm.text import WORD_PATTERN
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 64
-SHARD_SLOTS = 4096
+SHARD_SLOTS = 1 << 16
 BUCKET_ROWS = 1024
 # Multipliers of the permutations: primes, so that one of them has no factor in common with any block count.
 STEPS = (611_953, 746_773, 824_741, 999_983, 1_000_003, 1_000_033, 1_000_037, 1_000_039)
@@ -56,6 +56,19 @@ def sized_documents(docs: DataFrame, id_column: str, text_column: str, source_co
                               F.monotonically_increasing_id().alias("document")), "sized")
 
 
+def shard_draws(buckets: DataFrame, plan: DataFrame) -> DataFrame:
+    """How many slots of each source every output shard gets, by one multinomial draw per source: number, shard, drawn.
+
+    `first` is the source's first slot in the shard. Chance deals the slots one by one, but only counts are shuffled.
+    """
+    dealt = (buckets.join(plan, "number")
+             .withColumn("place", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("blocks") - 1)))
+             .withColumn("slot", F.explode(F.transform(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1)), lambda r: r * F.col("all_blocks") + F.col("place"))))
+             .where("slot < slots"))
+    drawn = dealt.groupBy("number", F.pmod(F.xxhash64("number", "slot"), F.col("shards")).alias("shard")).agg(F.count("*").alias("drawn"))
+    return drawn.withColumn("first", F.sum("drawn").over(Window.partitionBy("number").orderBy("shard")) - F.col("drawn"))
+
+
 def mix(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS) -> DataFrame:
     """The mixed pieces: shard, slot, round, document, start and words of the document's text.
 
@@ -79,13 +92,11 @@ def mix(sized: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, sh
             .withColumn("shift", F.pmod(F.xxhash64("number", F.lit(11)), F.col("all_blocks")))
             .withColumn("shards", F.greatest(F.lit(1), F.round(F.sum("slots").over(Window.partitionBy()) / shard_slots)).cast("long"))
             .select("number", "all_blocks", "slots", "step", "shift", "shards"))
-    slots = (buckets.join(plan, "number")
-             .withColumn("place", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("blocks") - 1)))
-             .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))))
-             .withColumn("slot", F.col("round") * F.col("all_blocks") + F.col("place"))
-             .where("slot < slots")
-             .select("number", "slot", "round", F.pmod(F.xxhash64("number", "slot"), F.col("shards")).alias("shard"),
-                     ((F.col("place") * F.col("step") + F.col("shift")) % F.col("all_blocks")).alias("block")))
+    plan = stored(plan, "plan")
+    slots = (shard_draws(buckets, plan).join(plan, "number")
+             .withColumn("slot", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("drawn") - 1)))
+             .select("number", "slot", F.floor(F.col("slot") / F.col("all_blocks")).cast("int").alias("round"), "shard",
+                     ((F.col("slot") % F.col("all_blocks") * F.col("step") + F.col("shift")) % F.col("all_blocks")).alias("block")))
     pieces = (packed.join(buckets.select("number", "bucket", "first"), ["number", "bucket"])
               .withColumn("at", F.explode(F.sequence(F.floor(F.col("begin") / block_words), F.floor((F.col("end") - 1) / block_words))))
               .withColumn("from", F.greatest("begin", F.col("at") * block_words))
@@ -109,23 +120,28 @@ def mixed_amounts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-                    block_words: int = BLOCK_WORDS) -> DataFrame:
+                    block_words: int = BLOCK_WORDS, shard_column: str | None = None) -> DataFrame:
     """The mix as documents: one row per document and time it is taken, with the input's columns.
 
     A document taken whole keeps its text as it is. One taken in part keeps the words of its blocks, joined
     by single spaces. Documents without words are no part of a mix. n_chars, if there, follows the text.
+    `shard_column` adds the output shard that a row begins in, to write the mix by; every shard mixes all sources.
     """
     sized = sized_documents(docs, id_column, text_column, source_column, keep_rows=True)
     targets = stored(source_targets(sized), "targets")
     parts = (mix(sized, targets, block_words).groupBy("document", "round")
-             .agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list(F.struct("start", "words"))).alias("parts")))
+             .agg(F.sum("words").alias("taken"), F.min_by("shard", "start").alias("shard"), F.sort_array(F.collect_list(F.struct("start", "words"))).alias("parts")))
     text = F.col("row")[text_column].cast("string")
     words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0))
     cut = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(F.col("all_words"), (p["start"] + 1).cast("int"), p["words"].cast("int")))), " ")
     out = (sized.join(parts, "document").withColumn("whole", F.col("taken") == F.col("size"))
            .withColumn("all_words", F.when(~F.col("whole"), words))
-           .withColumn("mixed", F.when(F.col("whole"), text).otherwise(cut)).select("row.*", F.col("mixed").alias("__text")))
+           .withColumn("mixed", F.when(F.col("whole"), text).otherwise(cut)).select("row.*", F.col("mixed").alias("__text"), F.col("shard").alias("__shard")))
     new = {text_column: F.col("__text")}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.length("__text").cast("long")
-    return with_columns(out, **new).select(*[F.col(f"`{c}`") for c in docs.columns])
+    columns = docs.columns
+    if shard_column:
+        new[shard_column] = F.col("__shard")
+        columns = [*[c for c in columns if c.lower() != shard_column.lower()], shard_column]
+    return with_columns(out, **new).select(*[F.col(f"`{c}`") for c in columns])

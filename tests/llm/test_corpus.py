@@ -166,6 +166,21 @@ def test_chains_rise_in_both_texts():
     assert x[best].tolist() == [0, 5, 14, 20]
 
 
+def test_mix_by_shards(spark):
+    """Three invented sources of 200 texts: every shard holds them near their weights, and no slot is lost."""
+    docs = spark.createDataFrame([(i, " ".join(["w"] * 64), "abc"[i % 3]) for i in range(600)], "doc_id long, text string, source string")
+    sized = source_mix.sized_documents(docs, "doc_id", "text", "source", keep_rows=False)
+    slots = source_mix.mix(sized, source_mix.source_targets(sized), shard_slots=150).join(sized, "document").select("source", "slot", "shard", "round", "words").collect()
+    assert sum(r.words for r in slots) == 600 * 64
+    for source, share in (("a", 375), ("b", 150), ("c", 75)):
+        mine = [r for r in slots if r.source == source]
+        assert sorted(r.slot for r in mine) == list(range(share))
+        assert all(r.round == r.slot // 200 for r in mine)
+        counts = [sum(r.shard == k for r in mine) for k in range(4)]
+        assert sum(counts) == share and len(set(counts)) > 1 and all(abs(n - share / 4) < 5 * (share / 4) ** 0.5 for n in counts)
+    assert source_mix.mixed_documents(docs, shard_column="SOURCE").columns == ["doc_id", "text", "SOURCE"]
+
+
 def test_source_mix(docs, rows):
     out = {r.doc_id: r for r in source_mix.mixed_amounts(docs).collect()}
     sizes = {r[0]: len(re.findall(r"[^\x20\x09-\x0D]+", r[1] or "")) for r in rows}
