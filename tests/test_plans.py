@@ -8,7 +8,7 @@ import tempfile
 from compare import rows_of_spark
 from conftest import data_dir
 from fraudmart.operators import rules
-from fraudmart.plans import daily
+from fraudmart.plans import daily, investigations, jobs
 from fraudmart.plans.inputs import FraudInputs
 from fraudmart.plans.warehouse import Warehouse
 from fraudmart.sources.tables import FeedTables
@@ -54,3 +54,13 @@ def test_probing_orders_cards_in_one_shuffle(spark):
     inputs = FraudInputs.read(spark, data_dir("sf0.001"))
     before, after = (_plan(df).count(") Exchange\n") for df in (inputs.staged, rules.probing_successes(inputs.staged)))
     assert after == before + 1
+
+
+def _shuffles(df) -> int:
+    return _plan(df).count(") Exchange\n")
+
+
+def test_holders_of_city_changes_need_no_second_reading_of_transactions(spark):
+    folder = data_dir("sf0.001")
+    before, after = (_plan(job(spark, folder)).count("card_transactions.parquet") for job in (jobs.hop_sequence, jobs.hop_join_back))
+    assert after == before

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fraudmart.functions.sequences import ordered_scan, recent_scan
+from fraudmart.functions.sequences import ordered_scan, recent_scan, with_previous_row
 
 
 def _rows(seed: int, n: int = 400):
@@ -55,3 +55,12 @@ def test_recent_scan_finds_rows_within_its_look_back(spark, seed, minutes):
         return {r["id"]: [p["id"] if p and p["t"] >= r["t"] - back else None for p in (r["prev_1"], r["prev_2"], r["prev_3"])] for r in rows.collect()}
 
     assert got.count() == 400 and recent(got) == recent(want)
+
+
+@pytest.mark.parametrize("seed,minutes", [(9, 1), (10, 7), (11, 60), (12, 100000)])
+def test_previous_row_is_found_across_buckets(spark, seed, minutes):
+    df = spark.createDataFrame(_rows(seed), "k string, t timestamp_ntz, id string, v int, m boolean")
+    bucket = F.floor(F.unix_micros(F.col("t").cast("timestamp")) / F.lit(minutes * 60_000_000))
+    got = with_previous_row(df, ["k"], ["t", "id"], bucket, ["id", "v"])
+    want = df.withColumn("previous", F.lag(F.struct("id", "v")).over(Window.partitionBy("k").orderBy("t", "id")))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
