@@ -64,3 +64,9 @@ def test_holders_of_city_changes_need_no_second_reading_of_transactions(spark):
     folder = data_dir("sf0.001")
     before, after = (_plan(job(spark, folder)).count("card_transactions.parquet") for job in (jobs.hop_sequence, jobs.hop_join_back))
     assert after == before
+
+
+def test_reject_runs_order_all_rows_once(spark):
+    inputs = FraudInputs.read(spark, data_dir("sf0.001"))
+    # One shuffle of all rows, then one of those in runs and at the edges of buckets.
+    assert _shuffles(rules.declining_reject_runs(inputs.staged)) == _shuffles(inputs.staged) + 2
