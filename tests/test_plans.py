@@ -70,3 +70,8 @@ def test_reject_runs_order_all_rows_once(spark):
     inputs = FraudInputs.read(spark, data_dir("sf0.001"))
     # One shuffle of all rows, then one of those in runs and at the edges of buckets.
     assert _shuffles(rules.declining_reject_runs(inputs.staged)) == _shuffles(inputs.staged) + 2
+
+
+def test_restatement_looks_at_the_hours_around_late_lines(spark):
+    plan = _plan(investigations.late_arrival_restatement(spark, data_dir("sf0.001")))
+    assert any(line.startswith("Left keys") and "hour#" in line for line in plan.splitlines())
