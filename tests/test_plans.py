@@ -60,6 +60,11 @@ def _shuffles(df) -> int:
     return _plan(df).count(") Exchange\n")
 
 
+def test_lines_are_sorted_only_after_their_shuffle(spark):
+    tree = _plan(FraudInputs.read(spark, data_dir("sf0.001")).staged).split("\n\n")[0]
+    assert "Exchange" in tree and "Sort" not in tree.split("Exchange", 1)[1]
+
+
 def test_holders_of_city_changes_need_no_second_reading_of_transactions(spark):
     folder = data_dir("sf0.001")
     before, after = (_plan(job(spark, folder)).count("card_transactions.parquet") for job in (jobs.hop_sequence, jobs.hop_join_back))
