@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from fraudmart.functions.columns import parse_amount
+from fraudmart.functions.columns import file_date, parse_amount
 from fraudmart.operators.audits import approx_distinct_cards_per_city_day
 from fraudmart.plans import jobs
 from fraudmart.sources.delimited import read_delimited_feed, typed_transactions
@@ -16,6 +16,17 @@ def test_amount_followed_by_a_line_break_is_unreadable(spark):
     assert [r[0] and float(r[0]) for r in df.select(parse_amount("t")).collect()] == [123.5, None, None]
 
 
+def test_amount_limit_holds_after_rounding(spark):
+    df = spark.createDataFrame([("99999,9994",), ("99999,9995",), ("0" * 50 + "1,0005",), ("9" * 60,)], "t string")
+    assert [r[0] and float(r[0]) for r in df.select(parse_amount("t")).collect()] == [99999.999, None, 1.001, None]
+
+
+def test_file_dates_are_eight_digits_of_a_real_day(spark):
+    names = ["x_29022024.txt", "x_29022023.txt", "x_1 022024.txt", "01022024.txt", "x_01022024.a_b", "2024-02-01", None]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    assert [r[0] for r in df.select(file_date("name")).collect()] == [dt.date(2024, 2, 29)] + [None] * 6
+
+
 def test_quotes_are_text_and_no_hour_is_skipped(spark, tmp_path):
     file = tmp_path / "transactions_10032024.txt"
     file.write_text('a;b;c;d;e;f;g\n1;2024-03-10 02:30:00;"5;"C2";PAYMENT;SUCCESS;T\n')
