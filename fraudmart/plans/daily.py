@@ -21,8 +21,11 @@ before D as well as D itself, and no other day.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -185,6 +188,10 @@ def merge_counted(wh: Warehouse, days: list[dt.date], replaced: DataFrame | None
     facts = wh.read_days(FACTS, FACT_SCHEMA).where(in_time)
     loaded = facts.where(F.col("batch_date").isin(days))
     counted = wh.read_days(COUNTED, COUNTED_SCHEMA)
+    if counted is None and replaced is None:  # in the first load, no stored transaction can be one of the new ones
+        changed = {r[0] for r in loaded.select(F.to_date("trans_date")).distinct().collect()}
+        wh.write_days(counted_rows(loaded), COUNTED, "trans_day", changed)
+        return changed
     if counted is None:
         counted = _empty(wh.spark, COUNTED_SCHEMA)
     ids = loaded.select("trans_id")
@@ -330,14 +337,14 @@ def advance_watermarks(watermarks: DataFrame, staged_max: DataFrame) -> DataFram
                     F.greatest("max_update_dt", F.coalesce("__new", "max_update_dt")).alias("max_update_dt"))
 
 
-def staged_update_times(feeds: FeedTables, batches: list[DayBatch]) -> DataFrame:
-    """(table_name, max update_dt) over the rows each feed of the batches staged."""
+def staged_update_times(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch]) -> DataFrame:
+    """(table_name, max update_dt) over the rows each feed of the batches staged; transactions are stored as facts by now."""
     spark = feeds.transactions.sparkSession
     parts = []
-    tx = [b.transactions_file for b in batches if b.transactions_file]
+    tx = [b.business_date for b in batches if b.transactions_file]
     if tx:
-        parts.append(staging.valid_lines(feeds.transactions.where(F.col("feed_file").isin(tx)))
-                     .select(F.lit("transactions").alias("table_name"), day_start("business_date").alias("update_dt")))
+        parts.append(wh.read_days(FACTS, FACT_SCHEMA).where(F.col("batch_date").isin(tx))
+                     .select(F.lit("transactions").alias("table_name"), day_start("batch_date").alias("update_dt")))
     term = [b.terminals_file for b in batches if b.terminals_file]
     if term:
         parts.append(staging.terminal_rows(feeds.terminals.where(F.col("snapshot_file").isin(term)))
@@ -362,7 +369,7 @@ def update_watermarks(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch]
     prior, _ = wh.read_version(WATERMARKS, before=min(b.business_date for b in batches), schema=WATERMARK_SCHEMA)
     if prior is None:
         prior = _empty(wh.spark, WATERMARK_SCHEMA)
-    wm = advance_watermarks(register_targets(prior, schema_name), staged_update_times(feeds, batches))
+    wm = advance_watermarks(register_targets(prior, schema_name), staged_update_times(wh, feeds, batches))
     wh.write_version(wm, WATERMARKS, last)
 
 
@@ -420,6 +427,19 @@ def write_report(wh: Warehouse, bank: BankTables, days: list[dt.date] | dt.date,
         wh.write_days(report_with_day(to_report(stored)), REPORT, "report_day", days)
 
 
+@contextmanager
+def _read_once(feeds: FeedTables, batches: list[DayBatch]) -> Iterator[FeedTables]:
+    """The feeds with the batches' snapshot files kept on disk as rows, as several steps read them and workbooks are slow to read."""
+    terminals = feeds.terminals.where(F.col("snapshot_file").isin([b.terminals_file for b in batches if b.terminals_file]))
+    blacklist = feeds.blacklist.where(F.col("list_file").isin([b.blacklist_file for b in batches if b.blacklist_file]))
+    kept = [rows.persist(StorageLevel.DISK_ONLY) for rows in (terminals, blacklist)]
+    try:
+        yield replace(feeds, terminals=kept[0], blacklist=kept[1])
+    finally:
+        for rows in kept:
+            rows.unpersist()
+
+
 def run_days(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch],
              schema_name: str = DEFAULT_SCHEMA_NAME, rebuild: bool = False,
              report_times: dict[dt.date, dt.datetime] | None = None) -> None:
@@ -437,7 +457,7 @@ def run_days(wh: Warehouse, feeds: FeedTables, batches: list[DayBatch],
     batches = sorted(batches, key=lambda b: b.business_date)
     if not batches:
         return
-    with wh.load():
+    with wh.load(), _read_once(feeds, batches) as feeds:
         if rebuild:
             for table in HISTORY.values():
                 wh.forget_days(table, batches[0].business_date)

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from builders import feeds as made_up_feeds
 from compare import rows_of_spark
 from conftest import data_dir
 from fraudmart.plans import daily
@@ -89,3 +91,19 @@ def test_an_empty_blacklist_file_retires_every_passport(spark):
     assert rows_of_spark(merged) == rows_of_spark(FraudInputs(daily.feeds_until(feeds, day)).blacklist_history)
     still_open = merged.where(F.year("effective_to") == 2999)
     assert still_open.count() > 0 and still_open.where("not is_tombstone").isEmpty()
+
+
+def test_snapshot_files_are_read_once(spark, tmp_path):
+    day, read = dt.date(2024, 3, 11), spark.sparkContext.accumulator(0)
+    feeds = made_up_feeds(spark, terminals=[(f"T{n}", "ATM", "City", "Street", "terminals_11032024.xlsx") for n in range(5)])
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    feeds = replace(feeds, terminals=feeds.terminals.mapInArrow(counted, feeds.terminals.schema))
+    wh = Warehouse(spark, str(tmp_path))
+    daily.run_day(wh, feeds, daily.DayBatch(day, terminals_file="terminals_11032024.xlsx"))
+    assert daily.read_history(wh, "terminals").count() == 5
+    assert read.value == 5
