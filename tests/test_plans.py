@@ -3,11 +3,12 @@
 import contextlib
 import datetime as dt
 import io
+import re
 import tempfile
 
 from compare import rows_of_spark
 from conftest import data_dir
-from fraudmart.operators import rules
+from fraudmart.operators import activity, rules
 from fraudmart.plans import daily, investigations, jobs
 from fraudmart.plans.inputs import FraudInputs
 from fraudmart.plans.warehouse import Warehouse
@@ -80,3 +81,13 @@ def test_reject_runs_order_all_rows_once(spark):
 def test_restatement_looks_at_the_hours_around_late_lines(spark):
     plan = _plan(investigations.late_arrival_restatement(spark, data_dir("sf0.001")))
     assert any(line.startswith("Left keys") and "hour#" in line for line in plan.splitlines())
+
+
+def _inputs_of(df, node: str) -> list[str]:
+    """The columns that each node of this kind takes in, as `[number]: [names]`, from the top of the plan."""
+    return re.findall(rf"^\(\d+\) {node}\nInput +(.*)$", _plan(df), re.M)
+
+
+def test_sorting_lines_holds_no_file_names(spark):
+    sorts = _inputs_of(FraudInputs.read(spark, data_dir("sf0.001")).staged, "Sort")
+    assert sorts and not any("feed_file" in columns for columns in sorts)
