@@ -91,3 +91,9 @@ def _inputs_of(df, node: str) -> list[str]:
 def test_sorting_lines_holds_no_file_names(spark):
     sorts = _inputs_of(FraudInputs.read(spark, data_dir("sf0.001")).staged, "Sort")
     assert sorts and not any("feed_file" in columns for columns in sorts)
+
+
+def test_looking_back_shuffles_a_bucket_and_no_more(spark):
+    inputs = FraudInputs.read(spark, data_dir("sf0.001"))
+    shuffled = _inputs_of(rules.probing_successes(inputs.staged), "Exchange")
+    assert any(columns.startswith("[6]") and "__scan_bucket" in columns for columns in shuffled)
