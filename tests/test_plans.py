@@ -97,3 +97,10 @@ def test_looking_back_shuffles_a_bucket_and_no_more(spark):
     inputs = FraudInputs.read(spark, data_dir("sf0.001"))
     shuffled = _inputs_of(rules.probing_successes(inputs.staged), "Exchange")
     assert any(columns.startswith("[6]") and "__scan_bucket" in columns for columns in shuffled)
+
+
+def test_probing_chains_look_for_successes_in_the_runs(spark):
+    inputs = FraudInputs.read(spark, data_dir("sf0.001"))
+    runs, chains = (_plan(df).count("card_transactions.parquet") for df in (
+        rules.declining_reject_runs(inputs.staged), rules.probing_chains(inputs.staged, inputs.holders)))
+    assert chains == 2 * runs  # all rows of runs, and those that end one
