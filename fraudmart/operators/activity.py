@@ -2,7 +2,8 @@
 
 Counts over the last hour, day or month are kept like a ledger: an operation adds to its card's totals when it
 happens and takes the same amounts back once it is too old. Every feature is then a running total of such
-entries, so one ordered pass serves all of them, and a busy card's pass is split by day.
+entries, so one ordered pass serves all of them, and a busy card's pass is split by week. Most cards have few
+operations a week, so the weeks' totals stay much smaller than the entries.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import seconds_between
-from fraudmart.functions.sequences import ordered_scan, running_totals
+from fraudmart.functions.sequences import running_totals, week_bucket, with_previous_row
 from fraudmart.schemas import RESULT_REJECT
 
 HOUR, DAY, MONTH = dt.timedelta(hours=1), dt.timedelta(days=1), dt.timedelta(days=30)
@@ -28,10 +29,10 @@ def card_activity_features(transactions: DataFrame) -> DataFrame:
     """
     # Visits to one terminal in order; transactions without a terminal form a group of their own.
     place = F.coalesce(F.concat(F.lit("@"), "terminal"), F.lit(""))
-    visits = ordered_scan(transactions.select("trans_id", "card_num", "trans_date", "amt", "oper_result", "terminal", place.alias("place")),
-                          ["card_num", "place"], ["trans_date", "trans_id"], F.to_date("trans_date"), lag_cols=["trans_date"], lags=1)
+    visits = with_previous_row(transactions.select("trans_id", "card_num", "trans_date", "amt", "oper_result", "terminal", place.alias("place")),
+                               ["card_num", "place"], ["trans_date", "trans_id"], week_bucket("trans_date"), ["trans_date"])
 
-    visited, last_visit = F.col("terminal").isNotNull(), F.col("prev_1.trans_date")
+    visited, last_visit = F.col("terminal").isNotNull(), F.col("previous.trans_date")
     still_counted = F.coalesce(visited & (last_visit + F.lit(DAY) >= F.col("trans_date")), F.lit(False))
     rejected = F.coalesce(F.col("oper_result") == F.lit(RESULT_REJECT), F.lit(False)).cast("long")
     thousandths = (F.col("amt") * 1000).cast("long")
@@ -55,7 +56,7 @@ def card_activity_features(transactions: DataFrame) -> DataFrame:
         F.when(still_counted, entry(last_visit + F.lit(DAY), terminals=1)),
         F.when(has_amount, entry(now + F.lit(MONTH), amounts=-1, thousandths=-thousandths))))
     ledger = visits.select("card_num", F.inline(entries)).withColumn("id", F.col("operation.trans_id"))
-    before = running_totals(ledger, ["card_num"], ["time", "grows_old", "id"], F.to_date("time"), TOTALS, ["last_date"])
+    before = running_totals(ledger, ["card_num"], ["time", "grows_old", "id"], week_bucket("time"), TOTALS, ["last_date"])
 
     mean = F.col("thousandths") / F.when(F.col("amounts") > 0, F.col("amounts")) / 1000
     return before.where(~F.col("grows_old")).select("card_num", "operation.*", "last_date", *TOTALS).select(

@@ -104,3 +104,8 @@ def test_probing_chains_look_for_successes_in_the_runs(spark):
     runs, chains = (_plan(df).count("card_transactions.parquet") for df in (
         rules.declining_reject_runs(inputs.staged), rules.probing_chains(inputs.staged, inputs.holders)))
     assert chains == 2 * runs  # all rows of runs, and those that end one
+
+
+def test_activity_joins_nothing_but_the_totals(spark):
+    features = activity.card_activity_features(FraudInputs.read(spark, data_dir("sf0.001")).staged)
+    assert _plan(features).split("\n\n")[0].count("Join") == 1
