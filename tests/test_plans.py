@@ -109,3 +109,10 @@ def test_probing_chains_look_for_successes_in_the_runs(spark):
 def test_activity_joins_nothing_but_the_totals(spark):
     features = activity.card_activity_features(FraudInputs.read(spark, data_dir("sf0.001")).staged)
     assert _plan(features).split("\n\n")[0].count("Join") == 1
+
+
+def test_attack_groups_pick_transactions_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(investigations.investigations, "attack_groups", lambda hits, transactions: plans.extend(map(_plan, (hits, transactions))))
+    investigations.attack_groups(spark, data_dir("sf0.001"))
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
