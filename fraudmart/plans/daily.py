@@ -26,7 +26,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,8 @@ FACT_SCHEMA = T.StructType([
     T.StructField("effective_from", T.TimestampNTZType()), T.StructField("effective_to", T.TimestampNTZType()),
     T.StructField("batch_date", T.DateType()),
 ])
+# Facts as stored, with the mark that only the load that wrote them reads.
+MARKED_FACT_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("counts", T.BooleanType())])
 COUNTED_SCHEMA = T.StructType([*FACT_SCHEMA.fields[:7], T.StructField("business_date", T.DateType()), T.StructField("trans_day", T.DateType())])
 TERMINAL_QUARANTINE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in [*TERMINAL_FIELDS, "snapshot_file"]] + [T.StructField("batch_date", T.DateType())]
@@ -124,16 +126,28 @@ def midnight(day: dt.date) -> dt.datetime:
 def fact_rows(lines: DataFrame, file_col: str = "feed_file") -> DataFrame:
     """Fact rows of feed lines: valid lines, exact repeats within a file once, typed.
 
-    `batch_date` is the file's date; each fact is in force from 00:00:00 of it.
+    `batch_date` is the file's date; each fact is in force from 00:00:00 of it. `counts` marks the line that counts
+    among a transaction's lines here, as ``staging.staged_transactions`` picks it.
+    Repeated lines and the one that counts are found in one order of each transaction's lines, after their shuffle.
+    So a task holds no more than its part of the shuffle, however many lines of the files it has read.
     """
-    unique = lines.dropDuplicates([*TRANSACTION_FIELDS, file_col])
-    v = staging.valid_lines(unique, file_col)
-    return v.select(
-        *[c for c in TRANSACTION_FIELDS],
+    v = staging.with_validation(lines, file_col).where(F.col("reason").isNull())
+    in_time = F.coalesce(F.col("file_day") <= F.to_date("trans_date"), F.lit(False))
+    order = [in_time, "file_day", "amount", "oper_result", "trans_date", "card_num", "oper_type", "terminal", "amt", file_col]
+    by_id = Window.partitionBy("trans_id").orderBy(*order)
+    is_last = F.lead(F.lit(True)).over(by_id).isNull()
+    repeated = ~is_last
+    for c in [*TRANSACTION_FIELDS[1:], file_col]:
+        repeated = repeated & F.col(c).eqNullSafe(F.lead(c).over(by_id))
+    v = v.repartition("trans_id").select(
+        "*", repeated.alias("repeated"), (is_last & in_time & F.col("trans_id").isNotNull()).alias("counts"))
+    return v.where(~F.col("repeated")).select(
+        *[F.col("amount").alias(c) if c == "amt" else c for c in TRANSACTION_FIELDS],
         F.lit("N").alias("deleted_flg"),
-        day_start("business_date").alias("effective_from"),
+        day_start("file_day").alias("effective_from"),
         open_end().alias("effective_to"),
-        F.col("business_date").alias("batch_date"),
+        F.col("file_day").alias("batch_date"),
+        "counts",
     )
 
 
@@ -166,10 +180,13 @@ def store_rejected(wh: Warehouse, staged: Staged, table: str, file_col: str) ->
     wh.write_days(staged.rejected.withColumn("batch_date", file_date(file_col)), table, "batch_date")
 
 
+def _as_counted(facts: DataFrame) -> DataFrame:
+    return facts.withColumnRenamed("batch_date", "business_date").withColumn("trans_day", F.to_date("trans_date")).select(COUNTED_SCHEMA.names)
+
+
 def counted_rows(facts: DataFrame) -> DataFrame:
     """The transactions that count among fact rows, with their own day."""
-    picked = staging.pick_counted(facts.withColumnRenamed("batch_date", "business_date"))
-    return picked.withColumn("trans_day", F.to_date("trans_date")).select(COUNTED_SCHEMA.names)
+    return _as_counted(staging.pick_counted(facts.withColumnRenamed("batch_date", "business_date")).withColumnRenamed("business_date", "batch_date"))
 
 
 def _days_holding(rows: DataFrame, ids: DataFrame, day_col: str) -> set[dt.date]:
@@ -185,27 +202,26 @@ def merge_counted(wh: Warehouse, days: list[dt.date], replaced: DataFrame | None
     rewritten, and nothing but their ids is read. Returns the days rewritten.
     """
     in_time = F.col("batch_date") <= F.to_date("trans_date")
-    facts = wh.read_days(FACTS, FACT_SCHEMA).where(in_time)
-    loaded = facts.where(F.col("batch_date").isin(days))
+    loaded = wh.read_days(FACTS, MARKED_FACT_SCHEMA).where(F.col("batch_date").isin(days) & F.col("counts"))
+    new_days = {r[0] for r in loaded.select(F.to_date("trans_date")).distinct().collect()}
     counted = wh.read_days(COUNTED, COUNTED_SCHEMA)
     if counted is None and replaced is None:  # in the first load, no stored transaction can be one of the new ones
-        changed = {r[0] for r in loaded.select(F.to_date("trans_date")).distinct().collect()}
-        wh.write_days(counted_rows(loaded), COUNTED, "trans_day", changed)
-        return changed
+        wh.write_days(_as_counted(loaded), COUNTED, "trans_day", new_days)
+        return new_days
     if counted is None:
         counted = _empty(wh.spark, COUNTED_SCHEMA)
+    fields = [*TRANSACTION_FIELDS, "batch_date"]
     ids = loaded.select("trans_id")
-    if replaced is not None:
-        ids = ids.union(replaced.where(in_time).select("trans_id"))
-    ids = ids.distinct()
-    held = _days_holding(counted, ids, "trans_day")
     if replaced is None:
-        stored = counted.where(F.col("trans_day").isin(held)).withColumnRenamed("business_date", "batch_date")
-        rivals = stored.join(ids, "trans_id", "left_semi")
-    else:  # a line that lost to a replaced one may win now, so the other files' lines are asked again
-        others = facts.where(~F.col("batch_date").isin(days))
-        rivals = others.where(F.col("batch_date").isin(_days_holding(others, ids, "batch_date"))).join(ids, "trans_id", "left_semi")
-    fields = [*TRANSACTION_FIELDS, "batch_date"]
+        changed = new_days | _days_holding(counted, ids, "trans_day")
+        stored = counted.where(F.col("trans_day").isin(changed)).withColumnRenamed("business_date", "batch_date")
+        wh.write_days(counted_rows(loaded.select(fields).unionByName(stored.select(fields))), COUNTED, "trans_day", changed)
+        return changed
+    ids = ids.union(replaced.where(in_time).select("trans_id")).distinct()
+    held = _days_holding(counted, ids, "trans_day")
+    # A line that lost to a replaced one may win now, so the other files' lines are asked again.
+    others = wh.read_days(FACTS, FACT_SCHEMA).where(in_time & ~F.col("batch_date").isin(days))
+    rivals = others.where(F.col("batch_date").isin(_days_holding(others, ids, "batch_date"))).join(ids, "trans_id", "left_semi")
     lines = loaded.select(fields).unionByName(rivals.select(fields))
     changed = held | {r[0] for r in lines.select(F.to_date("trans_date")).distinct().collect()}
     rest = counted.where(F.col("trans_day").isin(changed)).join(ids, "trans_id", "left_anti")
@@ -515,7 +531,7 @@ def backfill(wh: Warehouse, feeds: FeedTables, until: dt.date, schema_name: str
     inputs = FraudInputs(f)
     with wh.load():
         wh.write_days(fact_rows(lines), FACTS, "batch_date")
-        wh.write_days(counted_rows(wh.read_days(FACTS, FACT_SCHEMA)), COUNTED, "trans_day")
+        wh.write_days(_as_counted(wh.read_days(FACTS, MARKED_FACT_SCHEMA).where("counts")), COUNTED, "trans_day")
         wh.write_days(staging.transaction_quarantine(lines).withColumn("batch_date", file_date("feed_file")),
                       QUARANTINE, "batch_date")
         wh.write_days(staging.terminal_quarantine(f.terminals).withColumn("batch_date", file_date("snapshot_file")),

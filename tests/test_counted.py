@@ -52,3 +52,21 @@ def test_a_replaced_file_gives_way_to_the_lines_it_had_beaten(spark, tmp_path):
     left = spark.createDataFrame(second[1:], TX_SCHEMA)
     daily.store_lines(wh, left, [days[1]])
     assert counted(wh) == rows_of_spark(staging.staged_transactions(spark.createDataFrame(first + second[1:], TX_SCHEMA)))
+
+
+def test_facts_mark_the_lines_that_count(spark):
+    lines = spark.createDataFrame(invented_lines(3), TX_SCHEMA)
+    facts = daily.fact_rows(lines)
+    marked = facts.where("counts").withColumnRenamed("batch_date", "business_date")
+    assert rows_of_spark(marked.select(daily.COUNTED_SCHEMA.names[:-1])) == rows_of_spark(staging.staged_transactions(lines))
+    once = staging.valid_lines(lines.dropDuplicates())
+    assert rows_of_spark(facts.select("trans_id", "amt", "batch_date")) == rows_of_spark(once.select("trans_id", "amt", "business_date"))
+
+
+def test_lines_are_held_only_after_their_shuffle(spark, capsys):
+    """However many lines a task reads from the files, it passes them on one by one."""
+    daily.fact_rows(spark.createDataFrame(invented_lines(3), TX_SCHEMA)).explain()
+    steps = capsys.readouterr().out.splitlines()
+    shuffles = [n for n, step in enumerate(steps) if "Exchange" in step]
+    assert len(shuffles) == 1
+    assert not [step for step in steps[shuffles[0]:] if "Aggregate" in step or "Sort" in step]
