@@ -136,8 +136,9 @@ def append_transaction_facts(spark: SparkSession, folder: str, rerun_day: dt.dat
     """Store every file's lines as facts partitioned by batch date, then load one day again."""
     wh = _warehouse(spark, root, "facts")
     feeds = FeedTables.read(spark, folder)
-    daily.store_lines(wh, feeds.transactions, [b.business_date for b in daily.day_batches(feeds.files) if b.transactions_file])
-    for b in daily.day_batches(feeds.files):
+    batches = daily.day_batches(feeds.files)
+    daily.store_lines(wh, feeds.transactions, [b.business_date for b in batches if b.transactions_file])
+    for b in batches:
         if b.business_date == rerun_day:
             daily.stage_transactions(wh, feeds, b)
     return wh.read_days(daily.FACTS, daily.FACT_SCHEMA).select(
